@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import quality, silver, tracks
+from .operators import approx, monitoring, quality, silver, tracks
 from .plans import refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .sources.bronze import read_table
@@ -127,3 +127,87 @@ def avg_distance_active_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The report over live periods only, each period counted once."""
     b = _bronze(spark, folder)
     return gold_ops.average_distance_active_periods(tracks.pings_from_bronze(b), tracks.periods_from_bronze(b))
+
+
+# --- monitoring -------------------------------------------------------------------
+
+def event_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming rows and entities per hour, entity kind and action."""
+    return monitoring.event_volume_by_hour(_bronze(spark, folder))
+
+
+def hourly_active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pinging vehicles per organization and hour."""
+    return monitoring.hourly_active_vehicles(_bronze(spark, folder))
+
+
+def grid_cell_ping_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ping density on a 0.01-degree grid per organization."""
+    return monitoring.grid_cell_ping_counts(_bronze(spark, folder))
+
+
+def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings with an untrustworthy position per organization and problem."""
+    return monitoring.invalid_coordinates(_bronze(spark, folder))
+
+
+def invalid_operating_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Period events whose bounds cannot form a valid period."""
+    return monitoring.invalid_operating_periods(_bronze(spark, folder))
+
+
+def organization_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Organization ids that differ only in case or surrounding white space."""
+    return monitoring.organization_id_variants(_bronze(spark, folder))
+
+
+def unrouted_bronze_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows that reach neither silver table."""
+    return monitoring.unrouted_bronze_events(_bronze(spark, folder))
+
+
+def bronze_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze events stored more than once."""
+    return monitoring.bronze_repeated_rows(_bronze(spark, folder))
+
+
+def clock_skew_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings sent before their recorded time, per vehicle."""
+    return monitoring.clock_skew_events(_bronze(spark, folder))
+
+
+def buffered_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings that arrived more than an hour after they were recorded."""
+    return monitoring.buffered_pings(_bronze(spark, folder))
+
+
+def ping_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery delay statistics per organization and day."""
+    return monitoring.ping_delivery_latency(_bronze(spark, folder))
+
+
+def pings_outside_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings in no operating period, per organization, day and reason."""
+    return monitoring.pings_outside_periods(_bronze(spark, folder))
+
+
+def period_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping operating periods of one organization."""
+    return monitoring.period_overlaps(_bronze(spark, folder))
+
+
+# --- approximate statistics -------------------------------------------------------
+
+def approx_distinct_vehicles_per_org_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct vehicle counts per organization and day."""
+    return approx.approx_distinct_vehicles(_bronze(spark, folder))
+
+
+def approx_heavy_hitter_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles sending at least 1% of their organization's pings."""
+    return approx.heavy_hitter_vehicles(_bronze(spark, folder))
+
+
+def approx_segment_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate segment-length percentiles per operating period."""
+    return approx.segment_distance_quantiles(_matches(spark, folder))
