@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import approx, monitoring, quality, silver, tracks
+from .operators import approx, monitoring, paths, quality, silver, spatial, tracks
 from .plans import refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .sources.bronze import read_table
@@ -211,3 +211,58 @@ def approx_heavy_hitter_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_segment_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate segment-length percentiles per operating period."""
     return approx.segment_distance_quantiles(_matches(spark, folder))
+
+
+# --- vehicle paths and spatial jobs -------------------------------------------------
+
+def vehicle_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance each vehicle travelled per UTC day."""
+    return paths.daily_distance(_bronze(spark, folder))
+
+
+def organization_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organization and day: vehicles, pings, metres and period events."""
+    return paths.organization_daily_summary(_bronze(spark, folder))
+
+
+def ping_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences over ten minutes between pings of a vehicle on one day."""
+    return paths.ping_gaps(_bronze(spark, folder))
+
+
+def trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips separated by silences over ten minutes."""
+    return paths.trip_sessions(_bronze(spark, folder))
+
+
+def implied_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive pings implying an impossible speed."""
+    return paths.implied_speed_outliers(_bronze(spark, folder))
+
+
+def vehicle_last_known_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest position of every vehicle, upserted into the snapshot table."""
+    from .operators.monitoring import located_pings
+    from .plans.snapshots import upsert_last_positions
+    snapshot = paths.last_known_position(located_pings(_bronze(spark, folder)))
+    return upsert_last_positions(spark, snapshot, DEFAULT_LAYOUT)
+
+
+def vehicle_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where a vehicle stood still for at least five minutes."""
+    return spatial.vehicle_stops(_bronze(spark, folder))
+
+
+def vehicle_proximity_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle pairs of one organization within 50 m and one minute."""
+    return spatial.proximity_encounters(_bronze(spark, folder))
+
+
+def vehicle_encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles linked by chains of close encounters."""
+    return spatial.encounter_groups(spark, spatial.proximity_encounters(_bronze(spark, folder)))
+
+
+def track_simplification(spark: SparkSession, folder: str) -> DataFrame:
+    """Track pings kept by Douglas-Peucker simplification within ten metres."""
+    return spatial.simplify_tracks(_matches(spark, folder))

@@ -23,12 +23,17 @@ CHUNK_BITS = 16
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                    extra: Column | None = None) -> DataFrame:
-    """Join on ``keys`` where NULL equals NULL; the result keeps the left side's key columns."""
+    """Join on ``keys`` where NULL equals NULL.
+
+    The result keeps the left side's key columns; for a full outer join the
+    right side's keys stay too, as ``_r_<key>``, to be coalesced by the caller.
+    """
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     if extra is not None:
         cond = cond & extra
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    return joined if how == "full" else joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
