@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import approx, monitoring, paths, quality, silver, spatial, tracks
+from .operators import approx, lifecycle, monitoring, paths, quality, silver, spatial, tracks
 from .plans import refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .sources.bronze import read_table
@@ -241,11 +241,12 @@ def implied_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_last_known_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest position of every vehicle, upserted into the snapshot table."""
+    """Latest position of every vehicle in this bronze table, also upserted into the snapshot table."""
     from .operators.monitoring import located_pings
     from .plans.snapshots import upsert_last_positions
     snapshot = paths.last_known_position(located_pings(_bronze(spark, folder)))
-    return upsert_last_positions(spark, snapshot, DEFAULT_LAYOUT)
+    upsert_last_positions(spark, snapshot, DEFAULT_LAYOUT)
+    return snapshot
 
 
 def vehicle_stops(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,3 +267,28 @@ def vehicle_encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
 def track_simplification(spark: SparkSession, folder: str) -> DataFrame:
     """Track pings kept by Douglas-Peucker simplification within ten metres."""
     return spatial.simplify_tracks(_matches(spark, folder))
+
+
+# --- lifecycles ---------------------------------------------------------------------
+
+def vehicle_registration_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's registration intervals."""
+    return lifecycle.registration_intervals(_bronze(spark, folder))
+
+
+def pings_after_deregistration(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings sent while the vehicle was not registered."""
+    return lifecycle.pings_after_deregistration(_bronze(spark, folder))
+
+
+def registered_fleet_size_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered vehicles per organization at the end of each day."""
+    return lifecycle.registered_fleet_size_daily(spark, _bronze(spark, folder))
+
+
+def operating_period_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every operating period in this bronze table, also merged into the history table."""
+    from .plans.snapshots import merge_period_history
+    versions = lifecycle.period_versions(lifecycle.period_events(_bronze(spark, folder)))
+    merge_period_history(spark, versions, DEFAULT_LAYOUT)
+    return versions

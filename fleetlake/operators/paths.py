@@ -41,7 +41,7 @@ def running_count(seq: Sequence, rows: DataFrame, flag: str, out: str) -> DataFr
     per_bucket = rows.groupBy(*seq.keys, BUCKET).agg(F.sum(F.col(flag).cast("long")).alias("_f"))
     wb = Window.partitionBy(*seq.keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_foff", F.coalesce(F.sum("_f").over(wb), F.lit(0))).drop("_f")
-    return rows.join(offsets, [*seq.keys, BUCKET]).withColumn(
+    return join_null_safe(rows, offsets, [*seq.keys, BUCKET]).withColumn(
         out, F.col("_foff") + F.col("_local")).drop("_foff", "_local")
 
 

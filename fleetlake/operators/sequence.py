@@ -29,10 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import hour_index
+from .stats import join_null_safe
 
 RN = "_rn"
 BUCKET = "_bucket"
 PREV = "_prev"
+NEXT = "_next"
 
 
 def _order(cols: list[str]) -> list[Column]:
@@ -61,6 +63,7 @@ class Sequence:
             self.df.withColumn(BUCKET, bucket)
             .withColumn(RN, F.row_number().over(w))
             .withColumn(PREV, F.lag(carried).over(w))
+            .withColumn(NEXT, F.lead(carried).over(w))
         )
 
     def edges(self, *extra: Column) -> DataFrame:
@@ -81,21 +84,25 @@ class Sequence:
         whole = Window.partitionBy(*self.keys)
         return (
             edges.withColumn("_prev_last", F.lag("_last").over(w))
+            .withColumn("_next_first", F.lead("_first").over(w))
             .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
             .withColumn("_total", F.sum("_n").over(whole).cast("long"))
         )
 
     def positioned(self, links: DataFrame | None = None) -> DataFrame:
         """Every row with its 1-based position ``_seq`` in the key, the key's size
-        ``_total`` and the previous row ``_prev`` across bucket boundaries too."""
+        ``_total``, and the previous row ``_prev`` and next row ``_next`` across
+        bucket boundaries too."""
         if links is None:
             links = self.links(self.edges())
-        small = links.select(*self.keys, BUCKET, "_offset", "_total", F.col("_prev_last").alias("_bprev"))
-        joined = self.rows.join(small, [*self.keys, BUCKET], "inner")
+        small = links.select(*self.keys, BUCKET, "_offset", "_total", "_n",
+                             F.col("_prev_last").alias("_bprev"), F.col("_next_first").alias("_bnext"))
+        joined = join_null_safe(self.rows, small, [*self.keys, BUCKET])
         return (
             joined.withColumn("_seq", (F.col("_offset") + F.col(RN)).cast("long"))
             .withColumn(PREV, F.when(F.col(RN) == 1, F.col("_bprev")).otherwise(F.col(PREV)))
-            .drop("_bprev", "_offset")
+            .withColumn(NEXT, F.when(F.col(RN) == F.col("_n"), F.col("_bnext")).otherwise(F.col(NEXT)))
+            .drop("_bprev", "_bnext", "_offset", "_n")
         )
 
     def pairs(self, links: DataFrame | None = None) -> DataFrame:
