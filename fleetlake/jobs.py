@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
 from .operators import approx, lifecycle, monitoring, paths, quality, silver, spatial, tracks
-from .plans import refresh
+from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .sources.bronze import read_table
 
@@ -292,3 +292,48 @@ def operating_period_history(spark: SparkSession, folder: str) -> DataFrame:
     versions = lifecycle.period_versions(lifecycle.period_events(_bronze(spark, folder)))
     merge_period_history(spark, versions, DEFAULT_LAYOUT)
     return versions
+
+
+# --- landing and ingestion ------------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "landing_objects"), read_table(spark, folder, "landing_lines")
+
+
+def parse_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid landed line as a typed bronze row with its origin."""
+    return ingest.parse_lines(read_table(spark, folder, "landing_lines"))
+
+
+def rejected_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that do not fit the envelope, written to quarantine."""
+    return ingest.quarantine_rejected(spark, read_table(spark, folder, "landing_lines"), DEFAULT_LAYOUT)
+
+
+def landing_object_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts and load readiness of every landed object."""
+    objects, lines = _landing(spark, folder)
+    return ingest.object_inventory(objects, lines)
+
+
+def late_landing_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects the daily date-prefix load misses because they landed late."""
+    return ingest.late_objects(read_table(spark, folder, "landing_objects"))
+
+
+def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load today's (UTC) landed objects into bronze, all or nothing; one outcome row."""
+    objects, lines = _landing(spark, folder)
+    return ingest.load_result_frame(spark, ingest.ingest(spark, objects, lines, layout=DEFAULT_LAYOUT))
+
+
+def ingest_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each logged ingestion request would load."""
+    objects, lines = _landing(spark, folder)
+    return ingest.request_outcomes(read_table(spark, folder, "ingest_requests"), objects, lines)
+
+
+def merge_landing_into_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze with all valid landed events merged in, one row per distinct event."""
+    return ingest.merge_into_bronze(spark, _bronze(spark, folder), read_table(spark, folder, "landing_lines"),
+                                    DEFAULT_LAYOUT)
