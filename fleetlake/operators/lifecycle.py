@@ -95,14 +95,17 @@ def registered_fleet_size_daily(spark: SparkSession, bronze: DataFrame) -> DataF
         F.count_distinct("vehicle_id").alias("registered_vehicles"))
 
 
-def period_events(bronze: DataFrame) -> DataFrame:
-    """Distinct create and delete events of operating periods with an id and a sent time."""
-    return bronze.where(
+def period_events(bronze: DataFrame, distinct: bool = True) -> DataFrame:
+    """Create and delete events of operating periods with an id and a sent time (distinct by default);
+    ``_rank`` puts deletes before creates sent at the same time."""
+    ev = bronze.where(
         (F.col("on") == PERIOD_KIND) & F.col("event").isin("create", "delete")
         & F.col("data.id").isNotNull() & F.col("at").isNotNull()
     ).select("organization_id", F.col("data.id").alias("period_id"), "event",
-             F.col("data.start").alias("start"), F.col("data.finish").alias("finish"), "at").distinct() \
-        .withColumn("_rank", F.when(F.col("event") == "delete", 0).otherwise(1))
+             F.col("data.start").alias("start"), F.col("data.finish").alias("finish"), "at")
+    if distinct:
+        ev = ev.distinct()
+    return ev.withColumn("_rank", F.when(F.col("event") == "delete", 0).otherwise(1))
 
 
 def period_versions(events: DataFrame) -> DataFrame:

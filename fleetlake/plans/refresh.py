@@ -81,3 +81,28 @@ def quarantine_vehicle_events(spark: SparkSession, bronze: DataFrame,
     return replace_table(spark, flagged.where(F.size("problems") > 0),
                          layout.quarantine("vehicle_events"),
                          "Silver vehicle rows that break at least one check, with the checks they break.")
+
+
+DOCS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("description", T.StringType()),
+])
+
+
+def published_docs(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Table and column descriptions as stored in the catalog (column NULL for the table's own)."""
+    rows = []
+    for name in names:
+        rows.append((name, None, spark.catalog.getTable(name).description))
+        rows += [(name, c.name, c.description) for c in spark.catalog.listColumns(name)]
+    return spark.createDataFrame(rows, DOCS_SCHEMA)
+
+
+def publish_table_docs(spark: SparkSession, bronze: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Refresh silver and gold with their descriptions stored, and return what the catalog now holds."""
+    refresh_vehicle_events(spark, bronze, layout)
+    refresh_operating_period_events(spark, bronze, layout)
+    refresh_gold(spark, layout)
+    return published_docs(spark, [layout.vehicle_events, layout.operating_period_events,
+                                  layout.vehicle_operations_metrics])
