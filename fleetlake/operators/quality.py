@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import GOLD_COLUMNS
+from .gold import GOLD_CTE
 
 VEHICLE_EVENT_TYPES = ["register", "update", "deregister"]
 PERIOD_EVENT_TYPES = ["create", "delete"]
@@ -167,3 +168,38 @@ def quarantine_vehicle_rows(vehicle_events: DataFrame) -> DataFrame:
                         lambda x: x.isNotNull())
     cols = [c for c in vehicle_events.columns]
     return joined.select(*cols, F.sort_array(problems).alias("problems"))
+
+
+# Reference SQL (DuckDB dialect) over ``api_events``: every check as one UNION ALL branch.
+def _check_sql(check: Check, source: str) -> str:
+    col = check.columns[0]
+    if check.check_name == "not_null":
+        failures = f"SELECT count(*) FROM {source} WHERE {col} IS NULL"
+    elif check.check_name == "not_null_on_update":
+        failures = f"SELECT count(*) FROM {source} WHERE event_type = 'update' AND {col} IS NULL"
+    elif check.check_name == "accepted_values":
+        allowed = ", ".join(f"'{v}'" for v in check.values)
+        failures = f"SELECT count(DISTINCT {col}) FROM {source} WHERE {col} NOT IN ({allowed})"
+    elif check.check_name == "unique":
+        failures = (f"SELECT count(*) FROM (SELECT {col} FROM {source} WHERE {col} IS NOT NULL "
+                    f"GROUP BY {col} HAVING count(*) > 1)")
+    else:
+        cols = ", ".join(check.columns)
+        failures = f"SELECT count(*) FROM (SELECT {cols} FROM {source} GROUP BY {cols} HAVING count(*) > 1)"
+    return (f"SELECT '{check.table_name}' AS table_name, '{check.check_name}' AS check_name, "
+            f"'{check.columns_text}' AS columns, CAST(({failures}) AS BIGINT) AS failures")
+
+
+_SILVER_CTES = """ve AS (
+  SELECT data.id AS event_id, organization_id, event AS event_type, data.location.lat AS latitude,
+         data.location.lng AS longitude, data.location."at" AS location_updated_at, "at" AS event_created_at
+  FROM api_events WHERE "on" = 'vehicle'),
+pe AS (
+  SELECT data.id AS event_id, organization_id, event AS event_type, data."start" AS operating_period_started_at,
+         data.finish AS operating_period_finished_at, "at" AS event_created_at
+  FROM api_events WHERE "on" = 'operating_period')"""
+
+QUALITY_REPORT_SQL = "WITH " + GOLD_CTE + ",\n" + _SILVER_CTES + "\n" + "\nUNION ALL\n".join(
+    [_check_sql(c, "ve") for c in VEHICLE_EVENTS_CHECKS]
+    + [_check_sql(c, "pe") for c in OPERATING_PERIOD_EVENTS_CHECKS]
+    + [_check_sql(c, "gold") for c in GOLD_CHECKS])
