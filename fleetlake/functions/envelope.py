@@ -8,34 +8,20 @@ timestamp text (``Z`` or ``+00:00``, 0 to 6 fractional digits) for times.
 
 Lines are parsed once into Spark's VARIANT type; the type of every envelope
 field is read from the variant, so a number sent as text is caught instead of
-being cast.  The variant parser stops after the first JSON value, so a second
-check reduces the line's structure (string literals become ``S``, innermost
-brackets collapse to ``V``) and requires a single value to remain.  Lines
-nested deeper than the collapse rounds are judged by Python's JSON decoder in
-a vectorized UDF; every other line passes it a NULL, so only those rare lines'
-text reaches Python.
+being cast.  The variant parser stops after the first JSON value, so
+:func:`single_json_value` checks separately that nothing follows it.
+Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# ISO-8601 UTC timestamp text accepted in the envelope, and the matching parse pattern.
+# ISO-8601 UTC timestamp text accepted in the envelope.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
-TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 BLANK_LINE = r"^\p{IsWhite_Space}*$"
-# Unrolled with possessive quantifiers so long strings do not recurse per character.
-STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-INNERMOST_OBJECT = r"\{[^{}\[\]]*\}"
-INNERMOST_ARRAY = r"\[[^{}\[\]]*\]"
-SINGLE_VALUE = r"^\s*(V|S|-?[0-9][0-9.eE+-]*|true|false|null)\s*$"
-COLLAPSE_ROUNDS = 8
 
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 TEXT_FIELDS = ("$.event", "$.on", "$.organization_id", "$.data.id")
@@ -48,29 +34,6 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_LINE)
 
 
-def _structure(line: Column) -> Column:
-    s = F.regexp_replace(line, STRING_LITERAL, "S")
-    for _ in range(COLLAPSE_ROUNDS):
-        s = F.regexp_replace(F.regexp_replace(s, INNERMOST_OBJECT, "V"), INNERMOST_ARRAY, "V")
-    return s
-
-
-@F.pandas_udf(T.BooleanType())
-def _single_json_value(lines: pd.Series) -> pd.Series:
-    decoder = json.JSONDecoder()
-
-    def check(text):
-        if text is None:
-            return None
-        try:
-            stripped = text.strip(" \t\r\n")
-            _, end = decoder.raw_decode(stripped)
-            return end == len(stripped)
-        except ValueError:
-            return False
-    return lines.map(check)
-
-
 def _text_ok(kind: Column) -> Column:
     return kind.isNull() | kind.isin("VOID", "STRING")
 
@@ -84,8 +47,12 @@ def _object_ok(kind: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Timestamp from envelope text, NULL when the text does not fit."""
-    return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(text, F.lit(TIMESTAMP_PATTERN)))
+    """Timestamp from envelope text, NULL when the text does not fit.
+
+    The pattern fixes the shape; the cast (Spark's ISO-8601 parser, much
+    cheaper than a formatter) rejects impossible dates and times.
+    """
+    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp"))
 
 
 def _time_ok(v: Column, path: str) -> Column:
@@ -124,10 +91,17 @@ def envelope_from_variant(v: Column) -> Column:
 
 
 def single_json_value(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON value (judged on its structure;
-    Python's decoder only for text nested deeper than the collapse rounds)."""
-    shape = _structure(text)
-    return F.coalesce(_single_json_value(F.when(shape.rlike(r"[{}\[\]]"), text)), shape.rlike(SINGLE_VALUE))
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    The text is wrapped as the first element of a JSON array, once alone and
+    once followed by a second element.  Anything after a complete first
+    value either breaks the array, adds elements, or closes it early; only a
+    single value gives lengths 1 and 2.  Both counts use Spark's streaming
+    JSON parser, so nesting depth costs nothing extra.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    paired = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (paired == 2), F.lit(False))
 
 
 def judge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

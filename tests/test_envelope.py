@@ -102,6 +102,13 @@ ODD_LINES = [
     '{"event":"update"}\r',
     '{"event": "café ☃"}',
     '{oops',
+    '{"event":"update"}]',
+    '{"event":"update"},2]',
+    '{"event":"update"},"x"]',
+    '{"event":"update"}] ,0',
+    '{"event":"update"} // note',
+    '{"a":' * 60 + '1' + '}' * 60,
+    '{"a":' * 60 + '1' + '}' * 60 + ' {"b":1}',
 ]
 
 
