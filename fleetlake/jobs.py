@@ -413,3 +413,8 @@ def stream_active_vehicles_windows(spark: SparkSession, folder: str) -> DataFram
 def publish_table_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh silver and gold and return the table and column descriptions stored with them."""
     return refresh.publish_table_docs(spark, _bronze(spark, folder), DEFAULT_LAYOUT)
+
+
+def depot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Depots and recurring waiting places: clusters of vehicle stop locations per organization."""
+    return spatial.depot_clusters(spark, spatial.stops(_bronze(spark, folder)))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions.geo import EARTH_RADIUS_M, haversine_m
 from ..session import state_root
+from .components import connected_components
 from .monitoring import located_pings
 from .paths import running_count, vehicle_sequence
 from .sequence import PREV
@@ -28,6 +29,7 @@ def _haversine_np(lat1, lng1, lat2, lng2):
 
 STOP_SCHEMA = T.StructType([
     T.StructField("vehicle_id", T.StringType()),
+    T.StructField("organization_id", T.StringType()),
     T.StructField("_start_us", T.LongType()),
     T.StructField("_end_us", T.LongType()),
     T.StructField("pings", T.LongType()),
@@ -42,21 +44,22 @@ def _anchored_runs(radius_m: float, min_s: float):
         lat = pdf["latitude"].to_numpy()
         lng = pdf["longitude"].to_numpy()
         t = pdf["_t"].to_numpy()
+        org = pdf["organization_id"].to_numpy()
         out = []
         n, anchor = len(pdf), 0
         for i in range(1, n + 1):
             if i == n or _haversine_np(lat[anchor], lng[anchor], lat[i], lng[i]) > radius_m:
                 if (t[i - 1] - t[anchor]) / 1e6 >= min_s:
-                    out.append((pdf["vehicle_id"].iloc[0], int(t[anchor]), int(t[i - 1]), i - anchor,
+                    out.append((pdf["vehicle_id"].iloc[0], org[anchor], int(t[anchor]), int(t[i - 1]), i - anchor,
                                 float(lat[anchor]), float(lng[anchor])))
                 anchor = i
         return pd.DataFrame(out, columns=[f.name for f in STOP_SCHEMA.fields])
     return scan
 
 
-def vehicle_stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.0) -> DataFrame:
+def stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.0) -> DataFrame:
     """Runs of a vehicle's located pings staying within ``radius_m`` of the run's first ping
-    for at least ``min_s`` seconds.
+    for at least ``min_s`` seconds, with the organization of that first ping.
 
     A run is anchored to its first ping, so runs must be found by a scan in
     order.  The scan is split where a new run must start anyway: a step
@@ -70,21 +73,26 @@ def vehicle_stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.
     step = haversine_m(F.col(f"{PREV}.latitude"), F.col(f"{PREV}.longitude"), "latitude", "longitude")
     rows = rows.withColumn("_break", F.col(PREV).isNull() | (step > 2 * radius_m))
     rows = running_count(seq, rows, "_break", "_stretch")
-    slim = rows.select("vehicle_id", "_stretch", "_seq", "latitude", "longitude",
+    slim = rows.select("vehicle_id", "organization_id", "_stretch", "_seq", "latitude", "longitude",
                        F.unix_micros("location_updated_at").alias("_t"))
     # Only stretches lasting long enough can hold a stop; the rest never reach Python.
     long_enough = slim.groupBy("vehicle_id", "_stretch").agg(
         ((F.max("_t") - F.min("_t")) / 1e6).alias("_span")).where(F.col("_span") >= min_s)
     slim = slim.join(long_enough.select("vehicle_id", "_stretch"), ["vehicle_id", "_stretch"], "left_semi")
-    stops = slim.groupBy("vehicle_id", "_stretch").applyInPandas(_anchored_runs(radius_m, min_s), STOP_SCHEMA)
-    return stops.select(
-        "vehicle_id",
+    found = slim.groupBy("vehicle_id", "_stretch").applyInPandas(_anchored_runs(radius_m, min_s), STOP_SCHEMA)
+    return found.select(
+        "vehicle_id", "organization_id",
         F.timestamp_micros("_start_us").alias("started_at"),
         F.timestamp_micros("_end_us").alias("ended_at"),
         "pings", "latitude", "longitude",
     )
 
 
+def vehicle_stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.0) -> DataFrame:
+    """Stops of every vehicle (see :func:`stops`)."""
+    return stops(bronze, radius_m, min_s).drop("organization_id")
+
+
 # --- encounters ---------------------------------------------------------------------
 
 # Cube edge (metres) of the 3-D grid on Earth-centred coordinates used to find
@@ -151,37 +159,14 @@ def proximity_encounters(bronze: DataFrame, radius_m: float = 50.0, window_s: in
     )
 
 
-def encounter_groups(spark: SparkSession, encounters: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the encounter graph per organization.
-
-    Min-label propagation: every vehicle repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.  Each round's
-    labels are checkpointed to the shared checkpoint folder so lineage stays
-    short; a round is a join and an aggregate, nothing is collected except
-    the count of changed labels.
-    """
-    state_root(spark)
+def encounter_groups(spark: SparkSession, encounters: DataFrame) -> DataFrame:
+    """Groups of vehicles of one organization linked by chains of encounters (connected components)."""
     edges = encounters.select(F.col("organization_id").alias("org"), F.col("vehicle_a").alias("src"),
                               F.col("vehicle_b").alias("dst"))
-    edges = edges.unionByName(edges.select("org", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("org", F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        proposals = edges.join(labels.select("org", F.col("v").alias("src"), F.col("label").alias("l")),
-                               ["org", "src"]).select("org", F.col("dst").alias("v"), "l")
-        best = proposals.groupBy("org", "v").agg(F.min("l").alias("nl"))
-        updated = labels.join(best, ["org", "v"], "left").select(
-            "org", "v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.coalesce("nl", "label") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("encounter groups did not converge")
+    labels = connected_components(spark, edges)
     sizes = labels.groupBy("org", "label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, ["org", "label"]).select(
-        F.col("org").alias("organization_id"), F.col("v").alias("vehicle_id"),
+        F.col("org").alias("organization_id"), F.col("node").alias("vehicle_id"),
         F.col("label").alias("group_id"), "group_size")
 
 
@@ -248,3 +233,54 @@ def simplify_tracks(matches: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
     full = pos.select("vehicle_id", "operating_period_id", F.col("_seq").cast("int").alias("seq"),
                       "latitude", "longitude", "location_updated_at")
     return full.join(kept, ["vehicle_id", "operating_period_id", "seq"], "left_semi")
+
+
+# --- depots ----------------------------------------------------------------------------
+
+# Edge of the 3-D grid cells (metres) that stop locations are snapped to; touching
+# occupied cells form one place.
+DEPOT_CELL_M = 100.0
+
+
+def depot_clusters(spark: SparkSession, stop_rows: DataFrame, cell_m: float = DEPOT_CELL_M,
+                   min_stops: int = 2) -> DataFrame:
+    """Recurring waiting places per organization: clusters of stop locations.
+
+    Stops are snapped to 3-D grid cells and summed per cell first, so a busy
+    depot becomes one row per cell, never a set of stop pairs.  Occupied cells
+    that touch (26-neighbourhood) are joined into places by connected
+    components over cells.  A place is kept when it holds at least
+    ``min_stops`` stops.  Returns one row per place: its id (smallest cell
+    key), centroid, stops, vehicles, total dwell and first and last visit.
+    """
+    x, y, z = _ecef(F.col("latitude"), F.col("longitude"))
+    cell = F.concat_ws(":", *[F.floor(c / cell_m).cast("long") for c in (x, y, z)])
+    # Stops feed both the cell graph and the final roll-up; checkpoint them once.
+    state_root(spark)
+    s = stop_rows.where(F.col("organization_id").isNotNull()).withColumn("cell", cell).checkpoint()
+    cells = s.groupBy("organization_id", "cell").agg(F.count(F.lit(1)).alias("n"))
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    parts = F.split("cell", ":")
+    neighbours = cells.select(
+        "organization_id", "cell",
+        F.explode(F.flatten(F.transform(offsets, lambda dx: F.flatten(F.transform(offsets, lambda dy: F.transform(
+            offsets, lambda dz: F.concat_ws(":", (parts[0].cast("long") + dx).cast("string"),
+                                            (parts[1].cast("long") + dy).cast("string"),
+                                            (parts[2].cast("long") + dz).cast("string"))))))))
+        .alias("other"))
+    edges = neighbours.join(cells.select("organization_id", F.col("cell").alias("other")),
+                            ["organization_id", "other"]).select(
+        F.col("organization_id").alias("org"), F.col("cell").alias("src"), F.col("other").alias("dst"))
+    labels = connected_components(spark, edges).select(
+        F.col("org").alias("organization_id"), F.col("node").alias("cell"), F.col("label").alias("depot_id"))
+    placed = s.join(labels, ["organization_id", "cell"])
+    dwell = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    return placed.groupBy("organization_id", "depot_id").agg(
+        F.avg("latitude").alias("latitude"),
+        F.avg("longitude").alias("longitude"),
+        F.count(F.lit(1)).alias("stops"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        (F.sum(dwell) / 1e6).alias("dwell_seconds"),
+        F.min("started_at").alias("first_seen"),
+        F.max("ended_at").alias("last_seen"),
+    ).where(F.col("stops") >= min_stops)
