@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import approx, lifecycle, monitoring, paths, quality, silver, spatial, tracks
+from .operators import anomaly, approx, forecast, lifecycle, monitoring, paths, quality, silver, spatial, tracks
 from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
@@ -418,3 +418,17 @@ def publish_table_docs(spark: SparkSession, folder: str) -> DataFrame:
 def depot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Depots and recurring waiting places: clusters of vehicle stop locations per organization."""
     return spatial.depot_clusters(spark, spatial.stops(_bronze(spark, folder)))
+
+
+def period_distance_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each organization's next-day distance per operating period, forecast from its daily report history."""
+    b = _bronze(spark, folder)
+    pings, periods = tracks.pings_from_bronze(b), tracks.periods_from_bronze(b)
+    history = forecast.daily_period_distance(gold_ops.metrics_by_organization(pings, periods), periods)
+    return forecast.forecast_next_day(history)
+
+
+def ping_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-vehicle model of normal steps learnt from past days; the last day's pings scored against it."""
+    from .operators.monitoring import located_pings
+    return anomaly.fit_and_score_last_day(located_pings(_bronze(spark, folder)))
