@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import anomaly, approx, forecast, lifecycle, monitoring, paths, quality, silver, spatial, tracks
+from .operators import anomaly, approx, forecast, lifecycle, monitoring, paths, quality, routes, silver, spatial, tracks
 from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
@@ -432,3 +432,8 @@ def ping_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per-vehicle model of normal steps learnt from past days; the last day's pings scored against it."""
     from .operators.monitoring import located_pings
     return anomaly.fit_and_score_last_day(located_pings(_bronze(spark, folder)))
+
+
+def route_similarity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of any vehicle grouped into recurring routes by the places they cover."""
+    return routes.route_clusters(spark, routes.signatures(routes.trip_cells(_bronze(spark, folder))))

@@ -78,19 +78,24 @@ def ping_gaps(bronze: DataFrame, min_gap_s: float = 600.0) -> DataFrame:
     )
 
 
-def trip_sessions(bronze: DataFrame, max_gap_s: float = 600.0) -> DataFrame:
-    """Trips: runs of a vehicle's located pings with no silence over ``max_gap_s``.
+def trip_pings(bronze: DataFrame, max_gap_s: float = 600.0) -> DataFrame:
+    """Located pings with their ``trip_no`` and the metres ``_m`` from the previous ping of the same trip.
 
     Each ping knows its predecessor across hour buckets; a ping starts a trip
-    when it has none or follows a silence.  Trip numbers are running counts
-    of trip starts, and trips are summed by a grouped aggregate.
+    when it has none or follows a silence over ``max_gap_s``.  Trip numbers
+    are running counts of trip starts.
     """
     seq = vehicle_sequence(located_pings(bronze))
     rows = seq.positioned()
     gap = seconds_between(F.col("location_updated_at"), F.col(f"{PREV}.location_updated_at"))
     rows = rows.withColumn("_start", F.col(PREV).isNull() | (gap > max_gap_s)).withColumn(
         "_m", F.when(~F.col("_start"), _step_m(PREV, F.col("latitude"), F.col("longitude"))))
-    rows = running_count(seq, rows, "_start", "trip_no")
+    return running_count(seq, rows, "_start", "trip_no")
+
+
+def trip_sessions(bronze: DataFrame, max_gap_s: float = 600.0) -> DataFrame:
+    """Trips: runs of a vehicle's located pings with no silence over ``max_gap_s``, summed by a grouped aggregate."""
+    rows = trip_pings(bronze, max_gap_s)
     return rows.groupBy("vehicle_id", "trip_no").agg(
         F.min("location_updated_at").alias("started_at"),
         F.max("location_updated_at").alias("ended_at"),
