@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY, utc_day
 from .monitoring import timed_pings
-from .paths import running_count
+from .paths import running_count, running_counts
 from .sequence import NEXT, PREV, Sequence
 from .silver import PERIOD_KIND, VEHICLE_KIND
 
@@ -36,8 +36,7 @@ def registration_intervals(bronze: DataFrame) -> DataFrame:
     prev_event = F.col(f"{PREV}.event")
     rows = rows.withColumn("_open", (F.col("event") == "register") & (prev_event.isNull() | (prev_event == "deregister"))) \
         .withColumn("_close", (F.col("event") == "deregister") & (prev_event == "register"))
-    rows = running_count(seq, rows, "_open", "_open_no")
-    rows = running_count(seq, rows, "_close", "_close_no")
+    rows = running_counts(seq, rows, {"_open": "_open_no", "_close": "_close_no"})
     opens = rows.where("_open").select("vehicle_id", F.col("_open_no").alias("interval_no"),
                                        F.col("at").alias("registered_at"))
     closes = rows.where("_close").select("vehicle_id", F.col("_close_no").alias("interval_no"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import is_located
 from ..functions.time import MICROS_PER_SECOND, seconds_between, utc_day, utc_hour
 from ..schema import ENVELOPE_COLUMNS
+from ..session import state_root
 from .silver import PERIOD_KIND, VEHICLE_KIND
 from .stats import join_null_safe, nearest_rank_percentiles
 from .tracks import period_days, periods_from_bronze, pings_from_bronze
@@ -227,7 +228,10 @@ def ping_delays(bronze: DataFrame) -> DataFrame:
 
 def ping_delivery_latency(bronze: DataFrame) -> DataFrame:
     """Count, mean, exact nearest-rank median and 95th percentile, and maximum delay per organization and day."""
-    d = ping_delays(bronze)
+    # The delays are read by the summary and by every round of the percentile
+    # search; checkpoint them once instead of rescanning bronze each time.
+    state_root(bronze.sparkSession)
+    d = ping_delays(bronze).select("organization_id", "day", "delay_us").checkpoint()
     keys = ["organization_id", "day"]
     basic = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pings"),

@@ -31,38 +31,52 @@ def _step_m(prev: str, cur_lat: Column, cur_lng: Column) -> Column:
 
 
 def running_count(seq: Sequence, rows: DataFrame, flag: str, out: str) -> DataFrame:
-    """Add ``out``: how many rows of the key up to and including this one have ``flag`` set.
+    """Add ``out``: how many rows of the key up to and including this one have ``flag`` set."""
+    return running_counts(seq, rows, {flag: out})
+
+
+def running_counts(seq: Sequence, rows: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """For every ``flag -> out`` pair add ``out``: the number of rows of the key, up to and
+    including this one, with ``flag`` set.
 
     A running sum inside each (key, bucket) plus the flags of all earlier
-    buckets, taken from a small per-bucket table.
+    buckets, taken from one small per-bucket table for all flags at once.
     """
     w = Window.partitionBy(*seq.keys, BUCKET).orderBy(RN).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_local", F.sum(F.col(flag).cast("long")).over(w))
-    per_bucket = rows.groupBy(*seq.keys, BUCKET).agg(F.sum(F.col(flag).cast("long")).alias("_f"))
     wb = Window.partitionBy(*seq.keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_foff", F.coalesce(F.sum("_f").over(wb), F.lit(0))).drop("_f")
-    return join_null_safe(rows, offsets, [*seq.keys, BUCKET]).withColumn(
-        out, F.col("_foff") + F.col("_local")).drop("_foff", "_local")
+    for i, flag in enumerate(flags):
+        rows = rows.withColumn(f"_local{i}", F.sum(F.col(flag).cast("long")).over(w))
+    per_bucket = rows.groupBy(*seq.keys, BUCKET).agg(
+        *[F.sum(F.col(flag).cast("long")).alias(f"_f{i}") for i, flag in enumerate(flags)])
+    offsets = per_bucket.select(*seq.keys, BUCKET, *[
+        F.coalesce(F.sum(f"_f{i}").over(wb), F.lit(0)).alias(f"_foff{i}") for i in range(len(flags))])
+    joined = join_null_safe(rows, offsets, [*seq.keys, BUCKET])
+    for i, out in enumerate(flags.values()):
+        joined = joined.withColumn(out, F.col(f"_foff{i}") + F.col(f"_local{i}"))
+    return joined.drop(*[f"_foff{i}" for i in range(len(flags))], *[f"_local{i}" for i in range(len(flags))])
 
 
 def daily_distance(bronze: DataFrame, by_organization: bool = False) -> DataFrame:
     """Per vehicle and UTC day: pings, metres between consecutive pings of that day, first and last time.
 
     With ``by_organization`` the organization joins the key, so a vehicle
-    reporting under two organization ids gets separate paths.
+    reporting under two organization ids gets separate paths.  One pass:
+    steps inside an hour are summed per hour, steps across hours come from
+    the hour links, and the hours of a day are combined by an aggregate.
     """
     p = located_pings(bronze).withColumn("day", utc_day("location_updated_at"))
     keys = (["organization_id"] if by_organization else []) + ["vehicle_id", "day"]
-    steps = vehicle_sequence(p, keys).pairs().select(
-        *keys, _step_m("prev", F.col("cur.latitude"), F.col("cur.longitude")).alias("_m"))
-    per_day = p.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.min("location_updated_at").alias("first_at"),
-        F.max("location_updated_at").alias("last_at"),
+    seq = vehicle_sequence(p, keys)
+    seq.rows = seq.rows.withColumn("_d", _step_m(PREV, F.col("latitude"), F.col("longitude")))
+    links = seq.links(seq.edges(F.sum("_d").alias("_dsum"))).withColumn(
+        "_bd", haversine_m(F.col("_prev_last.latitude"), F.col("_prev_last.longitude"),
+                           F.col("_first.latitude"), F.col("_first.longitude")))
+    return links.groupBy(*keys).agg(
+        F.sum("_n").alias("pings"),
+        (F.sum(F.coalesce("_dsum", F.lit(0.0))) + F.sum(F.coalesce("_bd", F.lit(0.0)))).alias("meters"),
+        F.min("_first.location_updated_at").alias("first_at"),
+        F.max("_last.location_updated_at").alias("last_at"),
     )
-    meters = steps.groupBy(*keys).agg(F.sum("_m").alias("_meters"))
-    return join_null_safe(per_day, meters, keys, "left").select(
-        *keys, "pings", F.coalesce("_meters", F.lit(0.0)).alias("meters"), "first_at", "last_at")
 
 
 def ping_gaps(bronze: DataFrame, min_gap_s: float = 600.0) -> DataFrame:

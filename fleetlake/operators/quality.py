@@ -1,8 +1,7 @@
 """Declarative data-quality checks on the silver and gold tables.
 
-Each check yields a failure count; zero passes.  Row-level checks (not null,
-conditional not null, accepted values) of one table are evaluated together in
-a single aggregate pass; uniqueness checks are one grouped count each.
+Each check yields a failure count; zero passes.  All checks of one table
+are evaluated from a single scan (see :func:`run_checks`).
 """
 
 from __future__ import annotations
@@ -88,18 +87,7 @@ def unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).count().where("count > 1")
 
 
-def _row_failure(check: Check) -> Column:
-    col = F.col(check.columns[0])
-    if check.check_name == "not_null":
-        return F.count_if(col.isNull())
-    if check.check_name == "not_null_on_update":
-        return F.count_if((F.col("event_type") == F.lit(check.condition)) & col.isNull())
-    if check.check_name == "accepted_values":
-        return F.count_distinct(F.when(~col.isin(list(check.values)), col))
-    raise ValueError(check.check_name)
-
-
-def _report_rows(check: Check, failures: Column) -> Column:
+def _report_row(check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(check.table_name).alias("table_name"),
         F.lit(check.check_name).alias("check_name"),
@@ -109,22 +97,47 @@ def _report_rows(check: Check, failures: Column) -> Column:
 
 
 def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Failure counts of ``checks`` on one table: ``table_name, check_name, columns, failures``."""
-    row_checks = [c for c in checks if c.check_name in ("not_null", "not_null_on_update", "accepted_values")]
-    parts = []
-    if row_checks:
-        agg = df.agg(*[_row_failure(c).alias(f"_c{i}") for i, c in enumerate(row_checks)])
-        packed = agg.select(F.explode(F.array(*[
-            _report_rows(c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)])).alias("r"))
-        parts.append(packed.select("r.*"))
-    for c in checks:
-        if c.check_name == "unique":
-            dup = unique(df, c.columns[0])
-        elif c.check_name == "unique_combination":
-            dup = unique_combination(df, list(c.columns))
+    """Failure counts of ``checks`` on one table: ``table_name, check_name, columns, failures``.
+
+    One scan and one shuffle per table: rows are grouped on the table's
+    uniqueness key with per-group counts of NULLs and of values outside the
+    accepted lists (a partial aggregate, so repeated keys combine map-side),
+    then one global aggregate over the groups yields every count.  Distinct
+    rejected values are counted from the few groups that hold any.
+    """
+    uniq = [c for c in checks if c.check_name in ("unique", "unique_combination")]
+    if len(uniq) != 1:
+        raise ValueError("each table needs exactly one uniqueness check")
+    key = list(uniq[0].columns)
+    per_key = []
+    for i, c in enumerate(checks):
+        col = F.col(c.columns[0])
+        if c.check_name == "not_null":
+            per_key.append(F.count_if(col.isNull()).alias(f"_c{i}"))
+        elif c.check_name == "not_null_on_update":
+            per_key.append(F.count_if((F.col("event_type") == F.lit(c.condition)) & col.isNull()).alias(f"_c{i}"))
+        elif c.check_name == "accepted_values":
+            per_key.append(F.collect_set(F.when(~col.isin(list(c.values)), col)).alias(f"_c{i}"))
+    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), *per_key)
+    repeated = (F.col("_n") > 1)
+    if uniq[0].check_name == "unique":
+        repeated = repeated & F.col(key[0]).isNotNull()
+    totals = []
+    accepted = []
+    for i, c in enumerate(checks):
+        if c.check_name in ("not_null", "not_null_on_update"):
+            totals.append(F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_t{i}"))
+        elif c in uniq:
+            totals.append(F.count_if(repeated).alias(f"_t{i}"))
         else:
-            continue
-        parts.append(dup.agg(F.count(F.lit(1)).alias("n")).select(_report_rows(c, F.col("n")).alias("r")).select("r.*"))
+            accepted.append((i, c))
+    summary = groups.agg(*totals)
+    parts = [summary.select(F.explode(F.array(*[
+        _report_row(c, F.col(f"_t{i}")) for i, c in enumerate(checks) if c.check_name != "accepted_values"
+    ])).alias("r")).select("r.*")]
+    for i, c in accepted:
+        bad = groups.where(F.size(f"_c{i}") > 0).select(F.explode(f"_c{i}").alias("v")).distinct()
+        parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(_report_row(c, F.col("n")).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)
 
 
