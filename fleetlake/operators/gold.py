@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import surrogate_key
+from ..functions.geo import haversine_sql, surrogate_key
 from ..schema import GOLD_COLUMNS
-from .tracks import (SEGMENTS_CTE, assign_to_periods, periods_from_silver, pings_from_silver,
-                     track_metrics)
+from .tracks import (MATCHES_CTE, PINGS_CTE, SEGMENTS_CTE, assign_to_periods, periods_from_silver,
+                     pings_from_silver, track_metrics)
 
 
 def vehicle_operations_metrics(vehicle_events: DataFrame, period_events: DataFrame) -> DataFrame:
@@ -136,3 +136,62 @@ SURROGATE_KEY_COLLISIONS_SQL = "WITH " + GOLD_CTE + """
 SELECT sk_vehicle_ops_metrics AS sk, CAST(count(*) AS BIGINT) AS rows,
        list_sort(list(vehicle_id || '|' || operating_period_id)) AS pairs
 FROM gold GROUP BY sk_vehicle_ops_metrics HAVING count(*) >= 2"""
+
+ACTIVE_PERIODS_CTE = PINGS_CTE + """,
+period_rows AS (
+  SELECT data.id AS operating_period_id, organization_id, event, data."start" AS s, data.finish AS f, "at"
+  FROM api_events WHERE "on" = 'operating_period' AND data.id IS NOT NULL),
+live AS (
+  SELECT organization_id, operating_period_id,
+         arg_max_null({'s': s, 'f': f}, {'at': "at", 'ns': -epoch_us(s), 'nf': -epoch_us(f)})
+           FILTER (WHERE event = 'create') AS b
+  FROM period_rows GROUP BY 1, 2
+  HAVING count(*) FILTER (WHERE event = 'delete') = 0 AND count(*) FILTER (WHERE event = 'create') > 0),
+periods AS (SELECT operating_period_id, organization_id, b.s AS period_start, b.f AS period_finish FROM live),
+matches AS (
+  SELECT p.vehicle_id, q.operating_period_id, p.organization_id, p.latitude, p.longitude,
+         p.location_updated_at, p.event_created_at
+  FROM pings p JOIN periods q ON p.organization_id = q.organization_id
+   AND p.location_updated_at BETWEEN q.period_start AND q.period_finish),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id, operating_period_id
+            ORDER BY location_updated_at ASC NULLS FIRST, event_created_at ASC NULLS FIRST,
+                     latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY vehicle_id, operating_period_id) AS n
+  FROM matches),
+segs AS (
+  SELECT b.vehicle_id, b.operating_period_id,
+         """ + haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude") + """ AS distance_meters
+  FROM ranked a JOIN ranked b ON a.vehicle_id = b.vehicle_id
+   AND a.operating_period_id = b.operating_period_id AND a.rn = b.rn - 1),
+tracks AS (
+  SELECT vehicle_id, operating_period_id, sum(distance_meters) AS d
+  FROM segs GROUP BY 1, 2)"""
+
+AVERAGE_DISTANCE_ACTIVE_PERIODS_SQL = "WITH " + ACTIVE_PERIODS_CTE + """
+SELECT operating_period_id, CAST(count(*) AS BIGINT) AS total_vehicles, avg(d) AS avg_vehicles_travel_distances
+FROM tracks GROUP BY operating_period_id"""
+
+METRICS_BY_ORGANIZATION_SQL = "WITH " + MATCHES_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY organization_id, vehicle_id, operating_period_id
+            ORDER BY location_updated_at ASC NULLS FIRST, event_created_at ASC NULLS FIRST,
+                     latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY organization_id, vehicle_id, operating_period_id) AS n
+  FROM matches),
+segs AS (
+  SELECT b.organization_id, b.vehicle_id, b.operating_period_id,
+         """ + haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude") + """ AS distance_meters
+  FROM ranked a JOIN ranked b ON a.organization_id = b.organization_id AND a.vehicle_id = b.vehicle_id
+   AND a.operating_period_id = b.operating_period_id AND a.rn = b.rn - 1)
+SELECT r.organization_id, r.vehicle_id, r.operating_period_id,
+       (SELECT sum(s.distance_meters) FROM segs s WHERE s.organization_id = r.organization_id
+          AND s.vehicle_id = r.vehicle_id AND s.operating_period_id = r.operating_period_id) AS total_distance_meter,
+       CAST(max(r.n) - 1 AS BIGINT) AS total_vehicles_updates,
+       max(CASE WHEN r.rn = 1 THEN r.latitude END) AS first_event_latitude,
+       max(CASE WHEN r.rn = 1 THEN r.longitude END) AS first_event_longitude,
+       max(CASE WHEN r.rn = r.n THEN r.latitude END) AS last_event_latitude,
+       max(CASE WHEN r.rn = r.n THEN r.longitude END) AS last_event_longitude,
+       timezone('UTC', max(CASE WHEN r.rn = 2 THEN r.location_updated_at END)) AS vehicle_started_at,
+       timezone('UTC', max(CASE WHEN r.rn = r.n THEN r.location_updated_at END)) AS vehicle_finished_at
+FROM ranked r WHERE r.n >= 2 GROUP BY r.organization_id, r.vehicle_id, r.operating_period_id"""

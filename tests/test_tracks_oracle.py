@@ -18,6 +18,8 @@ CASES = {
     "report": (jobs.avg_distance_per_operating_period, gold.AVERAGE_DISTANCE_BY_PERIOD_SQL),
     "top": (jobs.top_vehicles_by_distance_per_period, gold.TOP_VEHICLES_BY_DISTANCE_SQL),
     "collisions": (jobs.surrogate_key_collisions, gold.SURROGATE_KEY_COLLISIONS_SQL),
+    "active": (jobs.avg_distance_active_periods, gold.AVERAGE_DISTANCE_ACTIVE_PERIODS_SQL),
+    "by_org": (jobs.track_metrics_by_organization, gold.METRICS_BY_ORGANIZATION_SQL),
 }
 
 
