@@ -272,7 +272,7 @@ def vehicle_encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_simplification(spark: SparkSession, folder: str) -> DataFrame:
     """Track pings kept by Douglas-Peucker simplification within ten metres."""
-    return spatial.simplify_tracks(_matches(spark, folder))
+    return spatial.simplify_tracks(spark, _matches(spark, folder))
 
 
 # --- lifecycles ---------------------------------------------------------------------

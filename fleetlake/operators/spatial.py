@@ -172,23 +172,28 @@ def encounter_groups(spark: SparkSession, encounters: DataFrame) -> DataFrame:
 
 # --- track simplification -------------------------------------------------------------
 
-SIMPLIFIED_SCHEMA = T.StructType([
+TRACK = ["vehicle_id", "operating_period_id"]
+
+# Interior pings a span may hold and still be simplified by one pandas call;
+# larger spans are first split by distributed rounds.
+SPAN_LIMIT = 50_000
+
+KEPT_SCHEMA = T.StructType([
     T.StructField("vehicle_id", T.StringType()),
     T.StructField("operating_period_id", T.StringType()),
-    T.StructField("seq", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
 ])
 
 
-def _douglas_peucker(tolerance_m: float):
+def _span_douglas_peucker(tolerance_m: float):
+    """Kept interior points of one span, given its interior rows and its two endpoints as columns."""
     def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_seq")
-        lat = np.radians(pdf["latitude"].to_numpy())
-        lng = np.radians(pdf["longitude"].to_numpy())
-        x = EARTH_RADIUS_M * lng * math.cos(lat[0])
-        y = EARTH_RADIUS_M * lat
-        n = len(pdf)
+        pdf = pdf.sort_values("seq")
+        first = pdf.iloc[0]
+        x = np.concatenate([[first["x_lo"]], pdf["x"].to_numpy(), [first["x_hi"]]])
+        y = np.concatenate([[first["y_lo"]], pdf["y"].to_numpy(), [first["y_hi"]]])
+        n = len(x)
         kept = np.zeros(n, dtype=bool)
-        kept[0] = kept[n - 1] = True
         stack = [(0, n - 1)]
         while stack:
             lo, hi = stack.pop()
@@ -208,31 +213,85 @@ def _douglas_peucker(tolerance_m: float):
                 kept[mid] = True
                 stack.append((lo, mid))
                 stack.append((mid, hi))
-        seqs = pdf["_seq"].to_numpy()[kept]
-        return pd.DataFrame({
-            "vehicle_id": pdf["vehicle_id"].iloc[0],
-            "operating_period_id": pdf["operating_period_id"].iloc[0],
-            "seq": seqs.astype("int32"),
-        })
+        seqs = pdf["seq"].to_numpy()[kept[1:-1]]
+        return pd.DataFrame({"vehicle_id": first["vehicle_id"], "operating_period_id": first["operating_period_id"],
+                             "seq": seqs.astype("int64")})
     return keep
 
 
-def simplify_tracks(matches: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
+def _segment_distance(px, py, ax, ay, bx, by):
+    """Distance from point p to segment a-b in the plane, as a column expression."""
+    dx, dy = bx - ax, by - ay
+    seg2 = dx * dx + dy * dy
+    u = F.when(seg2 == 0, F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - ax) * dx + (py - ay) * dy) / seg2)))
+    return F.hypot(px - ax - u * dx, py - ay - u * dy)
+
+
+def simplify_tracks(spark: SparkSession, matches: DataFrame, tolerance_m: float = 10.0,
+                    span_limit: int = SPAN_LIMIT) -> DataFrame:
     """Douglas-Peucker simplification of every track, keeping its shape within ``tolerance_m``.
 
-    Pings lacking a coordinate or with |latitude| > 90 are dropped, then
-    positions are numbered in track order and each track is simplified by
-    one grouped pandas call on its (seq, latitude, longitude) columns only.
+    Pings lacking a coordinate or with |latitude| > 90 are dropped, positions
+    are numbered in track order and projected to metres around the track's
+    first ping.  A span (two kept pings and the pings between them) is split
+    at its farthest ping while that ping lies over the tolerance from the
+    straight segment.  Spans with more than ``span_limit`` interior pings are
+    split in distributed rounds (a join and an aggregate per round, state
+    checkpointed); every smaller span is finished by one grouped pandas
+    call.  The order of splits does not change which pings are kept.
     """
+    state_root(spark)
     located = matches.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                             & (F.abs("latitude") <= 90))
     pos = track_sequence(located).positioned()
-    slim = pos.select("vehicle_id", "operating_period_id", "_seq", "latitude", "longitude")
-    kept = slim.groupBy("vehicle_id", "operating_period_id").applyInPandas(
-        _douglas_peucker(tolerance_m), SIMPLIFIED_SCHEMA)
-    full = pos.select("vehicle_id", "operating_period_id", F.col("_seq").cast("int").alias("seq"),
-                      "latitude", "longitude", "location_updated_at")
-    return full.join(kept, ["vehicle_id", "operating_period_id", "seq"], "left_semi")
+    lat0 = pos.where(F.col("_seq") == 1).select(*TRACK, F.radians("latitude").alias("_lat0"))
+    pts = pos.join(lat0, TRACK).select(
+        *TRACK, F.col("_seq").alias("seq"), "_total", "latitude", "longitude", "location_updated_at",
+        (F.lit(EARTH_RADIUS_M) * F.radians("longitude") * F.cos("_lat0")).alias("x"),
+        (F.lit(EARTH_RADIUS_M) * F.radians("latitude")).alias("y"),
+    ).checkpoint()
+    ends = pts.where((F.col("seq") == 1) | (F.col("seq") == F.col("_total"))).select(*TRACK, "seq")
+    first = pts.where(F.col("seq") == 1).select(*TRACK, F.col("x").alias("x_lo"), F.col("y").alias("y_lo"))
+    last = pts.where(F.col("seq") == F.col("_total")).select(
+        *TRACK, F.col("seq").alias("hi"), F.col("x").alias("x_hi"), F.col("y").alias("y_hi"))
+    spans = first.join(last, TRACK).where(F.col("hi") >= 3).withColumn("lo", F.lit(1).cast("long"))
+    interior = pts.where((F.col("seq") > 1) & (F.col("seq") < F.col("_total"))) \
+        .select(*TRACK, "seq", "x", "y", F.lit(1).cast("long").alias("lo"))
+    split_points = []
+    while True:
+        big = spans.where(F.col("hi") - F.col("lo") - 1 > span_limit).checkpoint()
+        if big.count() == 0:
+            break
+        cand = interior.join(big, [*TRACK, "lo"]).withColumn(
+            "_d", _segment_distance(F.col("x"), F.col("y"), F.col("x_lo"), F.col("y_lo"), F.col("x_hi"), F.col("y_hi")))
+        far = cand.groupBy(*TRACK, "lo").agg(
+            F.max_by(F.struct("seq", "x", "y"), F.struct(F.col("_d"), (-F.col("seq")).alias("_s"))).alias("_m"),
+            F.max("_d").alias("_dmax"))
+        splits = far.where(F.col("_dmax") > tolerance_m).select(
+            *TRACK, "lo", F.col("_m.seq").alias("m"), F.col("_m.x").alias("mx"), F.col("_m.y").alias("my")).checkpoint()
+        done = far.where(F.col("_dmax") <= tolerance_m).select(*TRACK, "lo")
+        split_points.append(splits.select(*TRACK, F.col("m").alias("seq")))
+        # Rows of spans that need no split are dropped; rows after a split point move to the right half.
+        interior = interior.join(done, [*TRACK, "lo"], "left_anti") \
+            .join(splits.select(*TRACK, "lo", "m"), [*TRACK, "lo"], "left") \
+            .where(F.col("m").isNull() | (F.col("seq") != F.col("m"))) \
+            .select(*TRACK, "seq", "x", "y",
+                    F.when(F.col("m").isNotNull() & (F.col("seq") > F.col("m")), F.col("m"))
+                    .otherwise(F.col("lo")).alias("lo")).checkpoint()
+        left = splits.join(big, [*TRACK, "lo"]).select(
+            *TRACK, "x_lo", "y_lo", F.col("m").alias("hi"), F.col("mx").alias("x_hi"), F.col("my").alias("y_hi"), "lo")
+        right = splits.join(big, [*TRACK, "lo"]).select(
+            *TRACK, F.col("mx").alias("x_lo"), F.col("my").alias("y_lo"), "hi", "x_hi", "y_hi", F.col("m").alias("lo"))
+        spans = spans.join(big.select(*TRACK, "lo"), [*TRACK, "lo"], "left_anti") \
+            .unionByName(left).unionByName(right).checkpoint()
+    local = interior.join(spans, [*TRACK, "lo"]).groupBy(*TRACK, "lo").applyInPandas(
+        _span_douglas_peucker(tolerance_m), KEPT_SCHEMA)
+    kept = ends.unionByName(local)
+    for sp in split_points:
+        kept = kept.unionByName(sp)
+    return pts.join(kept, [*TRACK, "seq"], "left_semi").select(
+        *TRACK, F.col("seq").cast("int"), "latitude", "longitude", "location_updated_at")
 
 
 # --- depots ----------------------------------------------------------------------------

@@ -153,8 +153,18 @@ def test_simplification_matches_brute_force(spark):
     b = spark.createDataFrame(rows + periods, ENVELOPE)
     matches = tracks.assign_to_periods(tracks.pings_from_bronze(b), tracks.periods_from_bronze(b))
     got = {}
-    for r in spatial.simplify_tracks(matches).collect():
+    for r in spatial.simplify_tracks(spark, matches).collect():
         got.setdefault(r.vehicle_id, []).append(r.seq)
     for v, ps in {r[0]: None for r in located(rows) if r[1] == "org"}.items():
         pts = sorted([r for r in located(rows) if r[0] == v and r[1] == "org"], key=lambda r: (r[4], r[5], r[2], r[3]))
         assert sorted(got[v]) == brute_dp([(p[2], p[3]) for p in pts])
+
+
+def test_distributed_splits_give_the_same_points(spark):
+    rows = random_walks(seed=5, vehicles=2, n=300)
+    periods = [("create", "operating_period", T0, ("p1", T0, T0 + timedelta(hours=12), None), "org")]
+    b = spark.createDataFrame(rows + periods, ENVELOPE)
+    matches = tracks.assign_to_periods(tracks.pings_from_bronze(b), tracks.periods_from_bronze(b))
+    local = sorted(tuple(r) for r in spatial.simplify_tracks(spark, matches).collect())
+    rounds = sorted(tuple(r) for r in spatial.simplify_tracks(spark, matches, span_limit=10).collect())
+    assert local == rounds and len(local) > 2
