@@ -24,16 +24,25 @@ from .layout import DEFAULT_LAYOUT, Layout
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines as bronze rows tagged with ``object_name`` and ``line_number``."""
+    """Valid lines as bronze rows tagged with ``object_name`` and ``line_number``.
+
+    Rows are kept by generating zero or one row per line rather than by a
+    filter: a filter on the judged columns would be pushed below them and
+    parse every line twice.
+    """
     judged = judge_lines(lines)
-    return judged.where(~F.col("blank") & F.col("reason").isNull()).select(
-        "object_name", "line_number", *[F.col(f"envelope.{c}").alias(c) for c in ENVELOPE_COLUMNS])
+    valid = ~F.col("blank") & F.col("reason").isNull()
+    kept = judged.select("object_name", "line_number",
+                         F.explode(F.filter(F.array("envelope"), lambda e: valid)).alias("_e"))
+    return kept.select("object_name", "line_number", *[F.col(f"_e.{c}").alias(c) for c in ENVELOPE_COLUMNS])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines that do not fit the envelope, with the reason."""
-    return judge_lines(lines).where(F.col("reason").isNotNull()).select(
-        "object_name", "line_number", "line", "reason")
+    """Non-blank lines that do not fit the envelope, with the reason (kept as in :func:`parse_lines`)."""
+    judged = judge_lines(lines)
+    kept = judged.select("object_name", "line_number", F.explode(F.filter(
+        F.array(F.struct("line", "reason")), lambda e: e["reason"].isNotNull())).alias("_r"))
+    return kept.select("object_name", "line_number", "_r.line", "_r.reason")
 
 
 def object_line_stats(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ..operators.paths import LAST_POSITION_COLUMNS
 from ..operators.silver import vehicle_events
 from ..operators.tracks import TRACK_ORDER
 from ..plans.incremental import merged_gold
+from ..plans.ingest import parse_lines
 from ..schema import ENVELOPE_COLUMNS
 from ..sources.tables import replace_table, table_exists
 
@@ -78,11 +79,10 @@ def ingest_new_objects(spark: SparkSession, lines: DataFrame, bronze_path: str,
     named by the batch id, replacing that folder if the batch is replayed.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch)
-        per_object = judged.groupBy("object_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_bad"))
+        per_object = judge_lines(batch).groupBy("object_name").agg(
+            F.count_if(F.col("reason").isNotNull()).alias("_bad"))
         clean = per_object.where("_bad = 0").select("object_name")
-        rows = judged.where(~F.col("blank") & F.col("reason").isNull()).join(clean, "object_name", "left_semi") \
-            .select("object_name", "line_number", *[F.col(f"envelope.{c}").alias(c) for c in ENVELOPE_COLUMNS])
+        rows = parse_lines(batch).join(clean, "object_name", "left_semi")
         rows.write.mode("overwrite").parquet(_batch_path(bronze_path, batch_id))
         per_object.where("_bad > 0").select("object_name", F.col("_bad").alias("invalid_lines")) \
             .write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
