@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     filter: a filter on the judged columns would be pushed below them and
     parse every line twice.
     """
-    judged = judge_lines(lines)
+    return valid_rows(judge_lines(lines))
+
+
+def valid_rows(judged: DataFrame) -> DataFrame:
+    """Bronze rows of the valid lines among already judged lines."""
     valid = ~F.col("blank") & F.col("reason").isNull()
     kept = judged.select("object_name", "line_number",
                          F.explode(F.filter(F.array("envelope"), lambda e: valid)).alias("_e"))
@@ -108,19 +113,25 @@ def ingest(spark: SparkSession, objects: DataFrame, lines: DataFrame, filter_dat
         filter_date = today_utc()
     selected = select_objects(objects, filter_date, full_load).select("object_name")
     chosen = lines.join(selected, "object_name", "left_semi")
-    stats = judge_lines(chosen).agg(
-        F.count_if(~F.col("blank")).alias("nonblank"),
-        F.count_if(F.col("reason").isNotNull()).alias("invalid"),
-        F.count_if(~F.col("blank") & F.col("reason").isNull()).alias("valid"),
-    ).collect()[0]
-    n_objects = selected.count()
-    if stats["nonblank"] == 0:
-        return LoadResult("empty", n_objects, 0)
-    if stats["invalid"] > 0:
-        return LoadResult("rejected", n_objects, 0)
-    create_table_if_absent(spark, layout.api_events, ENVELOPE)
-    append_rows(spark, parse_lines(chosen).select(*ENVELOPE_COLUMNS), layout.api_events)
-    return LoadResult("loaded", n_objects, stats["valid"])
+    # The judged lines are kept on local disk between the validation pass and the
+    # append, so each line is parsed once; lost blocks are recomputed.
+    judged = judge_lines(chosen).persist(StorageLevel.DISK_ONLY)
+    try:
+        stats = judged.agg(
+            F.count_if(~F.col("blank")).alias("nonblank"),
+            F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+            F.count_if(~F.col("blank") & F.col("reason").isNull()).alias("valid"),
+        ).collect()[0]
+        n_objects = selected.count()
+        if stats["nonblank"] == 0:
+            return LoadResult("empty", n_objects, 0)
+        if stats["invalid"] > 0:
+            return LoadResult("rejected", n_objects, 0)
+        create_table_if_absent(spark, layout.api_events, ENVELOPE)
+        append_rows(spark, valid_rows(judged).select(*ENVELOPE_COLUMNS), layout.api_events)
+        return LoadResult("loaded", n_objects, stats["valid"])
+    finally:
+        judged.unpersist()
 
 
 def ingest_files(spark: SparkSession, root: str, filter_date: str | None = None, full_load: bool = False,
