@@ -126,8 +126,17 @@ def unrouted_bronze_events(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_repeated_rows(bronze: DataFrame) -> DataFrame:
-    """Distinct bronze rows stored more than once, with their number of copies."""
-    return bronze.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")) \
+    """Distinct bronze rows stored more than once, with their number of copies.
+
+    Most rows are unique, so a first aggregate shuffles only a 64-bit hash of
+    each row and keeps hashes seen twice or more; only rows with such a hash
+    are then grouped on their full contents, which settles hash collisions
+    exactly.
+    """
+    row_hash = F.xxhash64(*ENVELOPE_COLUMNS).alias("_h")
+    repeated = bronze.select(row_hash).groupBy("_h").count().where(F.col("count") >= 2).select("_h")
+    candidates = bronze.withColumn("_h", row_hash).join(repeated, "_h", "left_semi")
+    return candidates.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")) \
         .where(F.col("copies") >= 2)
 
 
