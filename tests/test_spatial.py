@@ -4,7 +4,6 @@ import math
 import random
 from datetime import datetime, timedelta, timezone
 
-import pytest
 
 from fleetlake.operators import spatial, tracks
 from fleetlake.schema import ENVELOPE
