@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.envelope import judge_lines
 from ..functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, truncate_micros, utc_hour
@@ -16,7 +17,7 @@ from ..operators.silver import vehicle_events
 from ..operators.tracks import TRACK_ORDER
 from ..plans.incremental import merged_gold
 from ..plans.ingest import parse_lines
-from ..schema import ENVELOPE_COLUMNS
+from ..schema import ENVELOPE, ENVELOPE_COLUMNS
 from ..sources.tables import replace_table, table_exists
 
 
@@ -90,11 +91,16 @@ def ingest_new_objects(spark: SparkSession, lines: DataFrame, bronze_path: str,
     q = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     _run(q)
-    return _read_batches(spark, bronze_path)
+    return _read_batches(spark, bronze_path, TAGGED_ENVELOPE)
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+TAGGED_ENVELOPE = T.StructType([T.StructField("object_name", T.StringType()),
+                                T.StructField("line_number", T.IntegerType()), *ENVELOPE.fields])
+
+
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batch folders under ``path`` with a fixed schema, so empty batches read as no rows."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path).drop("batch_id")
 
 
 # --- gold kept current ------------------------------------------------------------------
@@ -109,7 +115,7 @@ def stream_track_metrics(spark: SparkSession, bronze: DataFrame, store_path: str
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(_batch_path(store_path, batch_id))
-        everything = _read_batches(spark, store_path)
+        everything = _read_batches(spark, store_path, ENVELOPE)
         new = spark.read.parquet(_batch_path(store_path, batch_id))
         if table_exists(spark, gold_table):
             gold = spark.table(gold_table)
