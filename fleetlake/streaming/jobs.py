@@ -4,6 +4,7 @@ checkpoint each time."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,8 +100,13 @@ TAGGED_ENVELOPE = T.StructType([T.StructField("object_name", T.StringType()),
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``path`` with a fixed schema, so empty batches read as no rows."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path).drop("batch_id")
+    """All batch folders under ``path`` with a fixed schema, so empty batches (or none yet) read as no rows."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path).drop("batch_id")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # --- gold kept current ------------------------------------------------------------------
