@@ -10,17 +10,20 @@ bucket's suffixes share, so every task names buckets alike without a global
 table of ranks.
 
 Sorting every suffix of a corpus would move many times its size, so buckets form
-in two steps.  Among the 24-byte grams of a window the one with the smallest
-identifier is its anchor; successive windows with one anchor are a block.  Equal
-windows have equal anchors, so only blocks whose anchor's bucket holds different
-blocks need their single windows sorted; blocks that are equal as a whole take
-one place.  Each task sends the first of equal blocks and windows only, so that
-a bucket gets at most one row from each task, however many copies a passage has.
+in rounds.  Among the grams that start in the first ``reach`` places of a window
+the one with the smallest identifier is its anchor; successive windows with one
+anchor are a run.  Equal windows have equal anchors, so windows need a finer round
+only where the bucket of an anchor holds different runs.  The first round has
+the longest runs and covers all text, the last one has single windows.  Each task
+sends the first of equal runs only, and one run of a bucket in which it saw
+different ones, so a bucket gets one or two rows from each task, however many
+copies a passage has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +38,14 @@ from .store import stored
 
 WINDOW = 100
 GRAM = 24
-REACH = WINDOW - GRAM + 1
+# Places of the anchor in each round; the longest leaves room for one gram in the window.
+REACHES = (WINDOW - GRAM + 1, 17, 1)
 CHUNK = 1 << 20
 HELD = 1 << 19
 NO_ID = -(1 << 63)
 
-# A run of ``n`` window starts from byte ``at`` of a document.  ``bucket`` and
-# ``later`` identify what the run holds; ``split`` marks runs whose bucket is
+# ``n`` windows that start from byte ``at`` of a document on.  ``bucket`` identifies what
+# they share and ``later`` all they hold; ``split`` marks runs whose bucket is
 # already known to hold different runs.
 RUN = np.dtype([("bucket", "<u8"), ("later", "<u8"), ("doc", "<i8"), ("sum", "<u4"), ("at", "<i4"),
                 ("n", "<i4"), ("split", "u1")])
@@ -67,14 +71,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = documents.select(
         F.coalesce(F.col(id_column), F.lit(NO_ID)).cast("long").alias("doc"), F.crc32(text).alias("sum"),
         text.alias("text"), F.struct(id_column, *[c for c in keep if c != id_column]).alias("carried"))
-    texts = rows.select("doc", "sum", "text")
-
-    blocks = texts.mapInArrow(_block_rows(slots), "slot int, kind string, payload binary")
-    found = stored(blocks.repartitionById(slots, "slot").mapInArrow(_compared, FOUND), "repeated-blocks")
-    asked = _by_document(found.where("ask"))
-    windows = texts.join(asked, ["doc", "sum"]).mapInArrow(_window_rows(slots), "slot int, kind string, payload binary")
-    repeated = found.where("not ask").unionByName(windows.repartitionById(slots, "slot").mapInArrow(_compared, FOUND)
-                                                  .where("not ask"))
+    runs = lambda source, reach: source.mapInArrow(
+        _run_rows(slots, reach), "slot int, kind string, payload binary").repartitionById(slots, "slot").mapInArrow(_compared, FOUND)
+
+    found = [stored(runs(rows.select("doc", "sum", "text"), REACHES[0]), "repeated-runs")]
+    for reach in REACHES[1:]:
+        # The same columns each time, so that Spark deals the texts out by document once for all joins.
+        found.append(runs(rows.join(_by_document(found[-1].where("ask")), ["doc", "sum"]), reach))
+    repeated = reduce(DataFrame.unionByName, (f.where("not ask") for f in found))
     schema = StructType([rows.schema["carried"], *StructType.fromDDL("n_bytes long, removed array<struct<start: long, stop: long>>, "
                                                          "kept binary")])
     return rows.join(_by_document(repeated), ["doc", "sum"], "left") \
@@ -110,109 +114,99 @@ def _joined(runs: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _sent(runs: np.ndarray, slots: int, whole: bool) -> Iterator[tuple[int, str, bytes]]:
-    """What a task sends of its runs: ``new`` runs to the slot of their bucket, and runs
-    whose fate is known (``old``) or that need their windows sorted (``ask``) as they are."""
+def _sent(runs: np.ndarray, slots: int) -> Iterator[tuple[int, str, bytes]]:
+    """What a task sends of its runs: ``new`` ones to the slot of their bucket, and those whose
+    fate is known (``old``) or that need a finer round (``ask``) as they are."""
     runs, first, bucket = _sorted(runs)
+    old, runs, bucket = runs[_later(runs, first)], runs[first], bucket[first]
+    many = np.bincount(bucket)[bucket] > 1
+    runs["split"] = many
+    yield from ((slot, "old", x) for slot, x in _spread(_joined(old), slots))
+    yield from ((slot, "ask", x) for slot, x in _spread(_joined(runs[many]), slots))
+    runs = runs[~many | np.concatenate(([True], bucket[1:] != bucket[:-1]))]
+    yield from ((slot, "new", x) for slot, x in rows_by_slot((mix(runs["bucket"] * ODD_2) % U64(slots)).astype(int), runs))
+
+
+def _later(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which sorted runs repeat an earlier one; rows that stand twice in the table do not repeat each other."""
     again = ~first
     again[1:] &= np.any([runs[f][1:] != runs[f][:-1] for f in ("doc", "sum", "at")], axis=0)
-    old, runs, bucket = runs[again], runs[first], bucket[first]
-    if whole:
-        many = np.bincount(bucket, minlength=1)[bucket] > 1 if len(runs) else np.zeros(0, bool)
-        yield from ((slot, "ask", x) for slot, x in _spread(_joined(runs[many]), slots))
-        runs["split"] = many
-        runs = runs[~many | np.concatenate(([True], bucket[1:] != bucket[:-1]))] if len(runs) else runs
-    yield from ((slot, "old", x) for slot, x in _spread(_joined(old), slots))
-    key = runs["bucket"] if whole else runs["bucket"] ^ (runs["later"] >> U64(7))
-    yield from ((slot, "new", x) for slot, x in rows_by_slot((mix(key * ODD_2) % U64(slots)).astype(int), runs))
+    return again
 
 
 def _spread(runs: np.ndarray, slots: int) -> Iterator[tuple[int, bytes]]:
     yield from rows_by_slot(np.abs(runs["doc"] % slots), runs)
 
 
-def _as_batch(rows: list[tuple[int, str, bytes]]) -> pa.RecordBatch:
+def _as_batch(rows: Iterable[tuple[int, str, bytes]]) -> pa.RecordBatch:
     slot, kind, payload = zip(*rows)
     return pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(kind), pa.array(payload, pa.binary())],
                                       ["slot", "kind", "payload"])
 
 
-def _batched(runs: Iterable[np.ndarray], slots: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
-    for part in runs:
-        held.append(part)
-        count += len(part)
-        if count >= HELD:
-            if rows := list(_sent(np.concatenate(held), slots, whole)):
-                yield _as_batch(rows)
-            held, count = [], 0
-    if count and (rows := list(_sent(np.concatenate(held), slots, whole))):
-        yield _as_batch(rows)
-
-
-def _block_rows(slots: int):
+def _run_rows(slots: int, reach: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batched((x for part in slices(batches) for x in _blocks(part)), slots, True)
+        held, count = [], 0
+        for part in slices(batches):
+            for runs in _anchored(part, reach):
+                held.append(runs)
+                count += len(runs)
+                if count >= HELD:
+                    yield _as_batch(_sent(np.concatenate(held), slots))
+                    held, count = [], 0
+        if count:
+            yield _as_batch(_sent(np.concatenate(held), slots))
     return run
 
 
-def _blocks(part: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The blocks of a run of documents, worked out over ``CHUNK`` bytes at a time."""
+def _anchored(part: pa.RecordBatch, reach: int) -> Iterator[np.ndarray]:
+    """The runs of some documents, or of their asked stretches, worked out over ``CHUNK`` bytes at a time."""
     data, offsets = text_bytes(part.column("text"))
     docs, sums = (part.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "sum"))
     fits = np.zeros(len(data) + 1, np.int32)
-    long = np.diff(offsets) >= WINDOW
-    np.add.at(fits, offsets[:-1][long], 1)
-    np.add.at(fits, offsets[1:][long] - WINDOW + 1, -1)
-    fits = np.cumsum(fits).astype(bool)
+    if "runs" in part.schema.names:
+        doc, at, n = _runs(part.column("runs"))
+        np.add.at(fits, offsets[doc] + at, 1)
+        np.add.at(fits, offsets[doc] + at + n, -1)
+    else:
+        long = np.diff(offsets) >= WINDOW
+        np.add.at(fits, offsets[:-1][long], 1)
+        np.add.at(fits, offsets[1:][long] - WINDOW + 1, -1)
+    fits = np.cumsum(fits) > 0
     for begin in range(0, len(data) - WINDOW + 1, CHUNK):
+        fit = fits[begin:begin + CHUNK]
+        if not fit.any():
+            continue
         ids = gram_ids(data[begin:begin + CHUNK + WINDOW - 1])
         ids16 = joined_ids(ids, 8)
+        ids64 = joined_ids(joined_ids(ids16, 16), 32)
         lowest = joined_ids(ids16, GRAM - 16) & ~U64(CHUNK * 2 - 1)
         lowest |= np.arange(len(lowest), dtype=np.uint64)
         width = 1
-        while width * 2 <= REACH:
+        while width * 2 <= reach:
             lowest = np.minimum(lowest[:-width], lowest[width:])
             width *= 2
-        lowest = np.minimum(lowest[:len(lowest) - REACH + width], lowest[REACH - width:])
-        ids = joined_ids(joined_ids(ids16, 16), 32)
-        fit = fits[begin:begin + len(lowest)]
+        lowest = np.minimum(lowest[:len(lowest) - reach + width], lowest[reach - width:])[:len(ids64) - WINDOW + 64]
+        fit = fit[:len(lowest)]
         edge = np.flatnonzero(np.concatenate(([True], (lowest[1:] != lowest[:-1]) | (fit[1:] != fit[:-1]), [True])))
         at, n = edge[:-1], np.diff(edge)
         at, n = at[fit[at]], n[fit[at]]
+        if not len(at):
+            continue
         end = at + n - 1
         doc = np.searchsorted(offsets, at + begin, "right") - 1
         runs = np.zeros(len(at), RUN)
-        runs["bucket"] = lowest[at] >> U64((CHUNK * 2).bit_length() - 1)
-        runs["later"] = mix(mix(ids[at] * ODD_1 + ids[at + WINDOW - 64] * ODD_2)
-                            + mix(ids[end] * ODD_3 + ids[end + WINDOW - 64] * ODD_1) * ODD_2 + n.astype(np.uint64))
+        # All windows of a run share the bytes from the anchor to the end of the last place it could have.
+        common = WINDOW - reach + 1
+        anchor = (lowest[at] & U64(CHUNK * 2 - 1)).astype(np.int64)
+        runs["bucket"] = lowest[at] >> U64((CHUNK * 2).bit_length() - 1) if common < 64 else \
+            mix(ids64[anchor] * ODD_2 + ids64[anchor + common - 64] * ODD_3)
+        runs["later"] = mix(mix(ids64[at] * ODD_1 + ids64[at + WINDOW - 64] * ODD_2)
+                            + mix(ids64[end] * ODD_3 + ids64[end + WINDOW - 64] * ODD_1) * ODD_2 + n.astype(np.uint64))
         runs["doc"], runs["sum"], runs["at"], runs["n"] = docs[doc], sums[doc], at + begin - offsets[doc], n
         yield runs
 
 
-def _window_rows(slots: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batched((x for part in slices(batches, most=CHUNK) for x in _windows(part)), slots, False)
-    return run
-
-
-def _windows(part: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Every asked window as a run of its own: its first 64 bytes name its bucket, its last 64 the later one."""
-    data, offsets = text_bytes(part.column("text"))
-    docs, sums = (part.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "sum"))
-    ids = joined_ids(joined_ids(joined_ids(gram_ids(data), 8), 16), 32)
-    doc, at, n = _runs(part.column("runs"))
-    for begin in range(0, len(at), HELD // 64):
-        few = slice(begin, begin + HELD // 64)
-        each = np.repeat(np.arange(len(at))[few], n[few])
-        place = at[each] + np.arange(len(each)) - np.repeat(np.cumsum(n[few]) - n[few], n[few])
-        p = place + offsets[doc[each]]
-        runs = np.zeros(len(p), RUN)
-        runs["bucket"], runs["later"] = ids[p], ids[p + WINDOW - 64]
-        runs["doc"], runs["sum"], runs["at"], runs["n"] = docs[doc[each]], sums[doc[each]], place, 1
-        yield runs
-
-
 def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, first start and number of starts of each run in a column of lists."""
     sizes = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -232,9 +226,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not new:
         return
     runs, first, bucket = _sorted(unpacked(new, RUN))
-    again = ~first
-    again[1:] &= np.any([runs[f][1:] != runs[f][:-1] for f in ("doc", "sum", "at")], axis=0)
-    yield _found(_joined(runs[again]), False)
+    yield _found(_joined(runs[_later(runs, first)]), False)
     several = (np.bincount(bucket[first]) > 1) | (np.bincount(bucket, runs["split"]) > 0)
     runs, bucket = runs[first], bucket[first]
     yield _found(_joined(runs[several[bucket] & (runs["split"] == 0)]), True)
