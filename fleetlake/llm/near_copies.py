@@ -8,10 +8,10 @@ on the full sets.
 
 Links only matter between documents that are not yet in one component.  A first
 round therefore compares each document with the smallest of the bucket that the
-two share most often; a second one with one member of every other component of
-its buckets; a last one with all members of other components.  No round pairs the
+two share most often; a second one with one member of every other component that
+has several in a bucket; a last one with all members of other components.  No round pairs the
 members of one component with each other, which is where large groups of copies
-would cost a square.
+would cost a square, and pairs whose signatures differ too much end inside the join.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ SIMILARITY = 0.8
 # Chance to miss a pair at similarity 0.8: (1 - 0.8 ** 6) ** 40, five in a million.
 BANDS, ROWS = 40, 6
 # Signatures estimate a similarity of 0.8 with a standard error of 0.026; pairs
-# five errors below the threshold are not looked at again.
-SLACK = 0.13
+# four errors below the threshold are not looked at again.
+SLACK = 0.104
 NO_ID = -(1 << 63)
 SPACES = b" \t\n\v\f\r"
 
@@ -41,7 +41,7 @@ _rng = np.random.default_rng(20_240_102)
 FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
 
-SKETCH = "doc long, n_shingles long, same long, same2 long, bands array<long>, minima binary, shingles binary"
+SKETCH = "doc long, n_shingles long, same long, same2 long, bands array<long>, signature array<long>, shingles binary"
 
 
 def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS,
@@ -60,24 +60,27 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     rows = documents.select(F.coalesce(F.col(id_column), F.lit(NO_ID)).cast("long").alias("doc"),
                             F.col(text_column).alias("text"))
     sketches = stored(rows.mapInArrow(_sketches(words), SKETCH), "shingles")
-    first = sketches.where("n_shingles > 0").groupBy("same", "same2").agg(F.min("doc").alias("root"))
-    roots = stored(sketches.select("doc", "n_shingles", "same", "same2").join(first, ["same", "same2"], "left").select(
-        "doc", "n_shingles", F.coalesce("root", "doc").alias("root")), "copies")
-
-    singles = roots.where("doc = root and n_shingles > 0").select("doc")
-    kept = sketches.join(singles, "doc", "left_semi")
-    members = kept.select("doc", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("doc").alias("low"), F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(buckets.drop("size"), "band"), "buckets")
-    kept = stored(kept.join(members.select("doc").distinct(), "doc", "left_semi")
-                  .select("doc", "minima", "shingles"), "candidates")
-
-    nearest = members.where("doc > low").groupBy("doc", "low").count().groupBy("doc").agg(
-        F.max_by("low", "count").alias("other"))
-    links = _confirmed(nearest, kept, similarity)
+    # Tables of groups with several members are written, so that Spark can split the joins on large groups.
+    copied = stored(sketches.where("n_shingles > 0").groupBy("same", "same2").agg(F.min("doc").alias("root"), F.count("*").alias("n"))
+                    .where("n > 1").drop("n"), "copies")
+    roots = stored(sketches.select("doc", "n_shingles", "same", "same2").join(copied, ["same", "same2"], "left").select(
+        "doc", "n_shingles", F.coalesce("root", "doc").alias("root")), "roots")
+
+    singles = sketches.join(roots.where("doc = root and n_shingles > 0").select("doc"), "doc", "left_semi")
+    members = singles.select("doc", F.explode("bands").alias("band"))
+    buckets = stored(members.groupBy("band").agg(F.min("doc").alias("low"), F.count("*").alias("size"))
+                     .where("size > 1").drop("size"), "buckets")
+    members = stored(members.join(buckets, "band"), "members")
+    kept = stored(singles.join(members.select("doc").distinct(), "doc", "left_semi")
+                  .select("doc", F.col("n_shingles").alias("n"), "signature", "shingles"), "candidates")
+
+    pairs = members.where("doc > low").groupBy("doc", "low").count().groupBy("doc").agg(F.max_by("low", "count").alias("other"))
+    signed = kept.select("doc", "n", "signature")
+    pairs = pairs.join(signed, "doc").join(_other(signed), "other").where(_likely(similarity)).select("doc", "other")
+    links = _confirmed(pairs, kept, similarity)
     for one_each in (True, False):
         labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
-        pairs = _apart(members, labels, similarity, one_each)
+        pairs = _apart(members, signed, labels, similarity, one_each)
         links = labels.select(F.col("node").alias("doc"), F.col("label").alias("other")).unionByName(
             _confirmed(pairs, kept, similarity))
     labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
@@ -86,35 +89,48 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         F.nullif(F.coalesce("label", "root"), F.lit(NO_ID)).alias("component_id"))
 
 
-def _apart(members: DataFrame, labels: DataFrame, similarity: float, one_each: bool) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and are near enough in size."""
+def _apart(members: DataFrame, signed: DataFrame, labels: DataFrame, similarity: float, one_each: bool) -> DataFrame:
+    """Likely pairs that share a bucket and lie in different components."""
     labelled = members.join(labels, members["doc"] == labels["node"], "left").select(
-        "band", "doc", "n", F.coalesce("label", "doc").alias("part"))
-    mixed = labelled.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
-    labelled = labelled.join(mixed.select("band"), "band", "left_semi")
+        "band", "doc", F.coalesce("label", "doc").alias("part"))
+    mixed = stored(labelled.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("band"), "mixed")
+    labelled = stored(labelled.join(mixed, "band", "left_semi").join(signed, "doc"), "labelled")
     others = labelled
     if one_each:
         # The exclusive or with the band puts ids in another order in each bucket.
-        others = labelled.groupBy("band", "part").agg(F.min(F.col("doc").bitwiseXOR(F.col("band"))).alias("doc")) \
-            .withColumn("doc", F.col("doc").bitwiseXOR(F.col("band"))).join(labelled, ["band", "part", "doc"])
-    others = others.select("band", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("part").alias("its"))
-    near = (F.least("n", "m") >= F.greatest("n", "m") * F.lit(similarity - 1e-9))
+        others = labelled.groupBy("band", "part").agg(
+            F.min(F.col("doc").bitwiseXOR(F.col("band"))).alias("doc"), F.count("*").alias("size")).where("size > 1").select(
+                "band", "part", F.col("doc").bitwiseXOR(F.col("band")).alias("doc")).join(signed, "doc")
+        others = stored(others, "one-each")
     order = F.col("part") != F.col("its") if one_each else F.col("part") < F.col("its")
-    return labelled.join(others, "band").where(order & near).select(
+    return labelled.join(_other(others.withColumnRenamed("part", "its")), "band").where(order & _likely(similarity)).select(
         F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other")).distinct()
 
 
+def _other(signed: DataFrame) -> DataFrame:
+    return signed.withColumnsRenamed({"doc": "other", "n": "m", "signature": "its_signature"})
+
+
+def _likely(similarity: float):
+    """Whether two sets are near enough in size and their signatures agree often enough."""
+    words = BANDS * ROWS // 16
+    differ = F.lit(0)
+    for i in range(words):
+        # One bit for each of the sixteen minima that differ.
+        x = F.col("signature")[i].bitwiseXOR(F.col("its_signature")[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    # Different minima agree in four bits once in sixteen times.
+    least = similarity - SLACK
+    most = int(BANDS * ROWS * (1 - least) * 15 / 16)
+    return (F.least("n", "m") >= F.greatest("n", "m") * F.lit(similarity - 1e-9)) & (differ <= most)
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``doc``, ``other``) whose signatures and then whose full sets are similar enough."""
-    sides = [sketches.select(F.col("doc").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("minima", "shingles")])
-             for side in ("doc", "other")]
-    minima = [s.drop(f"shingles_{side}") for s, side in zip(sides, ("doc", "other"))]
-    shingles = [s.drop(f"minima_{side}") for s, side in zip(sides, ("doc", "other"))]
-    likely = pairs.join(minima[0], "doc").join(minima[1], "other").mapInArrow(
-        _judged("minima", lambda a, b: np.mean(a == b) >= similarity - SLACK), "doc long, other long")
-    hundred = round(similarity * 100)
-    return likely.join(shingles[0], "doc").join(shingles[1], "other").mapInArrow(
-        _judged("shingles", lambda a, b: _similar(a, b, hundred)), "doc long, other long")
+    """The pairs (``doc``, ``other``) whose full sets are similar enough."""
+    left, right = (sketches.select(F.col("doc").alias(side), F.col("shingles").alias(f"of_{side}")) for side in ("doc", "other"))
+    return pairs.join(left, "doc").join(right, "other").mapInArrow(_judged(round(similarity * 100)), "doc long, other long")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, hundred: int) -> bool:
@@ -124,12 +140,11 @@ def _similar(a: np.ndarray, b: np.ndarray, hundred: int) -> bool:
     return 100 * shared >= hundred * (len(both) - shared)
 
 
-def _judged(column: str, holds):
+def _judged(hundred: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(f"{column}_{side}") for side in ("doc", "other"))
-            mask = [holds(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32))
-                    for a, b in zip(left, right)]
+            mask = [_similar(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32), hundred)
+                    for a, b in zip(batch.column("of_doc"), batch.column("of_other"))]
             yield batch.select(["doc", "other"]).filter(pa.array(mask, pa.bool_()))
     return run
 
@@ -146,20 +161,21 @@ def _sketches(words: int):
             columns = [part.column("doc"), *(pa.array(c) for c in zip(*rows))]
             yield pa.RecordBatch.from_arrays(
                 [columns[0], *(c.cast(t) for c, t in zip(columns[1:], (
-                    pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())))],
-                ["doc", "n_shingles", "same", "same2", "bands", "minima", "shingles"])
+                    pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())))],
+                ["doc", "n_shingles", "same", "same2", "bands", "signature", "shingles"])
     return run
 
 
 def _sketch(words: np.ndarray, size: int) -> tuple:
-    """Size, two digests, band keys, minima and shingles of one document's set.
+    """Size, two digests, band keys, signature and shingles of one document's set.
 
+    The signature holds the last four bits of each minimum, sixteen to a number.
     Shingles are kept as the upper halves of their 64-bit hashes: two of a set's
     shingles fall together once in some thousand documents, which moves a
     similarity by less than one part in its size.
     """
     if not len(words):
-        return 0, 0, 0, np.zeros(0, np.int64), b"", b""
+        return 0, 0, 0, np.zeros(0, np.int64), np.zeros(0, np.int64), b""
     size = min(size, len(words))
     grams = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -172,5 +188,7 @@ def _sketch(words: np.ndarray, size: int) -> tuple:
     bands = np.arange(BANDS, dtype=np.uint64)
     for column in minima.reshape(BANDS, ROWS).T.astype(np.uint64):
         bands = mix(bands * ODD_3 + column)
+    shifts = np.arange(0, 64, 4, dtype=np.uint64)
+    signature = np.bitwise_or.reduce((minima.reshape(-1, 16) & np.uint32(15)).astype(np.uint64) << shifts, axis=1)
     digests = [int(np.bitwise_xor.reduce(mix(grams * x)).view(np.int64)) for x in (ODD_1, ODD_3)]
-    return len(grams), *digests, bands.view(np.int64), minima.tobytes(), short.tobytes()
+    return len(grams), *digests, bands.view(np.int64), signature.view(np.int64), short.tobytes()
