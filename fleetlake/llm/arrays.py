@@ -14,7 +14,7 @@ ODD_1, ODD_2, ODD_3 = U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x16
 
 def small_batches(spark: SparkSession) -> None:
     """Bound the bytes of one Arrow batch, so that a batch of long texts fits a Python worker."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,7 +42,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs of about ``most`` bytes of text; a longer text is a run of its own."""
     for batch in batches:
         if not batch.num_rows:

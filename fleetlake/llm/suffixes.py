@@ -40,8 +40,8 @@ WINDOW = 100
 GRAM = 24
 # Places of the anchor in each round; the longest leaves room for one gram in the window.
 REACHES = (WINDOW - GRAM + 1, 17, 1)
-CHUNK = 1 << 20
-HELD = 1 << 19
+CHUNK = 1 << 18
+HELD = 1 << 18
 NO_ID = -(1 << 63)
 
 # ``n`` windows that start from byte ``at`` of a document on.  ``bucket`` identifies what
