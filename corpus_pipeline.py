@@ -7,7 +7,6 @@ Parquet under the shared state folder and read back for the next one.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +35,12 @@ def one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -
     return documents.select("*", key).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(documents.columns)
 
 
-@F.pandas_udf("string")
-def _whole_characters(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: text.decode("utf-8", "ignore"))
-
-
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Texts without passages that occur earlier; characters cut in half go, and so do documents left blank."""
     rest = remove_repeats(documents, keep=[c for c in documents.columns if c not in ("text", "n_chars")])
-    return rest.select("carried.*", _whole_characters("kept").alias("text")).where(F.trim("text") != "").withColumn(
+    text = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+    return rest.select("carried.*", text.alias("text")).where(F.trim("text") != "").withColumn(
         "n_chars", F.char_length("text").cast("long")).select(documents.columns)
 
 

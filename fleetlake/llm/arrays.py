@@ -14,7 +14,7 @@ ODD_1, ODD_2, ODD_3 = U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x16
 
 def small_batches(spark: SparkSession) -> None:
     """Bound the bytes of one Arrow batch, so that a batch of long texts fits a Python worker."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -55,6 +55,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def with_text(batches: Iterable[pa.RecordBatch], place: int) -> Iterator[pa.RecordBatch]:
+    """Batches of one struct column ``carried`` with its field number ``place`` as ``text`` beside it, not copied."""
+    for batch in batches:
+        rows = batch.column("carried")
+        yield pa.RecordBatch.from_arrays([rows, rows.field(place)], ["carried", "text"])
+
+
 def gram_ids(data: np.ndarray) -> np.ndarray:
     """An identifier of the 8 bytes at every position; the last 7 positions have none."""
     if len(data) < 8:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .arrays import slices, small_batches
+from .arrays import slices, small_batches, with_text
 
 WINDOW = 13
 SHARE = 0.05
@@ -46,11 +46,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, text_column: str =
     if size > MOST_BENCHMARK_BYTES:
         raise ValueError(f"a benchmark of {size} bytes is too large for one automaton; search for it in parts")
     items = [tuple(r) for r in benchmark.select(F.col(item_column).cast("string"), item_text_column).collect()]
-    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("carried"),
-                            F.col(text_column).alias("text"))
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("carried"))
+    place = documents.columns.index(text_column)
     schema = StructType([rows.schema["carried"], *StructType.fromDDL(
         "n_words long, n_hit long, items array<string>, hits array<struct<start: long, stop: long>>")])
-    return rows.mapInArrow(_scan(tuple(items), window, uuid.uuid4().hex), schema)
+    return rows.mapInArrow(_scan(tuple(items), window, uuid.uuid4().hex, place), schema)
 
 
 def is_contaminated(share: float = SHARE):
@@ -78,10 +78,10 @@ def _automaton(key: str, items: tuple, window: int) -> ahocorasick.Automaton:
     return automaton
 
 
-def _scan(items: tuple, window: int, key: str):
+def _scan(items: tuple, window: int, key: str, place: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(key, items, window)
-        for part in slices(batches):
+        for part in slices(with_text(batches, place)):
             rows = [_found(text, automaton) for text in part.column("text").to_pylist()]
             n_words, n_hit, ids, hits = zip(*rows)
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .arrays import slices, small_batches, text_bytes
+from .arrays import slices, small_batches, text_bytes, with_text
 
 UNKNOWN = "und"
 SWITCH = 12.0
@@ -103,11 +103,11 @@ def detect(documents: DataFrame, model: Model, text_column: str = "text", switch
     ``und`` with score 0.  Words in a script that no language uses favour none.
     """
     small_batches(documents.sparkSession)
-    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("carried"),
-                            F.col(text_column).alias("text"))
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("carried"))
+    place = documents.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, most=4 << 20):
+        for part in slices(with_text(batches, place), most=4 << 20):
             found = _labelled(part.column("text").to_pylist(), model, switch)
             yield pa.RecordBatch.from_arrays(
                 [part.column("carried"), *(pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.float64(), SPANS)))],
