@@ -19,8 +19,7 @@ from .operators import anomaly, approx, forecast, lifecycle, monitoring, paths,
 from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
-from .sources.bronze import read_table
-from .sources.tables import ensure_database
+from .sources.bronze import read_table, table_path
 from .streaming import jobs as streams
 from .streaming.sources import bronze_stream, lines_table_stream
 
@@ -350,63 +349,58 @@ def merge_landing_into_bronze(spark: SparkSession, folder: str) -> DataFrame:
 # folder, keyed by the input folder, so running it again on the same input
 # resumes and adds nothing.
 
-def _stream_home(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+def _stream_home(spark: SparkSession, job: str, folder: str) -> str:
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{state_root(spark)}/streams/{job}/{key}", key
+    return f"{state_root(spark)}/streams/{job}/{key}"
 
 
 def stream_vehicle_events(spark: SparkSession, folder: str) -> DataFrame:
     """Silver vehicle rows maintained from bronze read as a stream."""
-    home, _ = _stream_home(spark, "vehicle_events", folder)
-    return streams.stream_vehicle_events(spark, bronze_stream(spark, folder, "api_events.parquet"),
+    home = _stream_home(spark, "vehicle_events", folder)
+    return streams.stream_vehicle_events(spark, bronze_stream(spark, table_path(folder, "api_events")),
                                          f"{home}/output", f"{home}/checkpoint")
 
 
 def ingest_new_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed objects appended to bronze exactly once, all or nothing per object."""
-    home, _ = _stream_home(spark, "ingest_new_objects", folder)
-    return streams.ingest_new_objects(spark, lines_table_stream(spark, folder, "landing_lines.parquet"),
+    home = _stream_home(spark, "ingest_new_objects", folder)
+    return streams.ingest_new_objects(spark, lines_table_stream(spark, table_path(folder, "landing_lines")),
                                       f"{home}/bronze", f"{home}/quarantine", f"{home}/checkpoint")
 
 
 def stream_track_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Gold track metrics kept current from the bronze stream."""
-    home, key = _stream_home(spark, "track_metrics", folder)
-    ensure_database(spark, "streaming")
-    return streams.stream_track_metrics(spark, bronze_stream(spark, folder, "api_events.parquet"),
-                                        f"{home}/store", f"streaming.track_metrics_{key}", f"{home}/checkpoint")
+    home = _stream_home(spark, "track_metrics", folder)
+    return streams.stream_track_metrics(spark, bronze_stream(spark, table_path(folder, "api_events")),
+                                        f"{home}/store", f"{home}/table", f"{home}/checkpoint")
 
 
 def stream_vehicle_last_position(spark: SparkSession, folder: str) -> DataFrame:
     """Latest position per vehicle kept current from the bronze stream."""
-    home, key = _stream_home(spark, "vehicle_last_position", folder)
-    ensure_database(spark, "streaming")
-    return streams.stream_vehicle_last_position(spark, bronze_stream(spark, folder, "api_events.parquet"),
-                                                f"streaming.vehicle_last_position_{key}", f"{home}/checkpoint")
+    home = _stream_home(spark, "vehicle_last_position", folder)
+    return streams.stream_vehicle_last_position(spark, bronze_stream(spark, table_path(folder, "api_events")),
+                                                f"{home}/table", f"{home}/checkpoint")
 
 
 def stream_active_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Current operating periods kept from the stream of period events."""
-    home, key = _stream_home(spark, "active_periods", folder)
-    ensure_database(spark, "streaming")
-    return streams.stream_active_periods(spark, bronze_stream(spark, folder, "api_events.parquet"),
-                                         f"streaming.active_periods_{key}", f"{home}/checkpoint")
+    home = _stream_home(spark, "active_periods", folder)
+    return streams.stream_active_periods(spark, bronze_stream(spark, table_path(folder, "api_events")),
+                                         f"{home}/table", f"{home}/checkpoint")
 
 
 def stream_late_ping_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Pings arriving over two hours late, per organization and arrival hour."""
-    home, key = _stream_home(spark, "late_pings", folder)
-    ensure_database(spark, "streaming")
-    return streams.stream_late_ping_monitor(spark, bronze_stream(spark, folder, "api_events.parquet"),
-                                            f"streaming.late_pings_{key}", f"{home}/checkpoint")
+    home = _stream_home(spark, "late_pings", folder)
+    return streams.stream_late_ping_monitor(spark, bronze_stream(spark, table_path(folder, "api_events")),
+                                            f"{home}/table", f"{home}/checkpoint")
 
 
 def stream_active_vehicles_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Active vehicles and pings per organization in five-minute windows."""
-    home, key = _stream_home(spark, "vehicle_windows", folder)
-    ensure_database(spark, "streaming")
+    home = _stream_home(spark, "vehicle_windows", folder)
     return streams.stream_active_vehicles_windows(
-        spark, bronze_stream(spark, folder, "api_events.parquet"), f"streaming.vehicle_windows_{key}",
+        spark, bronze_stream(spark, table_path(folder, "api_events")), f"{home}/table",
         f"{home}/windows", f"{home}/late", f"{home}/checkpoint")
 
 

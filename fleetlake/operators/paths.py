@@ -151,16 +151,17 @@ def last_known_position(pings: DataFrame) -> DataFrame:
     return agg.select("vehicle_id", "_p.*", "pings")
 
 
-def merge_last_positions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` snapshot rows into ``current`` by vehicle: the later ping wins, ping counts add.
+def merge_last_positions(current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """``current`` brought up to date with the ``snapshot`` of a bronze log: the later ping
+    and the larger ping count of each vehicle stay.
 
-    Batches must hold disjoint pings; any order and any split of the pings
-    gives the same snapshot.
+    Since the log only grows, snapshots of it may be merged in any order and more
+    than once; an old one never moves a vehicle back.
     """
-    both = current.select(*LAST_POSITION_COLUMNS).unionByName(batch.select(*LAST_POSITION_COLUMNS))
+    both = current.select(*LAST_POSITION_COLUMNS).unionByName(snapshot.select(*LAST_POSITION_COLUMNS))
     payload = F.struct("organization_id", "latitude", "longitude", "location_updated_at", "event_created_at")
     agg = both.groupBy("vehicle_id").agg(
-        F.max_by(payload, _order_struct()).alias("_p"), F.sum("pings").alias("pings"))
+        F.max_by(payload, _order_struct()).alias("_p"), F.max("pings").alias("pings"))
     return agg.select("vehicle_id", "_p.*", "pings")
 
 
@@ -173,7 +174,7 @@ def organization_daily_summary(bronze: DataFrame) -> DataFrame:
         F.sum("meters").alias("meters"),
     )
     periods = bronze.where(
-        (F.col("on") == "operating_period") & F.col("event").isin("create", "delete") & F.col("at").isNotNull()
+        (F.col("on") == "operating_period") & F.col("at").isNotNull()
     ).groupBy("organization_id", utc_day("at").alias("day")).agg(
         F.count_if(F.col("event") == "create").alias("periods_created"),
         F.count_if(F.col("event") == "delete").alias("periods_deleted"),
@@ -270,7 +271,7 @@ ms AS (SELECT organization_id, day, sum(m) AS meters FROM s GROUP BY 1, 2),
 pe AS (SELECT organization_id, CAST(timezone('UTC', "at") AS DATE) AS day,
               count(*) FILTER (WHERE event = 'create') AS periods_created,
               count(*) FILTER (WHERE event = 'delete') AS periods_deleted
-       FROM api_events WHERE "on" = 'operating_period' AND event IN ('create', 'delete') AND "at" IS NOT NULL
+       FROM api_events WHERE "on" = 'operating_period' AND "at" IS NOT NULL
        GROUP BY 1, 2),
 k AS (SELECT organization_id, day FROM mv UNION SELECT organization_id, day FROM pe)
 SELECT k.organization_id, k.day, CAST(coalesce(mv.active_vehicles, 0) AS BIGINT) AS active_vehicles,

@@ -19,13 +19,11 @@ from ..session import state_root
 from .components import connected_components
 from .paths import trip_pings
 
-# Grid cell size in degrees, signature length, rows per band, similarity to keep a link,
-# and the fewest cells a trip needs to be considered.
+# Grid cell size in degrees, signature length, rows per band and similarity to keep a link.
 CELL_DEG = 0.005
 SIGNATURE = 24
 BAND_ROWS = 3
 MIN_SIMILARITY = 0.5
-MIN_CELLS = 3
 
 
 def trip_cells(bronze: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
@@ -37,12 +35,12 @@ def trip_cells(bronze: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
                     "vehicle_id", cell.alias("cell")).distinct()
 
 
-def signatures(cells: DataFrame, length: int = SIGNATURE, min_cells: int = MIN_CELLS) -> DataFrame:
+def signatures(cells: DataFrame, length: int = SIGNATURE) -> DataFrame:
     """MinHash signature of each trip's cell set (minimum of ``length`` seeded hashes, a partial aggregate)."""
     hashed = cells.select("trip", "vehicle_id", *[F.xxhash64(F.lit(i), "cell").alias(f"_h{i}") for i in range(length)])
     agg = hashed.groupBy("trip", "vehicle_id").agg(
         F.count(F.lit(1)).alias("cells"), *[F.min(f"_h{i}").alias(f"_h{i}") for i in range(length)])
-    return agg.where(F.col("cells") >= min_cells).select(
+    return agg.select(
         "trip", "vehicle_id", "cells", F.array(*[F.col(f"_h{i}") for i in range(length)]).alias("sig"))
 
 

@@ -4,6 +4,8 @@ checkpoint each time."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from ..functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, truncate_micros
 from ..operators.lifecycle import period_events
 from ..operators.monitoring import located_pings, timed_pings
 from ..operators.paths import LAST_POSITION_COLUMNS
-from ..operators.silver import vehicle_events
+from ..operators.gold import vehicle_operations_metrics
+from ..operators.silver import operating_period_events, vehicle_events
 from ..operators.tracks import TRACK_ORDER
 from ..plans.incremental import merged_gold
 from ..plans.ingest import parse_lines
 from ..schema import ENVELOPE, ENVELOPE_COLUMNS
-from ..sources.tables import replace_table, table_exists
 
 
 def _run(query) -> None:
@@ -32,26 +34,46 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _upsert(spark: SparkSession, rows: DataFrame, name: str, keys: list[str],
-            drop: DataFrame | None = None) -> None:
-    """Replace rows of ``name`` whose key is in ``rows`` (or ``drop``) and add ``rows``.
+def _version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of the table kept under ``path``, or the latest older than batch ``before``.
 
-    A new table version is written and switched to in one catalog change, so
-    replaying a batch gives the same table.
+    Every batch leaves a whole version in a folder named by its id, beside the
+    query's checkpoint, so a new session finds the result where progress is kept.
     """
-    if table_exists(spark, name):
-        current = spark.table(name)
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
+            "recursiveFileLookup", True).load(path).select(F.regexp_extract("path", r"/batch_id=(\d+)/", 1).cast("long").alias("id"))
+        last = (files if before is None else files.where(F.col("id") < before)).agg(F.max("id")).collect()[0][0]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return None if last is None else spark.read.parquet(_batch_path(path, last))
+
+
+def _kept(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest version, or no rows when no batch has run."""
+    version = _version(spark, path)
+    return spark.createDataFrame([], schema) if version is None else version
+
+
+def _upsert(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, keys: list[str],
+            drop: DataFrame | None = None) -> DataFrame:
+    """Write the version of ``batch_id``: the one before it with the rows whose key is in
+    ``rows`` (or ``drop``) replaced by ``rows``.
+
+    A replayed batch starts from the same earlier version and so writes the same table.
+    """
+    current = _version(spark, path, batch_id)
+    merged = rows
+    if current is not None:
         gone = rows.select(*keys)
         if drop is not None:
             gone = gone.unionByName(drop.select(*keys))
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(gone[k])
-            cond = c if cond is None else cond & c
-        merged = current.join(gone, cond, "left_anti").unionByName(rows.select(*current.columns))
-    else:
-        merged = rows
-    replace_table(spark, merged, name)
+        same = reduce(lambda a, b: a & b, (current[k].eqNullSafe(gone[k]) for k in keys))
+        merged = current.join(gone, same, "left_anti").unionByName(rows.select(*current.columns))
+    merged.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+    return spark.read.parquet(_batch_path(path, batch_id))
 
 
 # --- silver vehicle events ------------------------------------------------------------
@@ -111,37 +133,38 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 # --- gold kept current ------------------------------------------------------------------
 
-def stream_track_metrics(spark: SparkSession, bronze: DataFrame, store_path: str, gold_table: str,
+def stream_track_metrics(spark: SparkSession, bronze: DataFrame, store_path: str, gold_path: str,
                          checkpoint: str) -> DataFrame:
     """Keep gold current as bronze rows stream in, late pings and late period rows included.
 
     Each batch is stored under its batch id (replaced on replay); then the
     tracks the batch touches are recomputed from everything stored so far
-    and upserted into gold.  Progress and stored rows survive restarts.
+    and a new version of gold is written.  Progress, stored rows and gold
+    survive restarts.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(_batch_path(store_path, batch_id))
         everything = _read_batches(spark, store_path, ENVELOPE)
-        new = spark.read.parquet(_batch_path(store_path, batch_id))
-        if table_exists(spark, gold_table):
-            gold = spark.table(gold_table)
+        gold = _version(spark, gold_path, batch_id)
+        if gold is None:
+            current = vehicle_operations_metrics(vehicle_events(everything), operating_period_events(everything))
         else:
-            from ..operators.gold import vehicle_operations_metrics  # first batch: full build
-            from ..operators.silver import operating_period_events
-            replace_table(spark, vehicle_operations_metrics(vehicle_events(everything),
-                                                            operating_period_events(everything)), gold_table)
-            return
-        replace_table(spark, merged_gold(everything, new, gold), gold_table)
+            current = merged_gold(everything, spark.read.schema(ENVELOPE).parquet(_batch_path(store_path, batch_id)), gold)
+        current.write.mode("overwrite").parquet(_batch_path(gold_path, batch_id))
 
     q = bronze.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     _run(q)
-    return spark.table(gold_table)
+    return _kept(spark, gold_path, vehicle_operations_metrics(vehicle_events(_none(spark)), operating_period_events(_none(spark))).schema)
+
+
+def _none(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ENVELOPE)
 
 
 # --- stateful aggregations ----------------------------------------------------------------
 
-def stream_vehicle_last_position(spark: SparkSession, bronze: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_vehicle_last_position(spark: SparkSession, bronze: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Each vehicle's latest located ping and ping count, kept in the state store and upserted by vehicle.
 
     The latest ping is chosen by location time (then sent time, latitude,
@@ -153,17 +176,18 @@ def stream_vehicle_last_position(spark: SparkSession, bronze: DataFrame, table:
     state = located_pings(bronze).groupBy("vehicle_id").agg(
         F.max_by(payload, order).alias("_p"), F.count(F.lit(1)).alias("pings"))
 
+    shaped = lambda rows: rows.select("vehicle_id", "_p.*", "pings").select(*LAST_POSITION_COLUMNS)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, batch.select("vehicle_id", "_p.*", "pings").select(*LAST_POSITION_COLUMNS),
-                table, ["vehicle_id"])
+        _upsert(spark, shaped(batch), path, batch_id, ["vehicle_id"])
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return spark.table(table)
+    return _kept(spark, path, shaped(state).schema)
 
 
-def stream_active_periods(spark: SparkSession, bronze: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_active_periods(spark: SparkSession, bronze: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """The current operating periods per organization from the stream of create and delete events.
 
     A period is current when its last event, ordered by sent time (deletes
@@ -176,20 +200,21 @@ def stream_active_periods(spark: SparkSession, bronze: DataFrame, table: str, ch
     state = ev.groupBy("organization_id", "period_id").agg(
         F.max_by(F.struct("event", "start", "finish", "at"), rank).alias("_last"))
 
+    last = lambda rows: rows.select("organization_id", "period_id", "_last.*")
+    active = lambda rows: last(rows).where(F.col("event") == "create").select(
+        "organization_id", "period_id", "start", "finish", F.col("at").alias("created_at"))
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("organization_id", "period_id", "_last.*")
-        active = rows.where(F.col("event") == "create").select(
-            "organization_id", "period_id", "start", "finish", F.col("at").alias("created_at"))
-        ended = rows.where(F.col("event") != "create")
-        _upsert(spark, active, table, ["organization_id", "period_id"], drop=ended)
+        _upsert(spark, active(batch), path, batch_id, ["organization_id", "period_id"],
+                drop=last(batch).where(F.col("event") != "create"))
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return spark.table(table)
+    return _kept(spark, path, active(state).schema)
 
 
-def stream_late_ping_monitor(spark: SparkSession, bronze: DataFrame, table: str, checkpoint: str,
+def stream_late_ping_monitor(spark: SparkSession, bronze: DataFrame, path: str, checkpoint: str,
                              min_delay_s: float = 7200.0) -> DataFrame:
     """Pings arriving more than ``min_delay_s`` after they were recorded, per organization and arrival hour.
 
@@ -204,12 +229,12 @@ def stream_late_ping_monitor(spark: SparkSession, bronze: DataFrame, table: str,
     state = late.groupBy(*keys).agg(F.count(F.lit(1)).alias("late_pings"), F.max("_delay_s").alias("max_delay_s"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, batch, table, keys)
+        _upsert(spark, batch, path, batch_id, keys)
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return spark.table(table).groupBy("organization_id", "arrival_hour").agg(
+    return _kept(spark, path, state.schema).groupBy("organization_id", "arrival_hour").agg(
         F.sum("late_pings").alias("late_pings"),
         F.count(F.lit(1)).alias("vehicles"),
         (F.max("max_delay_s") / 3600.0).alias("max_delay_hours"),
@@ -220,7 +245,7 @@ WINDOW_US = 5 * 60 * MICROS_PER_SECOND
 ALLOWED_DELAY_US = 2 * MICROS_PER_HOUR
 
 
-def stream_active_vehicles_windows(spark: SparkSession, bronze: DataFrame, state_table: str, windows_path: str,
+def stream_active_vehicles_windows(spark: SparkSession, bronze: DataFrame, state_path: str, windows_path: str,
                                    late_path: str, checkpoint: str) -> DataFrame:
     """Active vehicles and pings per organization in five-minute windows of location time.
 
@@ -228,8 +253,10 @@ def stream_active_vehicles_windows(spark: SparkSession, bronze: DataFrame, state
     sent time) are left out and written to ``late_path``.  Per-window vehicle
     counts live in the state store; a window is emitted to ``windows_path``
     once the arrival clock (the latest sent time seen) is two hours past its
-    end, since no kept ping can reach it after that; the returned result
-    covers all windows, closed or not.
+    end, since no kept ping can reach it after that when rows arrive in order of
+    sent time.  The clock never runs ahead of the present, so a ping dated in the
+    future closes nothing early.  Rows out of order can still change a window after
+    it was emitted; the returned result, over all windows, has the final values.
     """
     p = timed_pings(bronze)
     too_late = F.col("event_created_at").isNull() | (
@@ -239,21 +266,18 @@ def stream_active_vehicles_windows(spark: SparkSession, bronze: DataFrame, state
     state = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("pings"), F.max("event_created_at").alias("_seen"))
     dropped = p.where(too_late)
 
-    def clock() -> object:
-        if not table_exists(spark, state_table):
-            return None
-        return spark.table(state_table).agg(F.max("_seen")).collect()[0][0]
+    def clock(table: DataFrame | None) -> int | None:
+        return None if table is None else table.agg(F.least(
+            F.max(F.unix_micros("_seen")), F.unix_micros(F.current_timestamp()))).collect()[0][0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = clock()
-        _upsert(spark, batch, state_table, keys)
-        after = clock()
-        if after is None:
-            return
+        before = clock(_version(spark, state_path, batch_id))
+        table = _upsert(spark, batch, state_path, batch_id, keys)
+        after = clock(table)
         closes_at = F.unix_micros("window_end") + ALLOWED_DELAY_US
-        closed = _windows(spark.table(state_table)).where(closes_at <= F.unix_micros(F.lit(after)))
+        closed = _windows(table).where(closes_at <= F.lit(after))
         if before is not None:
-            closed = closed.where(closes_at > F.unix_micros(F.lit(before)))
+            closed = closed.where(closes_at > F.lit(before))
         closed.write.mode("overwrite").parquet(_batch_path(windows_path, batch_id))
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
@@ -262,7 +286,7 @@ def stream_active_vehicles_windows(spark: SparkSession, bronze: DataFrame, state
         .trigger(availableNow=True).start(late_path)
     _run(q)
     _run(q_late)
-    return _windows(spark.table(state_table))
+    return _windows(_kept(spark, state_path, state.schema))
 
 
 def _windows(state: DataFrame) -> DataFrame:

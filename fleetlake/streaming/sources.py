@@ -15,13 +15,18 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
-def bronze_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze Parquet files under ``folder`` as a stream with the fixed envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", file_glob)
+def _as_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself: a file source then takes a single file
+    and a folder of part files alike."""
+    return path.rstrip("/")[:-1] + f"[{path.rstrip('/')[-1]}]"
+
+
+def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bronze table at ``path``, one Parquet file or a folder of them, as a stream with the envelope schema."""
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(_as_glob(path))
 
 
 def landed_lines_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +48,6 @@ def landed_lines_stream(spark: SparkSession, root: str, max_files_per_trigger: i
         "object_name", (F.col("_i") + 1).cast("int").alias("line_number"), "line")
 
 
-def lines_table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """A table of landed lines (Parquet files of whole objects) as a stream."""
-    return spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+def lines_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A table of landed lines at ``path`` (one Parquet file or a folder of whole objects) as a stream."""
+    return spark.readStream.schema(LINES_SCHEMA).parquet(_as_glob(path))

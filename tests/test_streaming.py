@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from fleetlake import jobs
 from fleetlake.operators import gold, lifecycle, monitoring, paths, silver
 from fleetlake.sources.bronze import read_bronze
 from fleetlake.streaming import jobs as streams
@@ -45,9 +46,8 @@ def test_vehicle_events_stream_is_exact_and_restartable(spark, split_bronze, tmp
 
 def test_track_metrics_stream_equals_batch_gold(spark, split_bronze, tmp_path):
     folder, src = split_bronze
-    spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
     got = streams.stream_track_metrics(spark, stream(spark, folder), str(tmp_path / "store"),
-                                       "stream_test.gold", str(tmp_path / "ck"))
+                                       str(tmp_path / "gold"), str(tmp_path / "ck"))
     b = read_bronze(spark, src)
     expected = gold.vehicle_operations_metrics(silver.vehicle_events(b), silver.operating_period_events(b))
     g, e = rows(got), rows(expected)
@@ -59,25 +59,44 @@ def test_track_metrics_stream_equals_batch_gold(spark, split_bronze, tmp_path):
 
 def test_last_position_stream(spark, split_bronze, tmp_path):
     folder, src = split_bronze
-    spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
-    got = streams.stream_vehicle_last_position(spark, stream(spark, folder), "stream_test.last_pos",
+    got = streams.stream_vehicle_last_position(spark, stream(spark, folder), str(tmp_path / "last_pos"),
                                                str(tmp_path / "ck"))
     expected = paths.last_known_position(monitoring.located_pings(read_bronze(spark, src)))
     assert rows(got) == rows(expected, got.columns)
 
 
+def test_jobs_read_table_folders_and_a_new_session_finds_their_results(spark, split_bronze, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    source = read_bronze(spark, split_bronze[1])
+    source.repartition(3).write.parquet(str(folder / "api_events.parquet"))
+    spark.read.parquet(os.path.join(os.path.dirname(split_bronze[1]), "landing_lines.parquet")).repartition(
+        2, "object_name").write.parquet(str(folder / "landing_lines.parquet"))
+    runs = [jobs.stream_vehicle_events, jobs.ingest_new_files_stream, jobs.stream_vehicle_last_position, jobs.stream_active_periods,
+            jobs.stream_late_ping_monitor, jobs.stream_active_vehicles_windows, jobs.stream_track_metrics]
+    first = [rows(job(spark, str(folder))) for job in runs]
+    assert all(first)
+    # A new session has an empty catalog of its own; only the files under the state folder remain.
+    again = [rows(job(spark.newSession(), str(folder))) for job in runs]
+    assert first == again
+    assert first[0] == rows(silver.vehicle_events(source))
+    last = paths.last_known_position(monitoring.located_pings(source))
+    assert first[2] == rows(last, paths.LAST_POSITION_COLUMNS)
+    # New input is merged into what was kept.
+    source.limit(50).write.mode("append").parquet(str(folder / "api_events.parquet"))
+    assert len(rows(jobs.stream_vehicle_last_position(spark, str(folder)))) == len(first[2])
+
+
 def test_active_periods_stream(spark, split_bronze, tmp_path):
     folder, src = split_bronze
-    spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
-    got = streams.stream_active_periods(spark, stream(spark, folder), "stream_test.periods", str(tmp_path / "ck"))
+    got = streams.stream_active_periods(spark, stream(spark, folder), str(tmp_path / "periods"), str(tmp_path / "ck"))
     expected = lifecycle.current_periods(lifecycle.period_versions(lifecycle.period_events(read_bronze(spark, src))))
     assert rows(got) == rows(expected, got.columns)
 
 
 def test_late_ping_monitor_stream(spark, split_bronze, tmp_path):
     folder, src = split_bronze
-    spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
-    got = streams.stream_late_ping_monitor(spark, stream(spark, folder), "stream_test.late", str(tmp_path / "ck"))
+    got = streams.stream_late_ping_monitor(spark, stream(spark, folder), str(tmp_path / "late"), str(tmp_path / "ck"))
     expected = duckdb.sql(f"""
         SELECT organization_id, timezone('UTC', date_trunc('hour', timezone('UTC', "at"))) AS arrival_hour,
                count(*) AS late_pings, count(DISTINCT data.id) AS vehicles,
@@ -94,9 +113,8 @@ def test_late_ping_monitor_stream(spark, split_bronze, tmp_path):
 
 def test_active_vehicle_windows_stream(spark, split_bronze, tmp_path):
     folder, src = split_bronze
-    spark.sql("CREATE DATABASE IF NOT EXISTS stream_test")
     got = streams.stream_active_vehicles_windows(
-        spark, stream(spark, folder), "stream_test.windows", str(tmp_path / "w"), str(tmp_path / "late"),
+        spark, stream(spark, folder), str(tmp_path / "windows"), str(tmp_path / "w"), str(tmp_path / "late"),
         str(tmp_path / "ck"))
     expected = duckdb.sql(f"""
         WITH p AS (SELECT organization_id, data.id AS v, data.location."at" AS t FROM '{src}'
