@@ -107,7 +107,7 @@ def detect(documents: DataFrame, model: Model, text_column: str = "text", switch
     place = documents.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(with_text(batches, place), most=4 << 20):
+        for part in slices(with_text(batches, place), most=2 << 20):
             found = _labelled(part.column("text").to_pylist(), model, switch)
             yield pa.RecordBatch.from_arrays(
                 [part.column("carried"), *(pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.float64(), SPANS)))],

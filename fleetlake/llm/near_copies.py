@@ -153,7 +153,7 @@ def _sketches(words: int):
     table = byte_values(SPACES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, most=1 << 20):
+        for part in slices(batches, most=1 << 19):
             data, offsets = text_bytes(part.column("text"))
             doc, hashes = word_hashes(data, offsets, table)
             bounds = np.searchsorted(doc, np.arange(part.num_rows + 1))
