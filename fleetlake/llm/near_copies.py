@@ -72,7 +72,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
                      .where("size > 1").drop("size"), "buckets")
     members = stored(members.join(buckets, "band"), "members")
     kept = stored(singles.join(members.select("doc").distinct(), "doc", "left_semi")
-                  .select("doc", F.col("n_shingles").alias("n"), "signature", "shingles"), "candidates")
+                  .select("doc", F.col("n_shingles").alias("n"), "signature", "bands", "shingles"), "candidates")
 
     pairs = members.where("doc > low").groupBy("doc", "low").count().groupBy("doc").agg(F.max_by("low", "count").alias("other"))
     signed = kept.select("doc", "n", "signature")
@@ -80,7 +80,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     links = _confirmed(pairs, kept, similarity)
     for one_each in (True, False):
         labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
-        pairs = _apart(members, signed, labels, similarity, one_each)
+        pairs = _apart(members, signed if one_each else kept.drop("shingles"), labels, similarity, one_each)
         links = labels.select(F.col("node").alias("doc"), F.col("label").alias("other")).unionByName(
             _confirmed(pairs, kept, similarity))
     labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
@@ -102,13 +102,17 @@ def _apart(members: DataFrame, signed: DataFrame, labels: DataFrame, similarity:
             F.min(F.col("doc").bitwiseXOR(F.col("band"))).alias("doc"), F.count("*").alias("size")).where("size > 1").select(
                 "band", "part", F.col("doc").bitwiseXOR(F.col("band")).alias("doc")).join(signed, "doc")
         others = stored(others, "one-each")
-    order = F.col("part") != F.col("its") if one_each else F.col("part") < F.col("its")
-    return labelled.join(_other(others.withColumnRenamed("part", "its")), "band").where(order & _likely(similarity)).select(
+        chosen = (F.col("part") != F.col("its")) & _likely(similarity)
+    else:
+        # A pair that shares several buckets comes from the first of them only.
+        first = F.array_min(F.array_intersect("bands", "its_bands"))
+        chosen = (F.col("part") < F.col("its")) & _likely(similarity) & (F.col("band") == first)
+    return labelled.join(_other(others.withColumnRenamed("part", "its")), "band").where(chosen).select(
         F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other")).distinct()
 
 
 def _other(signed: DataFrame) -> DataFrame:
-    return signed.withColumnsRenamed({"doc": "other", "n": "m", "signature": "its_signature"})
+    return signed.withColumnsRenamed({"doc": "other", "n": "m", "signature": "its_signature", "bands": "its_bands"})
 
 
 def _likely(similarity: float):
