@@ -170,7 +170,7 @@ def pings_outside_periods(bronze: DataFrame) -> DataFrame:
     """Pings matching no period row, per organization, UTC day and reason."""
     pings = pings_from_bronze(bronze)
     periods = periods_from_bronze(bronze)
-    days = period_days(periods).select(
+    days = period_days(periods, pings).select(
         F.col("organization_id").alias("_o"), F.col("_day").alias("_d"), "period_start", "period_finish")
     p = pings.withColumn("_day", utc_day("location_updated_at"))
     unmatched = p.join(
@@ -197,7 +197,8 @@ def period_overlaps(bronze: DataFrame) -> DataFrame:
 
     Candidates are found by joining the periods' UTC days on (organization,
     day), so only periods that share a day are compared, and each pair is
-    emitted once, on the first day both cover.
+    emitted once, on the first day both cover.  That day is never later than
+    the last start of any period, so no days are listed beyond it.
     """
     periods = bronze.where(
         (F.col("on") == PERIOD_KIND) & (F.col("event") == "create") & F.col("organization_id").isNotNull()
@@ -205,7 +206,8 @@ def period_overlaps(bronze: DataFrame) -> DataFrame:
         & (F.col("data.start") <= F.col("data.finish"))
     ).select("organization_id", F.col("data.id").alias("id"), F.col("data.start").alias("s"),
              F.col("data.finish").alias("f")).distinct()
-    days = periods.withColumn("_day", F.explode(F.sequence(utc_day("s"), utc_day("f"))))
+    last_start = periods.agg(F.max("s")).scalar()
+    days = periods.withColumn("_day", F.explode(F.sequence(utc_day("s"), utc_day(F.least("f", last_start)))))
     a = days.select(*[F.col(c).alias(f"a_{c}") for c in ["organization_id", "id", "s", "f", "_day"]])
     b = days.select(*[F.col(c).alias(f"b_{c}") for c in ["organization_id", "id", "s", "f", "_day"]])
     first_common_day = F.greatest(utc_day("a_s"), utc_day("b_s"))

@@ -61,32 +61,6 @@ GOLD_CHECKS = [
 ALL_CHECKS = VEHICLE_EVENTS_CHECKS + OPERATING_PERIOD_EVENTS_CHECKS + GOLD_CHECKS
 
 
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
-def not_null_where(df: DataFrame, column: str, condition: Column) -> DataFrame:
-    """Rows meeting ``condition`` where ``column`` is NULL."""
-    return df.where(condition & F.col(column).isNull())
-
-
-def accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """Distinct non-NULL values outside ``values``, with their row counts."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & ~c.isin(values)).groupBy(c).count()
-
-
-def unique(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values of ``column`` that occur more than once."""
-    return df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
-
-
-def unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Key tuples that occur more than once, NULLs grouping together."""
-    return df.groupBy(*columns).count().where("count > 1")
-
-
 def _report_row(check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(check.table_name).alias("table_name"),
@@ -99,11 +73,11 @@ def _report_row(check: Check, failures: Column) -> Column:
 def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
     """Failure counts of ``checks`` on one table: ``table_name, check_name, columns, failures``.
 
-    One scan and one shuffle per table: rows are grouped on the table's
-    uniqueness key with per-group counts of NULLs and of values outside the
-    accepted lists (a partial aggregate, so repeated keys combine map-side),
-    then one global aggregate over the groups yields every count.  Distinct
-    rejected values are counted from the few groups that hold any.
+    Rows are grouped once, on the table's uniqueness key, with per-group counts
+    of NULLs (a partial aggregate, so repeated keys combine map-side); one
+    global aggregate over the groups then yields all counts but one.  Values
+    outside an accepted list come from a scan of that column alone, which
+    shuffles only the distinct rejected values.
     """
     uniq = [c for c in checks if c.check_name in ("unique", "unique_combination")]
     if len(uniq) != 1:
@@ -116,8 +90,6 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
             per_key.append(F.count_if(col.isNull()).alias(f"_c{i}"))
         elif c.check_name == "not_null_on_update":
             per_key.append(F.count_if((F.col("event_type") == F.lit(c.condition)) & col.isNull()).alias(f"_c{i}"))
-        elif c.check_name == "accepted_values":
-            per_key.append(F.collect_set(F.when(~col.isin(list(c.values)), col)).alias(f"_c{i}"))
     groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), *per_key)
     repeated = (F.col("_n") > 1)
     if uniq[0].check_name == "unique":
@@ -130,13 +102,14 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
         elif c in uniq:
             totals.append(F.count_if(repeated).alias(f"_t{i}"))
         else:
-            accepted.append((i, c))
+            accepted.append(c)
     summary = groups.agg(*totals)
     parts = [summary.select(F.explode(F.array(*[
         _report_row(c, F.col(f"_t{i}")) for i, c in enumerate(checks) if c.check_name != "accepted_values"
     ])).alias("r")).select("r.*")]
-    for i, c in accepted:
-        bad = groups.where(F.size(f"_c{i}") > 0).select(F.explode(f"_c{i}").alias("v")).distinct()
+    for c in accepted:
+        # A NULL is neither in nor outside the list.
+        bad = df.where(~F.col(c.columns[0]).isin(list(c.values))).select(c.columns[0]).distinct()
         parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(_report_row(c, F.col("n")).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)
 

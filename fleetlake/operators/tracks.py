@@ -70,20 +70,21 @@ def periods_from_silver(period_events: DataFrame) -> DataFrame:
     )
 
 
-def period_days(periods: DataFrame) -> DataFrame:
-    """One row per period row and UTC day it touches.
+def period_days(periods: DataFrame, pings: DataFrame) -> DataFrame:
+    """One row per period row and UTC day it touches, from the first day with ``pings`` to the last.
 
     Rows that cannot match anything (NULL organization or bounds, finish before
     start) are dropped first.  A ping has exactly one day, so joining on
     (organization, day) and then testing the exact bounds finds each match
-    once, and spreads a busy organization over its days.
+    once, and spreads a busy organization over its days.  A period without a
+    real end takes no more rows than there are days of pings.
     """
-    valid = periods.where(
-        F.col("organization_id").isNotNull() & F.col("period_start").isNotNull()
-        & F.col("period_finish").isNotNull() & (F.col("period_start") <= F.col("period_finish"))
-    )
+    covered = pings.agg(F.min("location_updated_at").alias("first"), F.max("location_updated_at").alias("last"))
+    first, last = covered.select("first").scalar(), covered.select("last").scalar()
+    start, finish = F.col("period_start"), F.col("period_finish")
+    valid = periods.where(F.col("organization_id").isNotNull() & (start <= finish) & (start <= last) & (finish >= first))
     return valid.withColumn(
-        "_day", F.explode(F.sequence(utc_day("period_start"), utc_day("period_finish"))))
+        "_day", F.explode(F.sequence(utc_day(F.greatest(start, first)), utc_day(F.least(finish, last)))))
 
 
 def assign_to_periods(pings: DataFrame, periods: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def assign_to_periods(pings: DataFrame, periods: DataFrame) -> DataFrame:
     """
     p = pings.where(F.col("organization_id").isNotNull() & F.col("location_updated_at").isNotNull()) \
         .withColumn("_day", utc_day("location_updated_at"))
-    d = period_days(periods).select(
+    d = period_days(periods, pings).select(
         "operating_period_id", F.col("organization_id").alias("_porg"), "period_event",
         "period_start", "period_finish", "_day")
     joined = p.join(
@@ -171,16 +172,6 @@ def ranked_pings(matches: DataFrame) -> DataFrame:
     )
 
 
-def first_ping(ranked: DataFrame) -> DataFrame:
-    """Top-1 per track, earliest."""
-    return ranked.where(F.col("row_num_asc") == 1)
-
-
-def last_ping(ranked: DataFrame) -> DataFrame:
-    """Top-1 per track, latest."""
-    return ranked.where(F.col("row_num_desc") == 1)
-
-
 def segments(matches: DataFrame) -> DataFrame:
     """Every segment between consecutive pings of a track, numbered by the later ping."""
     seq = track_sequence(matches)

@@ -12,12 +12,12 @@ from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.envelope import judge_lines, single_json_value
-from ..functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
+from ..functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from ..schema import ENVELOPE, ENVELOPE_COLUMNS
 from ..sources.landing import landed_objects, name_date, read_landed_files, select_objects
 from ..sources.tables import append_rows, create_table_if_absent, replace_table
@@ -204,28 +204,36 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def request_outcomes(requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
     """What each logged request would load, judged alone against the objects landed by then.
 
-    Objects are matched to requests by an equi-join on name prefixes: every
-    object contributes each prefix of its name (the empty prefix stands for a
-    full load), so no request is compared with every object.
+    Every object counts for each prefix of its name that some request asks for
+    (the empty prefix stands for a full load).  Objects and requests of a prefix
+    are put in order of time, and a request reads the running totals at its
+    place, so it is never paired with the objects it selects.  Totals run inside
+    a day first and then over the days, so a full load's objects are not sorted
+    in one task.
     """
     parsed = parse_requests(requests)
-    stats = object_line_stats(lines)
-    objs = objects.join(stats, "object_name", "left").select(
-        "object_name", "landed_at",
-        (F.coalesce("lines", F.lit(0)) - F.coalesce("blank_lines", F.lit(0))).alias("_nonblank"),
-        F.coalesce("invalid_lines", F.lit(0)).alias("_invalid"),
-        F.coalesce("valid_lines", F.lit(0)).alias("_valid"))
-    prefixes = objs.withColumn("_prefix", F.explode(F.expr(
-        "transform(sequence(0, length(object_name)), i -> substring(object_name, 1, i))")))
-    req = parsed.where("valid").withColumn("_key", F.when(F.col("full_load"), F.lit("")).otherwise(F.col("filter_date")))
-    matched = req.join(prefixes, (req["_key"] == prefixes["_prefix"])
-                       & (prefixes["landed_at"] <= req["requested_at"]), "left")
-    per_req = matched.groupBy("request_id").agg(
-        F.count("object_name").alias("objects_selected"),
-        F.coalesce(F.sum("_nonblank"), F.lit(0)).alias("_nonblank"),
-        F.coalesce(F.sum("_invalid"), F.lit(0)).alias("_invalid"),
-        F.coalesce(F.sum("_valid"), F.lit(0)).alias("_valid"),
-    )
+    totals = ["_objects", "_nonblank", "_invalid", "_valid"]
+    landed = objects.where(F.col("landed_at").isNotNull()).join(object_line_stats(lines), "object_name", "left").select(
+        F.explode(F.expr("transform(sequence(0, length(object_name)), i -> substring(object_name, 1, i))")).alias("_key"),
+        F.col("landed_at").alias("_time"), F.lit(1).alias("_objects"),
+        (F.col("lines") - F.col("blank_lines")).alias("_nonblank"),
+        F.col("invalid_lines").alias("_invalid"), F.col("valid_lines").alias("_valid"))
+    asked = parsed.where("valid").select(
+        F.when(F.col("full_load"), F.lit("")).otherwise(F.col("filter_date")).alias("_key"),
+        F.col("requested_at").alias("_time"), "request_id")
+    moments = landed.join(asked.select("_key").distinct(), "_key", "left_semi") \
+        .unionByName(asked, allowMissingColumns=True).withColumn("_day", utc_day("_time"))
+    # An object that lands at the very time of a request comes before it.
+    so_far = Window.partitionBy("_key", "_day").orderBy("_time", F.col("request_id").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days_before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("_key", "_day").agg(*[F.sum(t).alias(t) for t in totals]).select(
+        "_key", "_day", *[F.sum(t).over(days_before).alias(f"{t}_before") for t in totals])
+    found = moments.select("_key", "_day", "request_id", *[F.sum(t).over(so_far).alias(t) for t in totals]) \
+        .where(F.col("request_id").isNotNull()).join(days, ["_key", "_day"], "left")
+    per_req = found.select("request_id", *[
+        (F.coalesce(t, F.lit(0)) + F.coalesce(f"{t}_before", F.lit(0))).alias(t) for t in totals]) \
+        .withColumnRenamed("_objects", "objects_selected")
     outcome = F.when(~F.col("valid"), "invalid_request").when(F.col("_nonblank") == 0, "empty") \
         .when(F.col("_invalid") > 0, "rejected").otherwise("loaded")
     out = parsed.join(per_req, "request_id", "left")
