@@ -294,9 +294,9 @@ def registered_fleet_size_daily(spark: SparkSession, folder: str) -> DataFrame:
 def operating_period_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of every operating period in this bronze table, also merged into the history table."""
     from .plans.snapshots import merge_period_history
-    versions = lifecycle.period_versions(lifecycle.period_events(_bronze(spark, folder)))
-    merge_period_history(spark, versions, DEFAULT_LAYOUT)
-    return versions
+    events = lifecycle.period_events(_bronze(spark, folder))
+    merge_period_history(spark, events, DEFAULT_LAYOUT)
+    return lifecycle.period_versions(events)
 
 
 # --- landing and ingestion ------------------------------------------------------------

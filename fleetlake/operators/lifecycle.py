@@ -125,6 +125,17 @@ def period_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def period_events_of(versions: DataFrame) -> DataFrame:
+    """The creates and closing deletes behind ``versions``, with the columns of :func:`period_events`."""
+    keys = ["organization_id", "period_id"]
+    no_time = F.lit(None).cast("timestamp")
+    creates = versions.select(*keys, F.lit("create").alias("event"), "start", "finish", F.col("valid_from").alias("at"),
+                              F.lit(1).alias("_rank"))
+    deletes = versions.where("deleted").select(*keys, F.lit("delete").alias("event"), no_time.alias("start"),
+                                               no_time.alias("finish"), F.col("valid_to").alias("at"), F.lit(0).alias("_rank"))
+    return creates.unionByName(deletes)
+
+
 def current_periods(versions: DataFrame) -> DataFrame:
     """Periods whose latest version is still open: the current set of operating periods."""
     latest = versions.groupBy("organization_id", "period_id").agg(

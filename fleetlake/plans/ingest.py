@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from ..functions.envelope import judge_lines, single_json_value
 from ..functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from ..schema import ENVELOPE, ENVELOPE_COLUMNS
 from ..sources.landing import landed_objects, name_date, read_landed_files, select_objects
-from ..sources.tables import append_rows, create_table_if_absent, replace_table
+from ..sources.staging import stored
+from ..sources.tables import append_rows, create_table_if_absent, replace_table, table_exists
 from .layout import DEFAULT_LAYOUT, Layout
 
 
@@ -90,9 +90,12 @@ OUTCOME_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class LoadResult:
+    """What a load did; a rejected one names its invalid lines (``object_name``, ``line_number``, ``line``, ``reason``)."""
+
     outcome: str
     objects_selected: int
     rows_appended: int
+    invalid_lines: DataFrame | None = None
 
 
 def today_utc() -> str:
@@ -113,25 +116,22 @@ def ingest(spark: SparkSession, objects: DataFrame, lines: DataFrame, filter_dat
         filter_date = today_utc()
     selected = select_objects(objects, filter_date, full_load).select("object_name")
     chosen = lines.join(selected, "object_name", "left_semi")
-    # The judged lines are kept on local disk between the validation pass and the
-    # append, so each line is parsed once; lost blocks are recomputed.
-    judged = judge_lines(chosen).persist(StorageLevel.DISK_ONLY)
-    try:
-        stats = judged.agg(
-            F.count_if(~F.col("blank")).alias("nonblank"),
-            F.count_if(F.col("reason").isNotNull()).alias("invalid"),
-            F.count_if(~F.col("blank") & F.col("reason").isNull()).alias("valid"),
-        ).collect()[0]
-        n_objects = selected.count()
-        if stats["nonblank"] == 0:
-            return LoadResult("empty", n_objects, 0)
-        if stats["invalid"] > 0:
-            return LoadResult("rejected", n_objects, 0)
-        create_table_if_absent(spark, layout.api_events, ENVELOPE)
-        append_rows(spark, valid_rows(judged).select(*ENVELOPE_COLUMNS), layout.api_events)
-        return LoadResult("loaded", n_objects, stats["valid"])
-    finally:
-        judged.unpersist()
+    # Judged once: the decision, the append and the list of invalid lines read the same stored rows.
+    judged = stored(judge_lines(chosen), "judged-lines")
+    stats = judged.agg(
+        F.count_if(~F.col("blank")).alias("nonblank"),
+        F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+        F.count_if(~F.col("blank") & F.col("reason").isNull()).alias("valid"),
+    ).collect()[0]
+    n_objects = selected.count()
+    if stats["nonblank"] == 0:
+        return LoadResult("empty", n_objects, 0)
+    if stats["invalid"] > 0:
+        return LoadResult("rejected", n_objects, 0, judged.where("reason IS NOT NULL").select(
+            "object_name", "line_number", "line", "reason"))
+    create_table_if_absent(spark, layout.api_events, ENVELOPE)
+    append_rows(spark, valid_rows(judged).select(*ENVELOPE_COLUMNS), layout.api_events)
+    return LoadResult("loaded", n_objects, stats["valid"])
 
 
 def ingest_files(spark: SparkSession, root: str, filter_date: str | None = None, full_load: bool = False,
@@ -148,17 +148,13 @@ def ingest_files(spark: SparkSession, root: str, filter_date: str | None = None,
         filter_date = today_utc()
     prefix = None if full_load else filter_date
     try:
-        objects = landed_objects(spark, root, prefix).select("object_name").cache()
-        n = objects.count()
+        objects = stored(landed_objects(spark, root, prefix).select("object_name"), "object-names")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) and prefix is not None:
             return LoadResult("empty", 0, 0)
         raise
     lines = read_landed_files(spark, root, prefix)
-    result = ingest(spark, objects.withColumn("landed_at", F.current_timestamp()), lines, filter_date,
-                    full_load, layout)
-    objects.unpersist()
-    return LoadResult(result.outcome, n, result.rows_appended)
+    return ingest(spark, objects, lines, filter_date, full_load, layout)
 
 
 def load_result_frame(spark: SparkSession, result: LoadResult) -> DataFrame:
@@ -246,15 +242,19 @@ def request_outcomes(requests: DataFrame, objects: DataFrame, lines: DataFrame)
 
 def merge_into_bronze(spark: SparkSession, bronze: DataFrame, lines: DataFrame,
                       layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Idempotent upsert of all valid landed events into bronze: one row per distinct event.
+    """Idempotent upsert of ``bronze`` and all valid landed events into the bronze table.
 
-    Existing and landed rows are unioned and made distinct on the five
-    envelope fields (NULLs equal); the result replaces the bronze table as a
-    new version, so a failed merge leaves the old table in place.
+    Returns the events of ``bronze`` and ``lines``, one row per distinct event
+    (all five envelope fields equal, NULLs included).  The stored table gets
+    those it lacks and loses none that other loads appended; it is replaced as
+    a new version, so a failed merge leaves the old one in place.
     """
     landed = parse_lines(lines).select(*ENVELOPE_COLUMNS)
-    merged = bronze.select(*ENVELOPE_COLUMNS).unionByName(landed).distinct()
-    return replace_table(spark, merged, layout.api_events, "Bronze event log: one row per received event.")
+    merged = stored(bronze.select(*ENVELOPE_COLUMNS).unionByName(landed).distinct(), "merged-events")
+    name = layout.api_events
+    table = spark.table(name).unionByName(merged).distinct() if table_exists(spark, name) else merged
+    replace_table(spark, table, name, "Bronze event log: one row per received event.")
+    return merged
 
 
 def quarantine_rejected(spark: SparkSession, lines: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # An object name that starts with a calendar date: YYYY-MM-DD.
@@ -34,27 +36,50 @@ def _glob_escape(text: str) -> str:
     return "".join("\\" + c if c in "*?[]{}\\" else c for c in text)
 
 
+def hidden_paths(spark: SparkSession, root: str, prefix: str | None = None) -> list[str]:
+    """Files and folders under ``root`` that Spark's file sources skip: their names start with ``_`` or ``.``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def matches(pattern):
+        return files.globStatus(path(pattern)) or []
+
+    base = root.rstrip("/")
+    level = f"{base}/{_glob_escape(prefix or '')}*"
+    if not prefix:
+        found = [*matches(f"{base}/[_.]*")]
+    else:
+        found = [*matches(level)] if re.search(r"(^|/)[_.]", prefix) else []
+    while len(matches(level)):
+        found += matches(f"{level}/[_.]*")
+        level += "/*"
+    return sorted(f.getPath().toString() for f in found)
+
+
 def read_landed_files(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
     """Lines of every file under ``root``: ``object_name`` (path relative to root), ``line_number``, ``line``.
 
-    Each file is read whole (one row per object, as landing objects are
-    bounded in size) and split on newlines, so line numbers are exact and
-    every line is kept; a final empty piece after the last newline is not a line.
-    With ``prefix`` only names starting with it are listed (a path glob, so
-    other days' files are never opened).
-    Like every Spark file source, this skips files and folders whose names
-    start with ``_`` or ``.``.
+    Lines end at newlines only.  Large files are read in blocks by several
+    tasks: a line's number is its place in its block plus the lines of the
+    blocks before it.  With ``prefix`` only names starting with it are listed (a
+    path glob, so other days' files are never opened).  Spark's file sources
+    skip names that start with ``_`` or ``.``; rather than leave such objects
+    out, this raises ``ValueError`` with their paths.
     """
+    if hidden := hidden_paths(spark, root, prefix):
+        raise ValueError(f"names starting with '_' or '.' can't be read from files: {', '.join(hidden)}")
     base = root.rstrip("/") + "/"
-    source = root.rstrip("/") + "/" + _glob_escape(prefix) + "*" if prefix else root
-    files = spark.read.option("recursiveFileLookup", True).text(source, wholetext=True) \
-        .select(F.col("_metadata.file_path").alias("_path"), "value")
+    source = base + _glob_escape(prefix) + "*" if prefix else root
+    lines = spark.read.option("recursiveFileLookup", True).text(source, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line"))
+    blocks_before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_path", "_block", F.coalesce(F.sum("_n").over(blocks_before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_order"))
     rel = F.expr(f"substring(_path, locate('{base}', _path) + {len(base)})")
-    pieces = files.select(rel.alias("object_name"), F.posexplode(F.split("value", "\n")).alias("_i", "line"),
-                          F.size(F.split("value", "\n")).alias("_n"),
-                          F.col("value").endswith("\n").alias("_trailing"))
-    return pieces.where(~(F.col("_trailing") & (F.col("_i") == F.col("_n") - 1)) & (F.col("_n") > 0)).select(
-        "object_name", (F.col("_i") + 1).cast("int").alias("line_number"), "line")
+    return lines.withColumn("_place", place).join(blocks, ["_path", "_block"]).select(
+        rel.alias("object_name"), (F.col("_before") + F.col("_place")).cast("int").alias("line_number"), "line")
 
 
 def landed_objects(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake import jobs
 from fleetlake.plans import ingest
 from fleetlake.plans.layout import Layout
 from fleetlake.sources.landing import read_landed_files
+from fleetlake.sources.tables import append_rows
 from tests.test_envelope import judge
 
 
@@ -133,11 +135,35 @@ def write_landing(tmp_path, data_dir, sample):
 
 def test_files_round_trip_to_lines(spark, data_dir, tmp_path):
     root = write_landing(tmp_path, data_dir, "odd")
-    got = sorted(tuple(r) for r in read_landed_files(spark, str(root)).collect())
-    # Spark's file sources skip names starting with "_" or "."; such objects are not read from files.
-    hidden = re.compile(r"(^|/)[_.]")
-    expected = sorted(tuple(r) for r in table(data_dir, "odd", "landing_lines") if not hidden.search(r[0]))
-    assert got == expected
+    expected = sorted(tuple(r) for r in table(data_dir, "odd", "landing_lines"))
+    hidden = {r[0] for r in expected if re.search(r"(^|/)[_.]", r[0])}
+    if hidden:
+        with pytest.raises(ValueError) as refused:
+            read_landed_files(spark, str(root))
+        assert all(name.split("/")[0] in str(refused.value) for name in hidden)
+        shown = tmp_path / "shown"
+        for name in {r[0] for r in expected} - hidden:
+            (shown / name).parent.mkdir(parents=True, exist_ok=True)
+            (shown / name).write_bytes((root / name).read_bytes())
+        root = shown
+    # Small blocks make several tasks share a file.
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = sorted(tuple(r) for r in read_landed_files(spark, str(root)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == [r for r in expected if r[0] not in hidden]
+
+
+def test_nested_hidden_names_are_refused(spark, tmp_path):
+    (tmp_path / "2026-03-01" / "a").mkdir(parents=True)
+    (tmp_path / "2026-03-01" / "a" / ".late.json").write_text("{}\n")
+    (tmp_path / "2026-03-02.json").write_text("{}\r\n\n{}")
+    with pytest.raises(ValueError, match="late"):
+        read_landed_files(spark, str(tmp_path), "2026-03-01")
+    got = sorted(tuple(r) for r in read_landed_files(spark, str(tmp_path), "2026-03-02").collect())
+    assert got == [("2026-03-02.json", 1, "{}\r"), ("2026-03-02.json", 2, ""), ("2026-03-02.json", 3, "{}")]
 
 
 def test_load_outcomes_and_all_or_nothing(spark, data_dir, tmp_path):
@@ -152,6 +178,9 @@ def test_load_outcomes_and_all_or_nothing(spark, data_dir, tmp_path):
     bad = [n for n, s in st.items() if s[3] > 0]
     rej = ingest.ingest(spark, objects, lines, filter_date=bad[0], layout=layout)
     assert rej.outcome == "rejected" and rej.rows_appended == 0
+    selected = [r for r in table(data_dir, "odd", "landing_lines") if r[0].startswith(bad[0])]
+    assert sorted((r.object_name, r.line_number) for r in rej.invalid_lines.collect()) == sorted(
+        (o, n) for o, n, line in selected if judge(line) not in ("blank", "valid"))
     assert not spark.catalog.tableExists(layout.api_events)
     good = [n for n, s in st.items() if s[3] == 0 and s[2] > 0]
     ok = ingest.ingest(spark, objects, lines, filter_date=good[0], layout=layout)
@@ -175,6 +204,10 @@ def test_merge_into_bronze_is_idempotent(spark, data_dir):
     assert distinct == first
     parsed = ingest.parse_lines(lines).select("event", "on", "at", "data", "organization_id")
     assert bronze.unionByName(parsed).distinct().count() == first
+    # A row that another load appended stays through the next merge.
+    append_rows(spark, bronze.limit(1).withColumn("organization_id", F.lit("appended by another load")), layout.api_events)
+    assert ingest.merge_into_bronze(spark, bronze, lines, layout).count() == first
+    assert spark.table(layout.api_events).count() == first + 1
 
 
 def test_file_ingest_by_date_prefix(spark, data_dir, tmp_path):
