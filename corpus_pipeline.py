@@ -15,8 +15,8 @@ from fleetlake.llm.contamination import contamination, is_contaminated
 from fleetlake.llm.jobs import table, vocabulary_path
 from fleetlake.llm.languages import UNKNOWN, detect, learn
 from fleetlake.llm.near_copies import NO_ID, near_copies
-from fleetlake.llm.store import stored
 from fleetlake.llm.suffixes import remove_repeats
+from fleetlake.sources.staging import stored
 
 # A document goes when no language holds half of its letters.
 CLEAR_LANGUAGE = 0.5
