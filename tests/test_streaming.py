@@ -9,7 +9,7 @@ from fleetlake import jobs
 from fleetlake.operators import gold, lifecycle, monitoring, paths, silver
 from fleetlake.sources.bronze import read_bronze
 from fleetlake.streaming import jobs as streams
-from fleetlake.streaming.sources import bronze_stream, lines_table_stream
+from fleetlake.streaming.sources import bronze_stream, landed_lines_stream, lines_table_stream
 from tests.compare import _norm
 
 PARTS = 5
@@ -156,3 +156,23 @@ def test_new_objects_stream_all_or_nothing(spark, data_dir, tmp_path):
     assert first == second == rows(parse_lines(lines))
     quarantined = {r.object_name for r in spark.read.parquet(str(tmp_path / "q")).collect()}
     assert quarantined == {n for n, s in st.items() if s[3] > 0}
+
+
+def test_landed_files_are_picked_up_once_as_they_arrive(spark, tmp_path):
+    """The landed events are made up for the test."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def pick_up():
+        found = streams.ingest_new_objects(spark, landed_lines_stream(spark, str(landing)), str(tmp_path / "bronze"),
+                                           str(tmp_path / "quarantine"), str(tmp_path / "checkpoint"))
+        return sorted((r.object_name, r.line_number, r.event) for r in found.collect())
+
+    (landing / "2026-03-01.json").write_text('{"event": "create"}\n\n{"event": "delete"}\n')
+    first = [("2026-03-01.json", 1, "create"), ("2026-03-01.json", 3, "delete")]
+    assert pick_up() == first
+    (landing / "2026-03-02.json").write_text('{"event": "update"}\n{"event": 5}\n')
+    (landing / "2026-03-03.json").write_text('{"event": "update"}')
+    assert pick_up() == [*first, ("2026-03-03.json", 1, "update")] == pick_up()
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert [r.object_name for r in quarantined.collect()] == ["2026-03-02.json"]
