@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.staging import stored
+
 BLOCK = 1024
 
 
@@ -19,11 +21,12 @@ def context_limits(counts: DataFrame, column: str = "n_tokens") -> DataFrame:
     ``tokens_truncated`` plus ``longer`` times the distance.  Null counts are left out.
 
     Sums run from the longest length down, first inside blocks of ``BLOCK`` lengths
-    and then over the blocks' totals, so no task sorts the whole histogram.
+    and then over the blocks' totals, so no task sorts the whole histogram.  The
+    histogram is written once: both sums read it, and texts are encoded only once.
     """
     length = F.col("context_limit")
-    histogram = counts.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("long").alias("context_limit")) \
-        .agg(F.count("*").alias("documents")).withColumn("block", F.floor(length / BLOCK))
+    histogram = stored(counts.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("long").alias("context_limit"))
+                       .agg(F.count("*").alias("documents")), "lengths").withColumn("block", F.floor(length / BLOCK))
     blocks = histogram.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(F.col("documents") * length).alias("t"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
