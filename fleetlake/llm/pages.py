@@ -6,7 +6,9 @@ page by their longest common subsequence, and shared lines, which belong to the
 site and not to the page, are deleted.  Menus, adverts and the like that differ
 from page to page share no line, so elements that declare themselves as such go by
 their tags, roles and class names; and lines inside a declared article are never
-deleted for being shared, since copies of an article share them all.
+deleted for being shared, since copies of an article share them all.  Class names of
+the page or of an article tell what is beside or inside it ("has-sidebar",
+"no-comments"), so they leave nothing out; an article inside another one may be a comment.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 # Elements that the start of another one of the second kind ends.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
+PAGE = {"html", "body"}
 ARTICLE = {"article", "main"}
 OTHER = set("aside button dialog footer form head header iframe menu nav object select svg template".split())
 ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -99,17 +102,20 @@ def read_lines(source: str) -> list[tuple[str, bool]]:
             if stack[i][0] in BLOCKS:
                 break
         _, out, inside = stack[-1]
-        stack.append((name, out or name in OTHER or _marked(token[3]), inside or name in ARTICLE))
+        named = name not in ARTICLE or name == "article" and any(x[0] == "article" for x in stack)
+        out = out or name in OTHER or name not in PAGE and _marked(token[3], named)
+        stack.append((name, out, inside or name in ARTICLE))
 
 
-def _marked(attributes: str) -> bool:
+def _marked(attributes: str, named: bool) -> bool:
+    """Whether an element is hidden or, if ``named``, has a class, id or role of what is not the article."""
     if not attributes.strip():
         return False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
-        if name in ("class", "id") and MARKS & set(re.split(r"[^a-z]+", value)):
+        if named and name in ("class", "id") and MARKS & set(re.split(r"[^a-z]+", value)):
             return True
-        if name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
+        if named and name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value):
             return True

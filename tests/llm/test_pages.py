@@ -30,6 +30,13 @@ def test_markup():
     assert read_lines("<p a='unclosed>x") in ([], [("<p a='unclosed>x", False)])
 
 
+def test_marks_of_the_page_and_its_article_leave_nothing_out():
+    page = """<html class="js no-cookies"><body class="has-sidebar" id="menu" role="banner"><div class="sidebar">Side</div>
+    <main id="related" class="with-footer"><article class="post no-comments"><p>Text</p><p class="ad">Buy</p>
+    <article class="comment"><p>Me too</p></article></article><article hidden>Draft</article></main></body></html>"""
+    assert read_lines(page) == [("Text", True)]
+
+
 def test_shared_lines_of_the_nearest_page_go(spark):
     page = lambda text: f"<div>Our shop</div><div>Open daily</div><p>{text}</p><div>Call us</div>"
     rows = [(i, f"https://shop.example/{'abc'[i % 3]}/{i}", page(f"Item {i}")) for i in range(60)]
