@@ -3,19 +3,25 @@
 A trip is summarised by the set of grid cells its pings fall in.  Similar
 sets are found with MinHash signatures and banding (locality-sensitive
 hashing): trips that agree on every signature entry of some band share a
-bucket.  Instead of pairing all trips of a bucket, each trip is linked to
-the bucket's smallest trip, and the link is kept only when the two full
-signatures agree on at least ``min_similarity`` of their entries (an
-estimate of the Jaccard similarity of the cell sets).  Routes are the
-connected components of the kept links.
+bucket.  Two trips of a bucket are linked when their full signatures agree
+on at least ``min_similarity`` of their entries (an estimate of the Jaccard
+similarity of the cell sets).  Routes are the connected components of the
+links.
+
+Links only matter between trips that are not yet in one route.  A first round
+therefore compares each trip with the smallest one of its buckets; a second one
+with one trip of every other route that has several in a bucket; a last one with
+all trips of other routes.  So no link is lost, and the many trips of one route
+are not paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import state_root
+from ..sources.staging import stored
 from .components import connected_components
 from .paths import trip_pings
 
@@ -49,27 +55,59 @@ def route_clusters(spark: SparkSession, sigs: DataFrame, band_rows: int = BAND_R
     """Trips grouped into routes: ``vehicle_id``, ``trip_no``, ``route_id``, ``route_trips``, ``route_vehicles``.
 
     Signatures (one small row per trip) are checkpointed once, since the
-    banding, the link check and the final roll-up all read them.
+    banding, the link checks and the final roll-up all read them.
     """
     state_root(spark)
-    sigs = sigs.checkpoint()
     bands = signature_length // band_rows
-    banded = sigs.select("trip", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col("sig")[b * band_rows + r] for r in range(band_rows)]).alias("key"))
-        for b in range(bands)])).alias("_b")).select("trip", "_b.band", "_b.key")
-    reps = banded.groupBy("band", "key").agg(F.min("trip").alias("rep"))
-    links = banded.join(reps, ["band", "key"]).where(F.col("trip") != F.col("rep")).select("trip", "rep").distinct()
-    s_a = sigs.select(F.col("trip"), F.col("sig").alias("sig_a"))
-    s_b = sigs.select(F.col("trip").alias("rep"), F.col("sig").alias("sig_b"))
-    agree = F.aggregate(F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda acc, x: acc + x)
-    kept = links.join(s_a, "trip").join(s_b, "rep").where(agree / F.size("sig_a") >= min_similarity)
-    edges = kept.select(F.lit("routes").alias("org"), F.col("trip").alias("src"), F.col("rep").alias("dst"))
-    labels = connected_components(spark, edges).select(F.col("node").alias("trip"), F.col("label").alias("route_id"))
+    sigs = sigs.withColumn("buckets", F.array(*[
+        F.xxhash64(F.lit(b), *[F.col("sig")[b * band_rows + r] for r in range(band_rows)]) for b in range(bands)])).checkpoint()
+    members = sigs.select("trip", "sig", "buckets", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("trip").alias("low"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(shared.drop("size"), "bucket"), "trip-buckets")
+
+    pairs = members.where("trip > low").select("trip", "sig", F.col("low").alias("other")).distinct()
+    its = sigs.select(F.col("trip").alias("other"), F.col("sig").alias("its_sig"))
+    links = pairs.join(its, "other").where(_alike(min_similarity)).select("trip", "other")
+    for one_each in (True, False):
+        labels = _routes(spark, links)
+        links = labels.toDF("trip", "other").unionByName(_apart(members, labels, min_similarity, one_each))
+    labels = _routes(spark, links).toDF("trip", "route_id")
     members = labels.join(sigs.select("trip", "vehicle_id"), "trip")
     sizes = members.groupBy("route_id").agg(F.count(F.lit(1)).alias("route_trips"),
                                             F.count_distinct("vehicle_id").alias("route_vehicles"))
     return members.join(sizes, "route_id").select(
         "vehicle_id", F.element_at(F.split("trip", "#"), -1).cast("int").alias("trip_no"),
         "route_id", "route_trips", "route_vehicles")
+
+
+def _routes(spark: SparkSession, links: DataFrame) -> DataFrame:
+    return connected_components(spark, links.select(F.col("trip").alias("src"), F.col("other").alias("dst")), [])
+
+
+def _alike(min_similarity: float) -> Column:
+    """Whether ``sig`` and ``its_sig`` agree on enough entries."""
+    agree = F.aggregate(F.zip_with("sig", "its_sig", lambda x, y: F.when(x == y, 1).otherwise(0)),
+                        F.lit(0), lambda acc, x: acc + x)
+    return agree / F.size("sig") >= min_similarity
+
+
+def _apart(members: DataFrame, labels: DataFrame, min_similarity: float, one_each: bool) -> DataFrame:
+    """Links between trips that share a bucket and lie in different routes."""
+    routed = members.join(labels, members["trip"] == labels["node"], "left").select(
+        "bucket", "trip", "sig", "buckets", F.coalesce("label", "trip").alias("route"))
+    mixed = routed.groupBy("bucket").agg(F.min("route").alias("a"), F.max("route").alias("b")).where("a < b").select("bucket")
+    routed = stored(routed.join(mixed, "bucket", "left_semi"), "trips-apart")
+    its = routed
+    if one_each:
+        # The hash with the bucket picks another trip of a route in each bucket.
+        its = routed.groupBy("bucket", "route").agg(
+            F.min_by(F.struct("trip", "sig", "buckets"), F.xxhash64("bucket", "trip")).alias("one"),
+            F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket", "route", "one.*")
+        chosen = F.col("route") != F.col("its_route")
+    else:
+        # A pair that shares several buckets comes from one of them only.
+        chosen = (F.col("route") < F.col("its_route")) & (
+            F.col("bucket") == F.array_min(F.array_intersect("buckets", "its_buckets")))
+    its = its.select("bucket", F.col("trip").alias("other"), F.col("sig").alias("its_sig"),
+                     F.col("buckets").alias("its_buckets"), F.col("route").alias("its_route"))
+    return routed.join(its, "bucket").where(chosen & _alike(min_similarity)).select("trip", "other").distinct()

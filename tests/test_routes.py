@@ -1,5 +1,7 @@
 """Route grouping on built trips: two vehicles on one path, one vehicle elsewhere."""
 
+import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from fleetlake.operators import routes
@@ -23,3 +25,25 @@ def test_same_path_is_one_route(spark):
     by_trip = {(r.vehicle_id, r.trip_no): (r.route_id, r.route_trips, r.route_vehicles) for r in got.collect()}
     assert set(by_trip) == {("a", 1), ("a", 2), ("b", 1)}
     assert {v for v in by_trip.values()} == {("a#1", 3, 2)}
+
+
+def test_equals_all_pairs(spark):
+    rng = random.Random(4)
+    rows = []
+    for group in range(12):
+        base = [rng.randrange(6) for _ in range(24)]
+        for _ in range(12):
+            sig = [x if rng.random() < 0.75 else rng.randrange(1000) for x in base]
+            rows.append((f"v{len(rows) % 7}#{len(rows)}", f"v{len(rows) % 7}", sig))
+    rng.shuffle(rows)
+    route = {trip: trip for trip, _, _ in rows}
+    for trip, _, a in rows:
+        for other, _, b in rows:
+            band = any(a[i:i + 3] == b[i:i + 3] for i in range(0, 24, 3))
+            if trip != other and band and sum(x == y for x, y in zip(a, b)) >= 12:
+                low, high = sorted((route[trip], route[other]))
+                route = {t: low if r == high else r for t, r in route.items()}
+    sizes = Counter(route.values())
+    got = routes.route_clusters(spark, spark.createDataFrame(rows, "trip string, vehicle_id string, sig array<long>")).collect()
+    assert {f"{r.vehicle_id}#{r.trip_no}": (r.route_id, r.route_trips) for r in got} == {
+        t: (r, sizes[r]) for t, r in route.items() if sizes[r] > 1}
