@@ -14,7 +14,7 @@ from fleetlake.llm.byte_pairs import encoded, read_vocabulary
 from fleetlake.llm.contamination import contamination, is_contaminated
 from fleetlake.llm.jobs import table, vocabulary_path
 from fleetlake.llm.languages import UNKNOWN, detect, learn
-from fleetlake.llm.near_copies import NO_ID, near_copies
+from fleetlake.llm.near_copies import near_copies
 from fleetlake.llm.suffixes import remove_repeats
 from fleetlake.sources.staging import stored
 
@@ -29,10 +29,15 @@ def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 
 def one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies; of rows that share that id one stays."""
-    key = F.coalesce("doc_id", F.lit(NO_ID)).alias("_id")
-    kept = near_copies(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    return documents.select("*", key).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(documents.columns)
+    """The document with the smallest id of each group of near-copies, where no id comes first.
+
+    Documents are told apart by id and text, so different texts without an id, or
+    with the same one, all stay; of rows that agree in both one stays.
+    """
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_copies(keyed, "_key").join(keyed.select("_key", "doc_id").distinct(), "_key")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(documents.columns)
 
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
