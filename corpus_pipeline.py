@@ -18,13 +18,10 @@ from fleetlake.llm.near_copies import near_copies
 from fleetlake.llm.suffixes import remove_repeats
 from fleetlake.sources.staging import stored
 
-# A document goes when no language holds half of its letters.
-CLEAR_LANGUAGE = 0.5
-
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents in one clear language; a missing ``lang`` is filled in."""
-    found = detect(documents, learn(documents)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= CLEAR_LANGUAGE))
+    """Documents in a known language, or in several; a missing ``lang`` is filled in with the main one."""
+    found = detect(documents, learn(documents)).where(F.col("lang_pred") != UNKNOWN)
     return found.select("carried.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(documents.columns)
 
 

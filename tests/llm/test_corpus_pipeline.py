@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import one_of_near_copies
+from corpus_pipeline import known_language, one_of_near_copies
 
 
 def test_different_texts_stay_whatever_their_ids(spark):
@@ -12,3 +12,15 @@ def test_different_texts_stay_whatever_their_ids(spark):
     kept = one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     texts = sorted((r.text.removesuffix(" end"), r.doc_id) for r in kept)
     assert texts == sorted([(a, None), (b, None), (c, 7), (d, 7), (e, 8)])
+
+
+def test_texts_in_several_languages_stay(spark):
+    rng = random.Random(2)
+    # Made-up words of three made-up languages.
+    words = {"aa": "lorem ipsum dolor sit amet", "bb": "дом река небо", "cc": "λόγος νερό ήλιος"}
+    say = lambda lang, n: " ".join(rng.choice(words[lang].split()) for _ in range(n))
+    rows = [(i, say(lang, 50), lang) for i, lang in enumerate(words)]
+    rows += [(3, f"{say('aa', 40)} {say('bb', 24)} {say('cc', 18)}", None), (4, "12 - 34", None)]
+    kept = known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3]
+    assert all(r.lang in words for r in kept)
