@@ -16,8 +16,12 @@ from .lengths import context_limits
 from .near_copies import near_copies
 from .pages import main_texts
 from .suffixes import remove_repeats
+from .url_filters import judged_urls
 
 VOCABULARY = "byte_bpe_50k.json"
+# Hosts and starts of paths; the longest rule that fits decides.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
+             ("net", "/fr/", "block")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +94,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def context_limit_report(spark: SparkSession, folder: str) -> DataFrame:
     """What every context limit keeps of the documents, in documents and tokens."""
     return context_limits(token_counts(table(spark, folder, "documents").select("text"), read_vocabulary(vocabulary_path())))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judged_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select(
+        "carried.page_id", "host", "path", "rule", "verdict")
