@@ -3,15 +3,14 @@
 Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least ``SIMILARITY``.  Documents with equal sets take one place
 from the start, so thousands of copies cost no pair.  Candidates share a band of
-minima; each candidate pair is first judged by its signatures and then confirmed
-on the full sets.
+minima; each is judged by its signature and then confirmed on the full sets.
 
 Links only matter between documents that are not yet in one component.  A first
-round therefore compares each document with the smallest of the bucket that the
-two share most often; a second one with one member of every other component that
-has several in a bucket; a last one with all members of other components.  No round pairs the
-members of one component with each other, which is where large groups of copies
-would cost a square, and pairs whose signatures differ too much end inside the join.
+round therefore compares each document with one other: the member of its buckets
+that meets most others, which in a group of copies is their common original.
+What then still shares a bucket with another component is compared in blocks, each
+inside one task, which returns no more links than join components there.  So the
+rows that Spark moves never grow with the pairs of a group.
 """
 
 from __future__ import annotations
@@ -41,7 +40,14 @@ _rng = np.random.default_rng(20_240_102)
 FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
 
-SKETCH = "doc long, n_shingles long, same long, same2 long, bands array<long>, signature array<long>, shingles binary"
+# Documents left after the first round meet again where one of these first minima is equal.
+# Chance to miss a pair at similarity 0.8: 0.2 ** 8, three in a million.
+KEYS = 8
+# Bytes of shingles that one side of a comparison in a task holds.
+BLOCK = 4 << 20
+
+SKETCH = ("doc long, n_shingles long, same long, same2 long, bands array<long>, keys array<long>, "
+          "signature array<long>")
 
 
 def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS,
@@ -59,7 +65,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     small_batches(spark)
     rows = documents.select(F.coalesce(F.col(id_column), F.lit(NO_ID)).cast("long").alias("doc"),
                             F.col(text_column).alias("text"))
-    sketches = stored(rows.mapInArrow(_sketches(words), SKETCH), "shingles")
+    sketches = stored(rows.mapInArrow(_sketches(words), SKETCH), "sketches")
     # Tables of groups with several members are written, so that Spark can split the joins on large groups.
     copied = stored(sketches.where("n_shingles > 0").groupBy("same", "same2").agg(F.min("doc").alias("root"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "copies")
@@ -68,73 +74,106 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     singles = sketches.join(roots.where("doc = root and n_shingles > 0").select("doc"), "doc", "left_semi")
     members = singles.select("doc", F.explode("bands").alias("band"))
-    buckets = stored(members.groupBy("band").agg(F.min("doc").alias("low"), F.count("*").alias("size"))
-                     .where("size > 1").drop("size"), "buckets")
+    buckets = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = stored(members.join(buckets, "band"), "members")
-    kept = stored(singles.join(members.select("doc").distinct(), "doc", "left_semi")
-                  .select("doc", F.col("n_shingles").alias("n"), "signature", "bands", "shingles"), "candidates")
-
-    pairs = members.where("doc > low").groupBy("doc", "low").count().groupBy("doc").agg(F.max_by("low", "count").alias("other"))
-    signed = kept.select("doc", "n", "signature")
-    pairs = pairs.join(signed, "doc").join(_other(signed), "other").where(_likely(similarity)).select("doc", "other")
-    links = _confirmed(pairs, kept, similarity)
-    for one_each in (True, False):
-        labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
-        pairs = _apart(members, signed if one_each else kept.drop("shingles"), labels, similarity, one_each)
-        links = labels.select(F.col("node").alias("doc"), F.col("label").alias("other")).unionByName(
-            _confirmed(pairs, kept, similarity))
+    meets = members.groupBy("doc").agg(F.sum("size").alias("meets"))
+    sets = stored(rows.join(meets, "doc", "left_semi").mapInArrow(_sets(words),
+                                                                       "doc long, same long, shingles binary"), "sets")
+
+    links = _confirmed(_first_pairs(members, meets), sets, similarity)
+    labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
+    links = labels.select(F.col("node").alias("doc"), F.col("label").alias("other")).unionByName(
+        _joining_links(members, sketches, sets, labels, similarity))
     labels = connected_components(spark, links.select(F.col("doc").alias("src"), F.col("other").alias("dst")), [])
     return roots.join(labels, roots["root"] == labels["node"], "left").select(
         F.nullif("doc", F.lit(NO_ID)).alias(id_column), "n_shingles",
         F.nullif(F.coalesce("label", "root"), F.lit(NO_ID)).alias("component_id"))
 
 
-def _apart(members: DataFrame, signed: DataFrame, labels: DataFrame, similarity: float, one_each: bool) -> DataFrame:
-    """Likely pairs that share a bucket and lie in different components."""
+def _first_pairs(members: DataFrame, meets: DataFrame) -> DataFrame:
+    """Each document with the centre of its buckets that it shares most of them with.
+
+    The centre of a bucket is the member that meets most others in all its buckets.
+    """
+    centres = stored(members.join(meets, "doc").groupBy("band").agg(F.max(F.struct("meets", "doc")).alias("centre"))
+                     .select("band", F.col("centre.doc").alias("other")), "centres")
+    return members.join(centres, "band").where("doc != other").groupBy("doc", "other").agg(F.count("*").alias("shared")).groupBy(
+        "doc").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``doc``, ``other``) whose full sets are similar enough."""
+    left, right = (sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"of_{side}")) for side in ("doc", "other"))
+    return pairs.join(left, "doc").join(right, "other").mapInArrow(_judged(round(similarity * 100)), "doc long, other long")
+
+
+def _joining_links(members: DataFrame, sketches: DataFrame, sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Links between components, enough to join all that any link joins.
+
+    Documents in a bucket with members of other components meet again in groups of
+    equal minima.  A group is cut into blocks, and each two of its blocks are
+    compared in one task.
+    """
     labelled = members.join(labels, members["doc"] == labels["node"], "left").select(
         "band", "doc", F.coalesce("label", "doc").alias("part"))
     mixed = stored(labelled.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("band"), "mixed")
-    labelled = stored(labelled.join(mixed, "band", "left_semi").join(signed, "doc"), "labelled")
-    others = labelled
-    if one_each:
-        # The exclusive or with the band puts ids in another order in each bucket.
-        others = labelled.groupBy("band", "part").agg(
-            F.min(F.col("doc").bitwiseXOR(F.col("band"))).alias("doc"), F.count("*").alias("size")).where("size > 1").select(
-                "band", "part", F.col("doc").bitwiseXOR(F.col("band")).alias("doc")).join(signed, "doc")
-        others = stored(others, "one-each")
-        chosen = (F.col("part") != F.col("its")) & _likely(similarity)
-    else:
-        # A pair that shares several buckets comes from the first of them only.
-        first = F.array_min(F.array_intersect("bands", "its_bands"))
-        chosen = (F.col("part") < F.col("its")) & _likely(similarity) & (F.col("band") == first)
-    return labelled.join(_other(others.withColumnRenamed("part", "its")), "band").where(chosen).select(
-        F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other")).distinct()
-
-
-def _other(signed: DataFrame) -> DataFrame:
-    return signed.withColumnsRenamed({"doc": "other", "n": "m", "signature": "its_signature", "bands": "its_bands"})
-
-
-def _likely(similarity: float):
-    """Whether two sets are near enough in size and their signatures agree often enough."""
-    words = BANDS * ROWS // 16
-    differ = F.lit(0)
-    for i in range(words):
-        # One bit for each of the sixteen minima that differ.
-        x = F.col("signature")[i].bitwiseXOR(F.col("its_signature")[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    left = stored(labelled.join(mixed, "band", "left_semi").select("doc", "part").distinct(), "left")
+    places = sketches.join(left, "doc").select(
+        "doc", "same", "part", F.col("n_shingles").alias("n"), "keys", "signature", F.posexplode("keys").alias("place", "key")).distinct()
+    groups = stored(places.groupBy("place", "key").agg(
+        F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum("n") * 8 / BLOCK).alias("blocks"))
+        .where("a < b").select("place", "key", "blocks"), "groups")
+    block, other = F.pmod(F.xxhash64("doc", "same"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    places = places.join(groups, ["place", "key"]).withColumn("block", block).withColumn("other", other)
+    rows = places.join(sets, ["doc", "same"]).groupBy("place", "key", F.least("block", "other"), F.greatest("block", "other")).agg(
+        F.collect_list(F.struct("doc", "part", "n", "keys", "signature", "shingles")).alias("rows"))
+    return rows.select("place", "rows").mapInArrow(_compared(similarity), "doc long, other long")
+
+
+def _compared(similarity: float):
+    hundred = round(similarity * 100)
     # Different minima agree in four bits once in sixteen times.
-    least = similarity - SLACK
-    most = int(BANDS * ROWS * (1 - least) * 15 / 16)
-    return (F.least("n", "m") >= F.greatest("n", "m") * F.lit(similarity - 1e-9)) & (differ <= most)
+    most = int(BANDS * ROWS * (1 - similarity + SLACK) * 15 / 16)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, rows in zip(batch.column("place").to_pylist(), batch.column("rows")):
+                found = _links_within(place, rows.values, hundred, most)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["doc", "other"])
+    return run
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``doc``, ``other``) whose full sets are similar enough."""
-    left, right = (sketches.select(F.col("doc").alias(side), F.col("shingles").alias(f"of_{side}")) for side in ("doc", "other"))
-    return pairs.join(left, "doc").join(right, "other").mapInArrow(_judged(round(similarity * 100)), "doc long, other long")
+
+def _links_within(place: int, rows: pa.StructArray, hundred: int, most: int) -> list[tuple[int, int]]:
+    """Links between documents of different parts, at most one for each two parts that they join.
+
+    A pair counts only in the first group that it shares, so ``place`` leaves out
+    what an earlier minimum brought together.
+    """
+    doc, part, size = (rows.field(name).to_numpy() for name in ("doc", "part", "n"))
+    keys, signature = (rows.field(name).flatten().to_numpy().reshape(len(doc), -1) for name in ("keys", "signature"))
+    shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.field("shingles")]
+    names, part, counts = np.unique(part, return_inverse=True, return_counts=True)
+    links = []
+    # Members of the largest part are met by all others, so they need no turn of their own.
+    for i in np.flatnonzero(part != counts.argmax()):
+        near = (part != part[i]) & (100 * np.minimum(size, size[i]) >= hundred * np.maximum(size, size[i]))
+        near = np.flatnonzero(near)
+        near = near[~(keys[near, :place] == keys[i, :place]).any(axis=1)]
+        near = near[_differing(signature[near], signature[i]) <= most]
+        for j in near:
+            if part[i] != part[j] and _similar(shingles[i], shingles[j], hundred):
+                links.append((int(doc[i]), int(doc[j])))
+                part[part == part[j]] = part[i]
+    return links
+
+
+def _differing(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """How many of the sixteen four-bit minima in each number differ from those of ``one``, summed for each row."""
+    x = signatures.view(np.uint64) ^ one.view(np.uint64)
+    x |= x >> U64(2)
+    x |= x >> U64(1)
+    return np.bitwise_count(x & U64(0x1111111111111111)).sum(axis=1)
 
 
 def _similar(a: np.ndarray, b: np.ndarray, hundred: int) -> bool:
@@ -147,44 +186,61 @@ def _similar(a: np.ndarray, b: np.ndarray, hundred: int) -> bool:
 def _judged(hundred: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mask = [_similar(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32), hundred)
+            mask = [_similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), hundred)
                     for a, b in zip(batch.column("of_doc"), batch.column("of_other"))]
             yield batch.select(["doc", "other"]).filter(pa.array(mask, pa.bool_()))
     return run
 
 
-def _sketches(words: int):
+def _grams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids of some rows with the sorted 64-bit hashes of each one's shingles."""
     table = byte_values(SPACES)
+    for part in slices(batches, most=1 << 19):
+        doc, hashes = word_hashes(*text_bytes(part.column("text")), table)
+        bounds = np.searchsorted(doc, np.arange(part.num_rows + 1))
+        yield part.column("doc"), [_shingles(hashes[a:b], size) for a, b in zip(bounds, bounds[1:])]
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    size = min(size, len(words))
+    grams = np.full(len(words) - size + 1 if size else 0, size, np.uint64)
+    for i in range(size):
+        grams = mix(grams * ODD_2 + words[i:len(words) - size + 1 + i])
+    return np.unique(grams)
+
+
+def _digest(grams: np.ndarray, factor: np.uint64) -> int:
+    return int(np.bitwise_xor.reduce(mix(grams * factor)).view(np.int64)) if len(grams) else 0
 
+
+def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, most=1 << 19):
-            data, offsets = text_bytes(part.column("text"))
-            doc, hashes = word_hashes(data, offsets, table)
-            bounds = np.searchsorted(doc, np.arange(part.num_rows + 1))
-            rows = [_sketch(hashes[a:b], words) for a, b in zip(bounds, bounds[1:])]
-            columns = [part.column("doc"), *(pa.array(c) for c in zip(*rows))]
+        for doc, sets in _grams(batches, size):
+            yield pa.RecordBatch.from_arrays([
+                doc, pa.array([_digest(x, ODD_1) for x in sets], pa.int64()),
+                pa.array([x.tobytes() for x in sets], pa.binary())], ["doc", "same", "shingles"])
+    return run
+
+
+def _sketches(size: int):
+    lists = pa.list_(pa.int64())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, sets in _grams(batches, size):
+            columns = zip(*(_sketch(x) for x in sets))
             yield pa.RecordBatch.from_arrays(
-                [columns[0], *(c.cast(t) for c, t in zip(columns[1:], (
-                    pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())))],
-                ["doc", "n_shingles", "same", "same2", "bands", "signature", "shingles"])
+                [doc, *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [lists] * 3))],
+                ["doc", "n_shingles", "same", "same2", "bands", "keys", "signature"])
     return run
 
 
-def _sketch(words: np.ndarray, size: int) -> tuple:
-    """Size, two digests, band keys, signature and shingles of one document's set.
+def _sketch(grams: np.ndarray) -> tuple:
+    """Size, two digests, band keys, first minima and signature of one document's set.
 
     The signature holds the last four bits of each minimum, sixteen to a number.
-    Shingles are kept as the upper halves of their 64-bit hashes: two of a set's
-    shingles fall together once in some thousand documents, which moves a
-    similarity by less than one part in its size.
     """
-    if not len(words):
-        return 0, 0, 0, np.zeros(0, np.int64), np.zeros(0, np.int64), b""
-    size = min(size, len(words))
-    grams = np.full(len(words) - size + 1, size, np.uint64)
-    for i in range(size):
-        grams = mix(grams * ODD_2 + words[i:len(words) - size + 1 + i])
-    grams = np.unique(grams)
+    if not len(grams):
+        return 0, 0, 0, *[np.zeros(0, np.int64)] * 3
     short = (grams >> U64(32)).astype(np.uint32)
     minima = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(short), 1024):
@@ -194,5 +250,5 @@ def _sketch(words: np.ndarray, size: int) -> tuple:
         bands = mix(bands * ODD_3 + column)
     shifts = np.arange(0, 64, 4, dtype=np.uint64)
     signature = np.bitwise_or.reduce((minima.reshape(-1, 16) & np.uint32(15)).astype(np.uint64) << shifts, axis=1)
-    digests = [int(np.bitwise_xor.reduce(mix(grams * x)).view(np.int64)) for x in (ODD_1, ODD_3)]
-    return len(grams), *digests, bands.view(np.int64), signature.view(np.int64), short.tobytes()
+    return (len(grams), _digest(grams, ODD_1), _digest(grams, ODD_3), bands.view(np.int64), minima[:KEYS].astype(np.int64),
+            signature.view(np.int64))

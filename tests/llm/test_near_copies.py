@@ -46,6 +46,30 @@ def test_equals_all_pairs(spark):
     assert got == expected(rows, 4)
 
 
+def test_large_group_around_the_threshold_equals_all_pairs(spark):
+    """Most pairs of the group are 0.7 to 0.8 alike: near enough to share buckets, too far apart to be links."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(240)]
+    rows = []
+    for i in range(240):
+        copy = list(base)
+        for _ in range(rng.choice((5, 9, 9, 9, 10))):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(copy)))
+        if i % 20 == 0:
+            rows.append((1000 + i, " ".join(copy[:-4])))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    want = expected(rows, 4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert 10 < len({component for _, component in want.values()}) < 250
+
+
+def test_blocks_of_a_group_find_every_component(spark, monkeypatch):
+    """Groups cut into many small blocks give the same components."""
+    monkeypatch.setattr("fleetlake.llm.near_copies.BLOCK", 20_000)
+    test_large_group_around_the_threshold_equals_all_pairs(spark)
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     frame = spark.createDataFrame([(None, text), (5, text), (5, text), (9, None)], "doc_id long, text string")
