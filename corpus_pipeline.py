@@ -22,7 +22,8 @@ from fleetlake.sources.staging import stored
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, or in several; a missing ``lang`` is filled in with the main one."""
     found = detect(documents, learn(documents)).where(F.col("lang_pred") != UNKNOWN)
-    return found.select("carried.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(documents.columns)
+    filled = F.col("carried").withField("lang", F.coalesce("carried.lang", "lang_pred"))
+    return found.select(filled.alias("carried")).select("carried.*")
 
 
 def one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -31,10 +32,10 @@ def one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -
     Documents are told apart by id and text, so different texts without an id, or
     with the same one, all stay; of rows that agree in both one stays.
     """
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = near_copies(keyed, "_key").join(keyed.select("_key", "doc_id").distinct(), "_key")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(documents.columns)
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text", F.struct("*").alias("carried"))
+    groups = near_copies(keyed, "key").join(keyed.select("key", "doc_id").distinct(), "key")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    return keyed.select("key", "carried").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("carried.*")
 
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -24,3 +24,14 @@ def test_texts_in_several_languages_stay(spark):
     kept = known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
     assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3]
     assert all(r.lang in words for r in kept)
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    text = "lorem ipsum dolor sit amet"
+    rows = [(i, f"{text} {i}", "aa", "mine", i, "part", "x") for i in range(4)]
+    documents = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, lang_pred string, key long, carried string, component_id string")
+    for stage in (known_language, one_of_near_copies):
+        result = stage(spark, documents, "")
+        assert result.columns == documents.columns
+        assert sorted(map(tuple, result.collect())) == rows
