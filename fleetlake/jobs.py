@@ -21,6 +21,7 @@ from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
 from .sources.bronze import read_table, table_path
 from .streaming import jobs as streams
+from .streaming import landing
 from .streaming.sources import bronze_stream, lines_table_stream
 
 
@@ -363,9 +364,16 @@ def stream_vehicle_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_new_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed objects appended to bronze exactly once, all or nothing per object."""
-    home = _stream_home(spark, "ingest_new_objects", folder)
-    return streams.ingest_new_objects(spark, lines_table_stream(spark, table_path(folder, "landing_lines")),
-                                      f"{home}/bronze", f"{home}/quarantine", f"{home}/checkpoint")
+    return landing.ingest_new_objects(spark, lines_table_stream(spark, table_path(folder, "landing_lines")),
+                                      _stream_home(spark, "landed_objects", folder),
+                                      lambda: read_table(spark, folder, "landing_objects"))
+
+
+def live_distance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report over all landed objects, brought up to date with those that arrived since the last run."""
+    return landing.live_distance_report(spark, lines_table_stream(spark, table_path(folder, "landing_lines")),
+                                        _stream_home(spark, "live_distance", folder),
+                                        lambda: read_table(spark, folder, "landing_objects"))
 
 
 def stream_track_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,20 +71,20 @@ def periods_from_silver(period_events: DataFrame) -> DataFrame:
 
 
 def period_days(periods: DataFrame, pings: DataFrame) -> DataFrame:
-    """One row per period row and UTC day it touches, from the first day with ``pings`` to the last.
+    """One row per period row and UTC day it touches, for days on which its organization sent ``pings``.
 
     Rows that cannot match anything (NULL organization or bounds, finish before
     start) are dropped first.  A ping has exactly one day, so joining on
     (organization, day) and then testing the exact bounds finds each match
     once, and spreads a busy organization over its days.  A period without a
-    real end takes no more rows than there are days of pings.
+    real end takes no more rows than its organization has days with pings, however
+    far a wrong clock dates one of them.
     """
-    covered = pings.agg(F.min("location_updated_at").alias("first"), F.max("location_updated_at").alias("last"))
-    first, last = covered.select("first").scalar(), covered.select("last").scalar()
-    start, finish = F.col("period_start"), F.col("period_finish")
-    valid = periods.where(F.col("organization_id").isNotNull() & (start <= finish) & (start <= last) & (finish >= first))
-    return valid.withColumn(
-        "_day", F.explode(F.sequence(utc_day(F.greatest(start, first)), utc_day(F.least(finish, last)))))
+    present = pings.where(F.col("organization_id").isNotNull() & F.col("location_updated_at").isNotNull()).groupBy(
+        "organization_id").agg(F.collect_set(utc_day("location_updated_at")).alias("_days"))
+    valid = periods.where(F.col("period_start") <= F.col("period_finish"))
+    touched = F.filter("_days", lambda day: (day >= utc_day("period_start")) & (day <= utc_day("period_finish")))
+    return valid.join(present, "organization_id").withColumn("_day", F.explode(touched)).select(*periods.columns, "_day")
 
 
 def assign_to_periods(pings: DataFrame, periods: DataFrame) -> DataFrame:

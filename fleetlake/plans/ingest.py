@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,20 +138,15 @@ def ingest_files(spark: SparkSession, root: str, filter_date: str | None = None,
     """Load NDJSON files from a landing folder into bronze, all or nothing.
 
     Only files whose relative name starts with ``filter_date`` (default: the
-    UTC date of the run) are listed, unless ``full_load`` is set.  A glob
-    with no match is the ``empty`` outcome.
+    UTC date of the run) are listed, unless ``full_load`` is set.  No such
+    file is the ``empty`` outcome.
     """
     if not isinstance(full_load, bool):
         raise TypeError("full_load must be a bool")
     if filter_date is None and not full_load:
         filter_date = today_utc()
     prefix = None if full_load else filter_date
-    try:
-        objects = stored(landed_objects(spark, root, prefix).select("object_name"), "object-names")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) and prefix is not None:
-            return LoadResult("empty", 0, 0)
-        raise
+    objects = stored(landed_objects(spark, root, prefix).select("object_name"), "object-names")
     lines = read_landed_files(spark, root, prefix)
     return ingest(spark, objects, lines, filter_date, full_load, layout)
 

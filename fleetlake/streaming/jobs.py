@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.envelope import judge_lines
 from ..functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, truncate_micros, utc_hour
 from ..operators.lifecycle import period_events
 from ..operators.monitoring import located_pings, timed_pings
@@ -20,21 +19,20 @@ from ..operators.gold import vehicle_operations_metrics
 from ..operators.silver import operating_period_events, vehicle_events
 from ..operators.tracks import TRACK_ORDER
 from ..plans.incremental import merged_gold
-from ..plans.ingest import parse_lines
 from ..schema import ENVELOPE, ENVELOPE_COLUMNS
 
 
-def _run(query) -> None:
+def run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The latest version of the table kept under ``path``, or the latest older than batch ``before``.
 
     Every batch leaves a whole version in a folder named by its id, beside the
@@ -48,13 +46,13 @@ def _version(spark: SparkSession, path: str, before: int | None = None) -> DataF
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return None
-    return None if last is None else spark.read.parquet(_batch_path(path, last))
+    return None if last is None else spark.read.parquet(batch_path(path, last))
 
 
 def _kept(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The latest version, or no rows when no batch has run."""
-    version = _version(spark, path)
-    return spark.createDataFrame([], schema) if version is None else version
+    latest = version(spark, path)
+    return spark.createDataFrame([], schema) if latest is None else latest
 
 
 def _upsert(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, keys: list[str],
@@ -64,7 +62,7 @@ def _upsert(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, keys
 
     A replayed batch starts from the same earlier version and so writes the same table.
     """
-    current = _version(spark, path, batch_id)
+    current = version(spark, path, batch_id)
     merged = rows
     if current is not None:
         gone = rows.select(*keys)
@@ -72,8 +70,8 @@ def _upsert(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, keys
             gone = gone.unionByName(drop.select(*keys))
         same = reduce(lambda a, b: a & b, (current[k].eqNullSafe(gone[k]) for k in keys))
         merged = current.join(gone, same, "left_anti").unionByName(rows.select(*current.columns))
-    merged.write.mode("overwrite").parquet(_batch_path(path, batch_id))
-    return spark.read.parquet(_batch_path(path, batch_id))
+    merged.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    return spark.read.parquet(batch_path(path, batch_id))
 
 
 # --- silver vehicle events ------------------------------------------------------------
@@ -87,44 +85,17 @@ def stream_vehicle_events(spark: SparkSession, bronze: DataFrame, output_path: s
     """
     q = (vehicle_events(bronze).writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(output_path))
-    _run(q)
+    run(q)
     return spark.read.parquet(output_path)
 
 
-# --- continuous ingestion -------------------------------------------------------------
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batch folders under ``path`` with a fixed schema, so empty batches (or none yet) read as no rows.
 
-def ingest_new_objects(spark: SparkSession, lines: DataFrame, bronze_path: str, quarantine_path: str,
-                       checkpoint: str) -> DataFrame:
-    """Append every newly landed object to bronze exactly once, all or nothing per object.
-
-    ``lines`` is a stream of (object_name, line_number, line) in which all
-    lines of an object arrive in one micro-batch.  Each batch writes its
-    clean objects' rows and its quarantined object names under a folder
-    named by the batch id, replacing that folder if the batch is replayed.
+    The number of the batch is returned only if ``schema`` has a ``batch_id``.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        per_object = judge_lines(batch).groupBy("object_name").agg(
-            F.count_if(F.col("reason").isNotNull()).alias("_bad"))
-        clean = per_object.where("_bad = 0").select("object_name")
-        rows = parse_lines(batch).join(clean, "object_name", "left_semi")
-        rows.write.mode("overwrite").parquet(_batch_path(bronze_path, batch_id))
-        per_object.where("_bad > 0").select("object_name", F.col("_bad").alias("invalid_lines")) \
-            .write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
-
-    q = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    _run(q)
-    return _read_batches(spark, bronze_path, TAGGED_ENVELOPE)
-
-
-TAGGED_ENVELOPE = T.StructType([T.StructField("object_name", T.StringType()),
-                                T.StructField("line_number", T.IntegerType()), *ENVELOPE.fields])
-
-
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``path`` with a fixed schema, so empty batches (or none yet) read as no rows."""
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path).drop("batch_id")
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -143,23 +114,30 @@ def stream_track_metrics(spark: SparkSession, bronze: DataFrame, store_path: str
     survive restarts.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(_batch_path(store_path, batch_id))
-        everything = _read_batches(spark, store_path, ENVELOPE)
-        gold = _version(spark, gold_path, batch_id)
-        if gold is None:
-            current = vehicle_operations_metrics(vehicle_events(everything), operating_period_events(everything))
-        else:
-            current = merged_gold(everything, spark.read.schema(ENVELOPE).parquet(_batch_path(store_path, batch_id)), gold)
-        current.write.mode("overwrite").parquet(_batch_path(gold_path, batch_id))
+        batch.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(batch_path(store_path, batch_id))
+        renew_gold(spark, store_path, gold_path, batch_id)
 
     q = bronze.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
-    _run(q)
-    return _kept(spark, gold_path, vehicle_operations_metrics(vehicle_events(_none(spark)), operating_period_events(_none(spark))).schema)
+    run(q)
+    return kept_gold(spark, gold_path)
+
+
+def renew_gold(spark: SparkSession, store_path: str, gold_path: str, batch_id: int) -> None:
+    """Write the version of gold that takes in the bronze rows of ``batch_id``."""
+    everything = read_batches(spark, store_path, ENVELOPE)
+    gold = version(spark, gold_path, batch_id)
+    if gold is None:
+        current = vehicle_operations_metrics(vehicle_events(everything), operating_period_events(everything))
+    else:
+        current = merged_gold(everything, spark.read.schema(ENVELOPE).parquet(batch_path(store_path, batch_id)), gold)
+    current.write.mode("overwrite").parquet(batch_path(gold_path, batch_id))
 
 
-def _none(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ENVELOPE)
+def kept_gold(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The latest version of gold."""
+    none = spark.createDataFrame([], ENVELOPE)
+    return _kept(spark, gold_path, vehicle_operations_metrics(vehicle_events(none), operating_period_events(none)).schema)
 
 
 # --- stateful aggregations ----------------------------------------------------------------
@@ -183,7 +161,7 @@ def stream_vehicle_last_position(spark: SparkSession, bronze: DataFrame, path: s
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
+    run(q)
     return _kept(spark, path, shaped(state).schema)
 
 
@@ -210,7 +188,7 @@ def stream_active_periods(spark: SparkSession, bronze: DataFrame, path: str, che
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
+    run(q)
     return _kept(spark, path, active(state).schema)
 
 
@@ -233,7 +211,7 @@ def stream_late_ping_monitor(spark: SparkSession, bronze: DataFrame, path: str,
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
+    run(q)
     return _kept(spark, path, state.schema).groupBy("organization_id", "arrival_hour").agg(
         F.sum("late_pings").alias("late_pings"),
         F.count(F.lit(1)).alias("vehicles"),
@@ -271,21 +249,21 @@ def stream_active_vehicles_windows(spark: SparkSession, bronze: DataFrame, state
             F.max(F.unix_micros("_seen")), F.unix_micros(F.current_timestamp()))).collect()[0][0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = clock(_version(spark, state_path, batch_id))
+        before = clock(version(spark, state_path, batch_id))
         table = _upsert(spark, batch, state_path, batch_id, keys)
         after = clock(table)
         closes_at = F.unix_micros("window_end") + ALLOWED_DELAY_US
         closed = _windows(table).where(closes_at <= F.lit(after))
         if before is not None:
             closed = closed.where(closes_at > F.lit(before))
-        closed.write.mode("overwrite").parquet(_batch_path(windows_path, batch_id))
+        closed.write.mode("overwrite").parquet(batch_path(windows_path, batch_id))
 
     q = state.writeStream.outputMode("update").foreachBatch(process) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q_late = dropped.writeStream.format("parquet").option("checkpointLocation", checkpoint + "_late") \
         .trigger(availableNow=True).start(late_path)
-    _run(q)
-    _run(q_late)
+    run(q)
+    run(q_late)
     return _windows(_kept(spark, state_path, state.schema))
 
 

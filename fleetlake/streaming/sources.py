@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import ENVELOPE
+from ..sources.hidden_files import HiddenFiles
+
+# By default a file that is a week older than the newest one is skipped for good.
+ANY_AGE = "36500d"
 
 LINES_SCHEMA = T.StructType([
     T.StructField("object_name", T.StringType()),
@@ -23,31 +27,35 @@ def _as_glob(path: str) -> str:
 
 def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The bronze table at ``path``, one Parquet file or a folder of them, as a stream with the envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_as_glob(path))
 
 
-def landed_lines_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of newly landed files under ``root``, oldest file first.
+def landed_lines_stream(spark: SparkSession, root: str, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of newly landed files under ``root``, whatever their names and however old they are.
 
-    Each file is read whole, so all lines of one object arrive in the same
-    micro-batch; that is what lets a batch judge an object all or nothing.
+    Each row has the size of its file (``byte_size``), which tells when an object is whole.  Spark's file source
+    keeps account of most files itself; those it would skip for their names come from ``hidden_files``, which
+    keeps its account in the shared folder ``log``.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = root.rstrip("/") + "/"
-    files = reader.load(root).select(F.col("_metadata.file_path").alias("_path"), "value")
+    files = reader.load(root).select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("byte_size"), "value")
     rel = F.expr(f"substring(_path, locate('{base}', _path) + {len(base)})")
     pieces = files.select(rel.alias("object_name"), F.posexplode(F.split("value", "\n")).alias("_i", "line"),
                           F.size(F.split("value", "\n")).alias("_n"),
-                          F.col("value").endswith("\n").alias("_trailing"))
-    return pieces.where(~(F.col("_trailing") & (F.col("_i") == F.col("_n") - 1))).select(
-        "object_name", (F.col("_i") + 1).cast("int").alias("line_number"), "line")
+                          F.col("value").endswith("\n").alias("_trailing"), "byte_size")
+    shown = pieces.where(~(F.col("_trailing") & (F.col("_i") == F.col("_n") - 1))).select(
+        "object_name", (F.col("_i") + 1).cast("int").alias("line_number"), "line", "byte_size")
+    spark.dataSource.register(HiddenFiles)
+    hidden = spark.readStream.format("hidden_files").options(path=root, log=log).load()
+    return shown.unionByName(hidden.where("line is not null").select(*shown.columns))
 
 
 def lines_table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """A table of landed lines at ``path`` (one Parquet file or a folder of whole objects) as a stream."""
-    return spark.readStream.schema(LINES_SCHEMA).parquet(_as_glob(path))
+    """A table of landed lines at ``path`` (one Parquet file or a folder of them) as a stream."""
+    return spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", ANY_AGE).parquet(_as_glob(path))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake import jobs
 from fleetlake.plans import ingest
 from fleetlake.plans.layout import Layout
-from fleetlake.sources.landing import read_landed_files
+from fleetlake.sources.landing import landed_objects, read_landed_files
 from fleetlake.sources.tables import append_rows
 from tests.test_envelope import judge
 
@@ -135,35 +135,35 @@ def write_landing(tmp_path, data_dir, sample):
 
 def test_files_round_trip_to_lines(spark, data_dir, tmp_path):
     root = write_landing(tmp_path, data_dir, "odd")
-    expected = sorted(tuple(r) for r in table(data_dir, "odd", "landing_lines"))
-    hidden = {r[0] for r in expected if re.search(r"(^|/)[_.]", r[0])}
-    if hidden:
-        with pytest.raises(ValueError) as refused:
-            read_landed_files(spark, str(root))
-        assert all(name.split("/")[0] in str(refused.value) for name in hidden)
-        shown = tmp_path / "shown"
-        for name in {r[0] for r in expected} - hidden:
-            (shown / name).parent.mkdir(parents=True, exist_ok=True)
-            (shown / name).write_bytes((root / name).read_bytes())
-        root = shown
+    (root / "_tmp" / "nested").mkdir(parents=True, exist_ok=True)
+    (root / "_tmp" / "nested" / "x.json").write_text("{}\n\n{}")
+    (root / "_tmp" / "empty.json").write_text("")
+    expected = [tuple(r) for r in table(data_dir, "odd", "landing_lines")]
+    expected = sorted([*expected, *(("_tmp/nested/x.json", i + 1, line) for i, line in enumerate(["{}", "", "{}"]))])
     # Small blocks make several tasks share a file.
     usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        got = sorted(tuple(r) for r in read_landed_files(spark, str(root)).collect())
+        assert sorted(tuple(r) for r in read_landed_files(spark, str(root)).collect()) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
-    assert got == [r for r in expected if r[0] not in hidden]
+    sizes = {r.object_name: r.byte_size for r in landed_objects(spark, str(root)).collect()}
+    assert sizes == {str(path.relative_to(root)): path.stat().st_size for path in root.rglob("*") if path.is_file()}
 
 
-def test_nested_hidden_names_are_refused(spark, tmp_path):
+def test_prefixes_and_names_that_spark_skips(spark, tmp_path):
     (tmp_path / "2026-03-01" / "a").mkdir(parents=True)
+    (tmp_path / "_tmp").mkdir()
     (tmp_path / "2026-03-01" / "a" / ".late.json").write_text("{}\n")
     (tmp_path / "2026-03-02.json").write_text("{}\r\n\n{}")
-    with pytest.raises(ValueError, match="late"):
-        read_landed_files(spark, str(tmp_path), "2026-03-01")
-    got = sorted(tuple(r) for r in read_landed_files(spark, str(tmp_path), "2026-03-02").collect())
-    assert got == [("2026-03-02.json", 1, "{}\r"), ("2026-03-02.json", 2, ""), ("2026-03-02.json", 3, "{}")]
+    (tmp_path / "_tmp" / "x.json").write_text("{}")
+    read = lambda prefix: sorted(tuple(r) for r in read_landed_files(spark, str(tmp_path), prefix).collect())
+    assert read("2026-03-01") == [("2026-03-01/a/.late.json", 1, "{}")]
+    assert read("2026-03-02") == [("2026-03-02.json", 1, "{}\r"), ("2026-03-02.json", 2, ""), ("2026-03-02.json", 3, "{}")]
+    assert read("_tmp/") == read("_t") == [("_tmp/x.json", 1, "{}")]
+    assert read("1999") == [] and len(read(None)) == 5
+    result = ingest.ingest_files(spark, str(tmp_path), filter_date="_tmp/", layout=Layout(bronze_db="bronze_hidden_test"))
+    assert (result.outcome, result.objects_selected, result.rows_appended) == ("loaded", 1, 1)
 
 
 def test_load_outcomes_and_all_or_nothing(spark, data_dir, tmp_path):

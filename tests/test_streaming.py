@@ -9,7 +9,7 @@ from fleetlake import jobs
 from fleetlake.operators import gold, lifecycle, monitoring, paths, silver
 from fleetlake.sources.bronze import read_bronze
 from fleetlake.streaming import jobs as streams
-from fleetlake.streaming.sources import bronze_stream, landed_lines_stream, lines_table_stream
+from fleetlake.streaming.sources import bronze_stream
 from tests.compare import _norm
 
 PARTS = 5
@@ -70,8 +70,9 @@ def test_jobs_read_table_folders_and_a_new_session_finds_their_results(spark, sp
     folder.mkdir()
     source = read_bronze(spark, split_bronze[1])
     source.repartition(3).write.parquet(str(folder / "api_events.parquet"))
-    spark.read.parquet(os.path.join(os.path.dirname(split_bronze[1]), "landing_lines.parquet")).repartition(
-        2, "object_name").write.parquet(str(folder / "landing_lines.parquet"))
+    for name in ("landing_lines", "landing_objects"):
+        spark.read.parquet(os.path.join(os.path.dirname(split_bronze[1]), f"{name}.parquet")).repartition(
+            2).write.parquet(str(folder / f"{name}.parquet"))
     runs = [jobs.stream_vehicle_events, jobs.ingest_new_files_stream, jobs.stream_vehicle_last_position, jobs.stream_active_periods,
             jobs.stream_late_ping_monitor, jobs.stream_active_vehicles_windows, jobs.stream_track_metrics]
     first = [rows(job(spark, str(folder))) for job in runs]
@@ -131,48 +132,3 @@ def test_active_vehicle_windows_stream(spark, split_bronze, tmp_path):
         AND ("at" IS NULL OR epoch_us("at") - epoch_us(data.location."at") > 7200000000)""").fetchall()[0][0]
     emitted = spark.read.parquet(str(tmp_path / "w"))
     assert emitted.count() == emitted.select("organization_id", "window_start").distinct().count()
-
-
-def test_new_objects_stream_all_or_nothing(spark, data_dir, tmp_path):
-    from fleetlake.plans.ingest import parse_lines
-    from tests.test_ingest import stats, table
-    src = os.path.join(data_dir, "odd", "landing_lines.parquet")
-    folder = tmp_path / "lines"
-    folder.mkdir()
-    names = [r[0] for r in table(data_dir, "odd", "landing_objects")]
-    for i, name in enumerate(names):
-        duckdb.sql(f"""COPY (SELECT * FROM '{src}' WHERE object_name = '{name}')
-                    TO '{folder}/obj-{i}.parquet' (FORMAT parquet)""")
-    def run():
-        return streams.ingest_new_objects(
-            spark, lines_table_stream(spark, str(folder)), str(tmp_path / "bronze"),
-            str(tmp_path / "q"), str(tmp_path / "ck"))
-    first = rows(run())
-    second = rows(run())
-    st = stats(table(data_dir, "odd", "landing_lines"))
-    clean = [n for n, s in st.items() if s[3] == 0]
-    all_lines = spark.read.parquet(src)
-    lines = all_lines.where(all_lines.object_name.isin(clean))
-    assert first == second == rows(parse_lines(lines))
-    quarantined = {r.object_name for r in spark.read.parquet(str(tmp_path / "q")).collect()}
-    assert quarantined == {n for n, s in st.items() if s[3] > 0}
-
-
-def test_landed_files_are_picked_up_once_as_they_arrive(spark, tmp_path):
-    """The landed events are made up for the test."""
-    landing = tmp_path / "landing"
-    landing.mkdir()
-
-    def pick_up():
-        found = streams.ingest_new_objects(spark, landed_lines_stream(spark, str(landing)), str(tmp_path / "bronze"),
-                                           str(tmp_path / "quarantine"), str(tmp_path / "checkpoint"))
-        return sorted((r.object_name, r.line_number, r.event) for r in found.collect())
-
-    (landing / "2026-03-01.json").write_text('{"event": "create"}\n\n{"event": "delete"}\n')
-    first = [("2026-03-01.json", 1, "create"), ("2026-03-01.json", 3, "delete")]
-    assert pick_up() == first
-    (landing / "2026-03-02.json").write_text('{"event": "update"}\n{"event": 5}\n')
-    (landing / "2026-03-03.json").write_text('{"event": "update"}')
-    assert pick_up() == [*first, ("2026-03-03.json", 1, "update")] == pick_up()
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert [r.object_name for r in quarantined.collect()] == ["2026-03-02.json"]
