@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import anomaly, approx, forecast, lifecycle, monitoring, paths, quality, routes, silver, spatial, tracks
+from .operators import anomaly, approx, drift, forecast, lifecycle, monitoring, paths, quality, routes, silver, spatial, tracks
 from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
@@ -327,6 +327,16 @@ def late_landing_objects(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.late_objects(read_table(spark, folder, "landing_objects"))
 
 
+def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields in landed lines that the envelope ignores, with type and first appearance."""
+    return drift.schema_drift(*_landing(spark, folder))
+
+
+def load_blocking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that made logged requests fail, and how many."""
+    return ingest.blocking_lines(read_table(spark, folder, "ingest_requests"), *_landing(spark, folder))
+
+
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load today's (UTC) landed objects into bronze, all or nothing; one outcome row."""
     objects, lines = _landing(spark, folder)

@@ -191,6 +191,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _asked(requests: DataFrame) -> DataFrame:
+    """The prefix (``_key``) that each request asks for, empty for a full load, and when."""
+    return requests.select(F.when(F.col("full_load"), F.lit("")).otherwise(F.col("filter_date")).alias("_key"),
+                           F.col("requested_at").alias("_time"), "request_id")
+
+
+def _by_asked_prefix(objects: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each landed object once for every start of its name that has the length of a prefix in ``asked``."""
+    lengths = asked.agg(F.collect_set(F.length("_key")).alias("n")).scalar()
+    starts = objects.where(F.col("landed_at").isNotNull()).withColumn("_length", F.explode(lengths)).where(
+        F.col("_length") <= F.length("object_name"))
+    return starts.withColumns({"_key": F.substring("object_name", F.lit(1), F.col("_length")), "_time": F.col("landed_at")})
+
+
 def request_outcomes(requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
     """What each logged request would load, judged alone against the objects landed by then.
 
@@ -203,14 +217,10 @@ def request_outcomes(requests: DataFrame, objects: DataFrame, lines: DataFrame)
     """
     parsed = parse_requests(requests)
     totals = ["_objects", "_nonblank", "_invalid", "_valid"]
-    landed = objects.where(F.col("landed_at").isNotNull()).join(object_line_stats(lines), "object_name", "left").select(
-        F.explode(F.expr("transform(sequence(0, length(object_name)), i -> substring(object_name, 1, i))")).alias("_key"),
-        F.col("landed_at").alias("_time"), F.lit(1).alias("_objects"),
-        (F.col("lines") - F.col("blank_lines")).alias("_nonblank"),
+    asked = _asked(parsed.where("valid"))
+    landed = _by_asked_prefix(objects.join(object_line_stats(lines), "object_name", "left"), asked).select(
+        "_key", "_time", F.lit(1).alias("_objects"), (F.col("lines") - F.col("blank_lines")).alias("_nonblank"),
         F.col("invalid_lines").alias("_invalid"), F.col("valid_lines").alias("_valid"))
-    asked = parsed.where("valid").select(
-        F.when(F.col("full_load"), F.lit("")).otherwise(F.col("filter_date")).alias("_key"),
-        F.col("requested_at").alias("_time"), "request_id")
     moments = landed.join(asked.select("_key").distinct(), "_key", "left_semi") \
         .unionByName(asked, allowMissingColumns=True).withColumn("_day", utc_day("_time"))
     # An object that lands at the very time of a request comes before it.
@@ -234,6 +244,35 @@ def request_outcomes(requests: DataFrame, objects: DataFrame, lines: DataFrame)
     )
 
 
+def blocking_lines(requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invalid lines that made logged requests fail, with the number, first and last time of those requests.
+
+    Objects and rejected requests of a prefix are put in order of time, from the last one back, so an object
+    reads off how many requests came after it and is never paired with them.  Counts run inside a day first
+    and then over the days.
+    """
+    outcomes = request_outcomes(requests, objects, lines).where("outcome = 'rejected'").select("request_id")
+    asked = _asked(parse_requests(requests).join(outcomes, "request_id", "left_semi"))
+    invalid = stored(rejected_lines(lines).select("object_name", "line_number", "reason"), "invalid-lines")
+    landed = _by_asked_prefix(objects.join(invalid.select("object_name").distinct(), "object_name", "left_semi"), asked)
+    moments = asked.unionByName(landed.select("_key", "_time", "object_name"), allowMissingColumns=True).withColumn("_day", utc_day("_time"))
+    request_time = F.when(F.col("object_name").isNull(), F.col("_time"))
+    # A request at the very time an object lands selects it.
+    since = Window.partitionBy("_key", "_day").orderBy(F.desc("_time"), F.col("object_name").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    days_after = Window.partitionBy("_key").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    figures = {"_n": (F.count, F.sum), "_first": (F.min, F.min), "_last": (F.max, F.max)}
+    days = moments.groupBy("_key", "_day").agg(*[of(request_time).alias(name) for name, (of, _) in figures.items()]).select(
+        "_key", "_day", *[united(name).over(days_after).alias(f"{name}_after") for name, (_, united) in figures.items()])
+    found = moments.select("_key", "_day", "object_name", *[of(request_time).over(since).alias(name) for name, (of, _) in figures.items()]) \
+        .where("object_name is not null").join(days, ["_key", "_day"])
+    blocked = found.groupBy("object_name").agg(
+        F.sum(F.col("_n") + F.coalesce("_n_after", F.lit(0))).alias("blocked_requests"),
+        F.min(F.least("_first", "_first_after")).alias("first_blocked_at"),
+        F.max(F.greatest("_last", "_last_after")).alias("last_blocked_at")).where("blocked_requests > 0")
+    return invalid.join(blocked, "object_name")
+
+
 def merge_into_bronze(spark: SparkSession, bronze: DataFrame, lines: DataFrame,
                       layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Idempotent upsert of ``bronze`` and all valid landed events into the bronze table.

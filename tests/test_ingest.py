@@ -118,6 +118,32 @@ def test_request_outcomes(spark, data_dir, sample):
     assert {"loaded", "invalid_request", "empty"} <= {v[2] for v in expected.values()}
 
 
+@pytest.mark.parametrize("sample", ["sf0.1", "odd"])
+def test_blocking_lines(spark, data_dir, sample):
+    """Every rejected request paired with every object it selects."""
+    requests, objects = table(data_dir, sample, "ingest_requests"), table(data_dir, sample, "landing_objects")
+    # Requests and objects at the same instant, requests long after the last object, and repeated full loads.
+    more = [(10_000 + i, landed + timedelta(days=i % 3), '{"full_load": true}' if i % 2 else json.dumps({"filter_date": name[:i % 12]}))
+            for i, (name, landed, _) in enumerate(objects)]
+    requests = [*requests, *more]
+    lines = table(data_dir, sample, "landing_lines")
+    outcomes = replay(requests, objects, stats(lines))
+    blocked = {}
+    for rid, at, _ in requests:
+        prefix, full, outcome, *_ = outcomes[rid]
+        if outcome == "rejected":
+            for name, landed, _ in objects:
+                if landed <= at and (full or name.startswith(prefix)):
+                    blocked.setdefault(name, []).append(at.replace(tzinfo=None))
+    expected = sorted((o, n, len(blocked[o]), min(blocked[o]), max(blocked[o]))
+                      for o, n, line in lines if o in blocked and judge(line) not in ("blank", "valid"))
+    frame = spark.createDataFrame(requests, "request_id long, requested_at timestamp, body string")
+    got = ingest.blocking_lines(frame, *(spark.read.parquet(os.path.join(data_dir, sample, f"{name}.parquet"))
+                                         for name in ("landing_objects", "landing_lines"))).collect()
+    assert sorted((r.object_name, r.line_number, r.blocked_requests, r.first_blocked_at, r.last_blocked_at) for r in got) == expected
+    assert expected and all(r.reason for r in got)
+
+
 def write_landing(tmp_path, data_dir, sample):
     """Lay the landed lines out as files under a scratch landing folder."""
     root = tmp_path / "landing"
