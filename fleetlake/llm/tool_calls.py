@@ -8,6 +8,7 @@ anywhere in its arguments; calls stand after all those whose results they use.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +38,10 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     * ``message``: the call and its result as JSON with sorted keys and no white
       space, null without a call.
 
+    Arguments that are no JSON, nested too deep or hold numbers out of range are reported and kept as
+    text; half a surrogate pair is reported and written as an escape.  A schema that makes no sense
+    is reported as ``schema_invalid``.  So every message is valid JSON in UTF-8.
+
     Of several calls or results with one id in a conversation the earliest counts,
     by turn and then by content; ``repeated_call`` and ``repeated_result`` report the
     others.  Rows without an id are linked with nothing.  Calls of tools that
@@ -105,7 +110,33 @@ def canonical(value) -> str:
         if isinstance(x, dict):
             return {k: plain(v) for k, v in x.items()}
         return [plain(v) for v in x] if isinstance(x, list) else x
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _writable(json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _writable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _number(kind):
+    def read(text: str):
+        try:
+            value = kind(text)
+        except ValueError:  # more digits than Python converts
+            value = math.inf
+        if value in (math.inf, -math.inf):
+            raise OverflowError(text[:40])
+        return value
+    return read
+
+
+def _refused(constant: str):
+    raise ValueError(f"{constant} is no JSON")
+
+
+def read_json(text: str):
+    """The value of a JSON text; NaN and infinity are none, and numbers out of range raise ``OverflowError``."""
+    return json.loads(text, parse_int=_number(int), parse_float=_number(float), parse_constant=_refused)
 
 
 def schema_faults(value, schema: dict, path: str = "$") -> Iterator[str]:
@@ -145,8 +176,8 @@ def schema_faults(value, schema: dict, path: str = "$") -> Iterator[str]:
 @lru_cache(maxsize=256)
 def _schema(text: str) -> dict | None:
     try:
-        schema = json.loads(text)
-    except ValueError:
+        schema = read_json(text)
+    except (ValueError, OverflowError, RecursionError):
         return None
     return schema if isinstance(schema, dict) else None
 
@@ -172,12 +203,25 @@ def _message(call_id, turn, step, name, arguments, parameters, calls, result_tur
         + ["circular_use"] * (step is None)
     if results is not None and turn is not None and result_turn is not None and result_turn < turn:
         found.append("result_before_call")
+    text = arguments or "{}"
+    try:
+        value = read_json(text)
+        message = canonical({"id": call_id, "name": name, "arguments": value, "result": content})
+    except (ValueError, OverflowError, RecursionError) as err:
+        fault = {OverflowError: "number_out_of_range", RecursionError: "arguments_too_deep"}.get(type(err), "arguments_not_json")
+        return [*found, fault], canonical({"id": call_id, "name": name, "arguments": text, "result": content})
+    if "\\ud" in message and re.search("[\ud800-\udfff]", json.dumps(value, ensure_ascii=False)):
+        found.append("half_character")
+    return found + _checked(value, parameters), message
+
+
+def _checked(value, parameters: str | None) -> list[str]:
+    if parameters is None:
+        return ["unknown_tool"]
+    schema = _schema(parameters)
+    if schema is None:
+        return ["schema_not_json"]
     try:
-        value = json.loads(arguments or "{}")
-    except ValueError:
-        value = arguments
-        found.append("arguments_not_json")
-    else:
-        schema = _schema(parameters) if parameters is not None else None
-        found += ["unknown_tool"] if parameters is None else ["schema_not_json"] if schema is None else schema_faults(value, schema)
-    return found, canonical({"id": call_id, "name": name, "arguments": value, "result": content})
+        return [_writable(fault) for fault in schema_faults(value, schema)]
+    except (TypeError, AttributeError, ValueError, RecursionError, re.error):
+        return ["schema_invalid"]  # a bound that is no number, a broken pattern, properties that are no object

@@ -42,3 +42,23 @@ def test_canonical_json_is_stable():
 
 def test_no_calls(spark):
     assert run(spark, [], []) == {}
+
+
+def test_odd_json_is_reported_and_never_stops_the_job(spark):
+    schemas = {"weather": WEATHER, "broken": {"properties": {"x": {"pattern": "("}, "y": {"minimum": "low"}}}, "odd": {"properties": [1], "required": 5}}
+    tools = spark.createDataFrame([(name, json.dumps(schema)) for name, schema in schemas.items()] + [("deep", "[" * 10 ** 5)], "name string, parameters string")
+    cases = {
+        "half": ("weather", r'{"city":"\ud83d"}', ["half_character"]), "key": ("weather", r'{"city":"a","\ud83d":1}', [r"$.\ud83d: unknown", "half_character"]),
+        "whole": ("weather", r'{"city":"\ud83d\ude00"}', []), "escape": ("weather", r'{"city":"\\ud83d"}', []),
+        "deep": ("weather", '{"city":' * 10 ** 5, ["arguments_too_deep"]), "nan": ("weather", '{"city":NaN}', ["arguments_not_json"]),
+        "large": ("weather", '{"city":1e999}', ["number_out_of_range"]), "long": ("weather", '{"city":' + "9" * 5000 + "}", ["number_out_of_range"]),
+        "pattern": ("broken", '{"x":"a"}', ["schema_invalid"]), "bound": ("broken", '{"y":1}', ["schema_invalid"]),
+        "list": ("odd", '{"z":1}', ["schema_invalid"]), "schema": ("deep", "{}", ["schema_not_json"]), "text": ("weather", "x" * (1 << 21), ["arguments_not_json"]),
+    }
+    calls = [(1, 1, key, name, arguments, "x", "y") for key, (name, arguments, _) in cases.items()]
+    answers = [(1, 2, key, None, "z") for key in cases]
+    rows = linked_calls(spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string, step string, calls string"),
+                        spark.createDataFrame(answers, "conv_id long, turn int, call_id string, content string, parameters string"), tools).collect()
+    assert {r.call_id: r.faults for r in rows} == {key: faults for key, (_, _, faults) in cases.items()}
+    for row in rows:
+        assert json.loads(row.message.encode(), parse_constant=lambda x: 1 / 0)["id"] == row.call_id
