@@ -165,6 +165,14 @@ def merge_last_positions(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     return agg.select("vehicle_id", "_p.*", "pings")
 
 
+def add_positions(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Latest positions over two sets of different pings: the later ping and the sum of the counts of each vehicle."""
+    payload = F.struct("organization_id", "latitude", "longitude", "location_updated_at", "event_created_at")
+    return current.unionByName(new.select(*current.columns)).groupBy("vehicle_id").agg(
+        F.max_by(payload, _order_struct()).alias("_p"), F.sum("pings").alias("pings"), F.max("batch_id").alias("batch_id")).select(
+            "vehicle_id", "_p.*", "pings", "batch_id")
+
+
 def organization_daily_summary(bronze: DataFrame) -> DataFrame:
     """Per organization and UTC day: active vehicles, pings, metres, and period creates and deletes."""
     daily = daily_distance(bronze, by_organization=True)

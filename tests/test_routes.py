@@ -27,23 +27,37 @@ def test_same_path_is_one_route(spark):
     assert {v for v in by_trip.values()} == {("a#1", 3, 2)}
 
 
-def test_equals_all_pairs(spark):
+def grouped(spark, trips):
+    """Route of every trip, from made-up sets of cells."""
+    cells = spark.createDataFrame([(trip, trip.split("#")[0], str(cell)) for trip, own in trips.items() for cell in own],
+                                  "trip string, vehicle_id string, cell string")
+    return {f"{r.vehicle_id}#{r.trip_no}": (r.route_id, r.route_trips) for r in routes.route_clusters(spark, routes.signatures(cells)).collect()}
+
+
+def test_equals_all_pairs_of_cell_sets(spark):
     rng = random.Random(4)
-    rows = []
+    trips = {}
     for group in range(12):
-        base = [rng.randrange(6) for _ in range(24)]
-        for _ in range(12):
-            sig = [x if rng.random() < 0.75 else rng.randrange(1000) for x in base]
-            rows.append((f"v{len(rows) % 7}#{len(rows)}", f"v{len(rows) % 7}", sig))
-    rng.shuffle(rows)
-    route = {trip: trip for trip, _, _ in rows}
-    for trip, _, a in rows:
-        for other, _, b in rows:
-            band = any(a[i:i + 3] == b[i:i + 3] for i in range(0, 24, 3))
-            if trip != other and band and sum(x == y for x, y in zip(a, b)) >= 12:
+        base = rng.sample(range(400), 30)
+        for _ in range(14):
+            trips[f"v{len(trips) % 7}#{len(trips)}"] = {x if rng.random() < 0.86 else rng.randrange(400) for x in base}
+    route = {trip: trip for trip in trips}
+    for trip, a in trips.items():
+        for other, b in trips.items():
+            if 2 * len(a & b) >= len(a | b):
                 low, high = sorted((route[trip], route[other]))
                 route = {t: low if r == high else r for t, r in route.items()}
     sizes = Counter(route.values())
-    got = routes.route_clusters(spark, spark.createDataFrame(rows, "trip string, vehicle_id string, sig array<long>")).collect()
-    assert {f"{r.vehicle_id}#{r.trip_no}": (r.route_id, r.route_trips) for r in got} == {
-        t: (r, sizes[r]) for t, r in route.items() if sizes[r] > 1}
+    assert grouped(spark, trips) == {t: (r, sizes[r]) for t, r in route.items() if sizes[r] > 1}
+
+
+def test_few_pairs_right_at_the_limit_are_missed(spark):
+    trips = {}
+    for i in range(400):
+        shared = {f"{i}-{k}" for k in range(20)}
+        for side in range(2):
+            trips[f"v{i}#{side}"] = shared | {f"{i}-{side}-{k}" for k in range(10)}
+            trips[f"w{i}#{side}"] = {f"w{x}" for x in shared} | {f"w{i}-{side}-{k}" for k in range(11)}
+    found = grouped(spark, trips)
+    assert not any(trip.startswith("w") for trip in found)  # just below it
+    assert len(found) / 2 >= 0.95 * 400
