@@ -45,8 +45,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_column: str =
     payload = F.coalesce(F.col(payload_column), F.lit(""))
     rows = pages.select(F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"),
                         payload.alias("text"), F.sha2(payload.cast("binary"), 256).alias("digest"))
-    first = rows.where(F.octet_length("text") >= least_revisit).groupBy("digest").agg(
-        F.min("page").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    # Written, so that Spark can split the join on a payload that very many pages share.
+    first = stored(rows.where(F.octet_length("text") >= least_revisit).groupBy("digest").agg(
+        F.min("page").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "repeated-payloads")
     return stored(rows.join(first, "digest", "left").mapInArrow(
         _writer(folder or scratch_path(spark, "archives")), "path string, records long, bytes long"), "archive-list")
 
