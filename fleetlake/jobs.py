@@ -129,6 +129,12 @@ def track_metrics_by_organization(spark: SparkSession, folder: str) -> DataFrame
     return gold_ops.metrics_by_organization(tracks.pings_from_bronze(b), tracks.periods_from_bronze(b))
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report's figures of each period when first published and now."""
+    bronze = _bronze(spark, folder)
+    return gold_ops.report_revisions(tracks.pings_from_bronze(bronze), tracks.periods_from_bronze(bronze))
+
+
 def avg_distance_active_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The report over live periods only, each period counted once."""
     b = _bronze(spark, folder)
@@ -337,6 +343,13 @@ def load_blocking_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.blocking_lines(read_table(spark, folder, "ingest_requests"), *_landing(spark, folder))
 
 
+def reconcile_landing_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the logged requests loaded each landed object; bronze is put right."""
+    objects, lines = _landing(spark, folder)
+    ingest.repair_bronze(spark, lines, DEFAULT_LAYOUT)
+    return ingest.reconciled_loads(read_table(spark, folder, "ingest_requests"), objects, lines)
+
+
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load today's (UTC) landed objects into bronze, all or nothing; one outcome row."""
     objects, lines = _landing(spark, folder)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_sql, surrogate_key
+from ..functions.time import utc_day
 from ..schema import GOLD_COLUMNS
-from .tracks import (MATCHES_CTE, PINGS_CTE, SEGMENTS_CTE, assign_to_periods, periods_from_silver,
+from ..sources.staging import stored
+from .tracks import (MATCHES_CTE, PINGS_CTE, SEGMENTS_CTE, TRACK_KEYS, assign_to_periods, periods_from_silver,
                      pings_from_silver, track_metrics)
 
 
@@ -90,6 +92,30 @@ def top_vehicles_by_distance(gold: DataFrame, k: int = 10) -> DataFrame:
         "operating_period_id", F.col("rank").cast("int"), "vehicle_id", "total_distance_meter")
 
 
+def report_revisions(pings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each period's figures in the flagship report when it first appeared there and now.
+
+    The report of a day is built at 00:00 UTC from what was sent before.  A match of a ping and a period row
+    is known once both were sent, and a track enters the report with its second known match.  That gives the day a period
+    first appears, and one more pass over the matches known by then gives its figures: no report is built twice.
+    """
+    matches = stored(assign_to_periods(pings, periods, ("period_created_at",)), "matches")
+    both_sent = F.col("event_created_at").isNotNull() & F.col("period_created_at").isNotNull()
+    known = F.date_add(utc_day(F.greatest("event_created_at", "period_created_at")), 1)
+    dated = matches.withColumn("_known", F.when(both_sent, known))
+    so_far = Window.partitionBy(*TRACK_KEYS).orderBy("_known")
+    days = dated.where("_known is not null").groupBy(*TRACK_KEYS, "_known").agg(F.count("*").alias("_n")) \
+        .withColumn("_so_far", F.sum("_n").over(so_far)).where("_so_far >= 2")
+    first_days = days.groupBy("operating_period_id").agg(F.min("_known").alias("first_build_day"))
+    early = dated.join(first_days, "operating_period_id").where(F.col("_known") <= F.col("first_build_day"))
+    figures = lambda rows, name: average_distance_by_period(track_metrics(rows)).select(
+        "operating_period_id", F.col("total_vehicles").alias(f"{name}_vehicles"),
+        F.col("avg_vehicles_travel_distances").alias(f"{name}_avg_distance"))
+    return figures(matches, "final").join(first_days, "operating_period_id", "left") \
+        .join(figures(early, "first"), "operating_period_id", "left").select(
+            "operating_period_id", "first_build_day", "first_vehicles", "first_avg_distance", "final_vehicles", "final_avg_distance")
+
+
 def surrogate_key_collisions(gold: DataFrame) -> DataFrame:
     """Surrogate keys shared by different (vehicle, period) pairs."""
     return gold.groupBy(F.col("sk_vehicle_ops_metrics").alias("sk")).agg(

@@ -87,8 +87,8 @@ def period_days(periods: DataFrame, pings: DataFrame) -> DataFrame:
     return valid.join(present, "organization_id").withColumn("_day", F.explode(touched)).select(*periods.columns, "_day")
 
 
-def assign_to_periods(pings: DataFrame, periods: DataFrame) -> DataFrame:
-    """Point-in-interval join: each ping with every period row covering it.
+def assign_to_periods(pings: DataFrame, periods: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Point-in-interval join: each ping with every period row covering it, and the columns ``also`` of that row.
 
     Equi-join on (organization, UTC day) followed by the closed-bounds test.
     Spark decides at run time whether the period side is small enough to
@@ -99,7 +99,7 @@ def assign_to_periods(pings: DataFrame, periods: DataFrame) -> DataFrame:
         .withColumn("_day", utc_day("location_updated_at"))
     d = period_days(periods, pings).select(
         "operating_period_id", F.col("organization_id").alias("_porg"), "period_event",
-        "period_start", "period_finish", "_day")
+        "period_start", "period_finish", "_day", *also)
     joined = p.join(
         d,
         (p["organization_id"] == d["_porg"]) & (p["_day"] == d["_day"])
@@ -109,7 +109,7 @@ def assign_to_periods(pings: DataFrame, periods: DataFrame) -> DataFrame:
     )
     return joined.select(
         "vehicle_id", "operating_period_id", p["organization_id"], "latitude", "longitude",
-        "location_updated_at", "event_created_at", "period_event",
+        "location_updated_at", "event_created_at", "period_event", *also,
     )
 
 

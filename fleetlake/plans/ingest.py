@@ -244,18 +244,15 @@ def request_outcomes(requests: DataFrame, objects: DataFrame, lines: DataFrame)
     )
 
 
-def blocking_lines(requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Invalid lines that made logged requests fail, with the number, first and last time of those requests.
+def _requests_since(asked: DataFrame, landed: DataFrame) -> DataFrame:
+    """How many of the requests ``asked`` selected each object (``requests``), and the ``first`` and ``last`` time of these.
 
-    Objects and rejected requests of a prefix are put in order of time, from the last one back, so an object
+    Objects and requests of a prefix are put in order of time, from the last one back, so an object
     reads off how many requests came after it and is never paired with them.  Counts run inside a day first
     and then over the days.
     """
-    outcomes = request_outcomes(requests, objects, lines).where("outcome = 'rejected'").select("request_id")
-    asked = _asked(parse_requests(requests).join(outcomes, "request_id", "left_semi"))
-    invalid = stored(rejected_lines(lines).select("object_name", "line_number", "reason"), "invalid-lines")
-    landed = _by_asked_prefix(objects.join(invalid.select("object_name").distinct(), "object_name", "left_semi"), asked)
-    moments = asked.unionByName(landed.select("_key", "_time", "object_name"), allowMissingColumns=True).withColumn("_day", utc_day("_time"))
+    moments = asked.unionByName(_by_asked_prefix(landed, asked).select("_key", "_time", "object_name"), allowMissingColumns=True) \
+        .withColumn("_day", utc_day("_time"))
     request_time = F.when(F.col("object_name").isNull(), F.col("_time"))
     # A request at the very time an object lands selects it.
     since = Window.partitionBy("_key", "_day").orderBy(F.desc("_time"), F.col("object_name").isNotNull()).rowsBetween(
@@ -266,11 +263,50 @@ def blocking_lines(requests: DataFrame, objects: DataFrame, lines: DataFrame) ->
         "_key", "_day", *[united(name).over(days_after).alias(f"{name}_after") for name, (_, united) in figures.items()])
     found = moments.select("_key", "_day", "object_name", *[of(request_time).over(since).alias(name) for name, (of, _) in figures.items()]) \
         .where("object_name is not null").join(days, ["_key", "_day"])
-    blocked = found.groupBy("object_name").agg(
-        F.sum(F.col("_n") + F.coalesce("_n_after", F.lit(0))).alias("blocked_requests"),
-        F.min(F.least("_first", "_first_after")).alias("first_blocked_at"),
-        F.max(F.greatest("_last", "_last_after")).alias("last_blocked_at")).where("blocked_requests > 0")
-    return invalid.join(blocked, "object_name")
+    return found.groupBy("object_name").agg(
+        F.sum(F.col("_n") + F.coalesce("_n_after", F.lit(0))).alias("requests"), F.min(F.least("_first", "_first_after")).alias("first"),
+        F.max(F.greatest("_last", "_last_after")).alias("last")).where("requests > 0")
+
+
+def _asked_with(outcome: str, requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the requests with this outcome asked for."""
+    those = request_outcomes(requests, objects, lines).where(F.col("outcome") == outcome).select("request_id")
+    return _asked(parse_requests(requests).join(those, "request_id", "left_semi"))
+
+
+def blocking_lines(requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invalid lines that made logged requests fail, with the number, first and last time of those requests."""
+    invalid = stored(rejected_lines(lines).select("object_name", "line_number", "reason"), "invalid-lines")
+    landed = objects.join(invalid.select("object_name").distinct(), "object_name", "left_semi")
+    blocked = _requests_since(_asked_with("rejected", requests, objects, lines), landed)
+    return invalid.join(blocked, "object_name").select(
+        "object_name", "line_number", "reason", F.col("requests").alias("blocked_requests"),
+        F.col("first").alias("first_blocked_at"), F.col("last").alias("last_blocked_at"))
+
+
+def reconciled_loads(requests: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """How often the logged requests loaded each object, and what it takes to put bronze right.
+
+    ``action`` is ``mend`` for an object with an invalid line, ``load`` for one that no request took in,
+    ``remove_repeats`` for one taken in more than once, else ``none``.
+    """
+    loaded = _requests_since(_asked_with("loaded", requests, objects, lines), objects)
+    rows = object_inventory(objects, lines).join(loaded, "object_name", "left").withColumn("loads", F.coalesce("requests", F.lit(0)))
+    action = F.when(F.col("valid_lines") + F.col("invalid_lines") == 0, "none").when(F.col("invalid_lines") > 0, "mend") \
+        .when(F.col("loads") == 0, "load").when(F.col("loads") > 1, "remove_repeats").otherwise("none")
+    return rows.select("object_name", "loads", F.col("first").alias("first_loaded_at"), "valid_lines", "invalid_lines", action.alias("action"))
+
+
+def repair_bronze(spark: SparkSession, lines: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Write bronze anew with one row per valid line of every object without invalid lines.
+
+    Each row comes from its object and line number, so equal lines at different places stay and a second
+    repair changes nothing.  The old table stays in place until the new one is complete.
+    """
+    judged = stored(judge_lines(lines), "judged-lines")
+    broken = judged.where("reason is not null").select("object_name").distinct()
+    rows = valid_rows(judged).join(broken, "object_name", "left_anti").dropDuplicates(["object_name", "line_number"])
+    return replace_table(spark, rows.select(*ENVELOPE_COLUMNS), layout.api_events, "Bronze event log: one row per received event.")
 
 
 def merge_into_bronze(spark: SparkSession, bronze: DataFrame, lines: DataFrame,

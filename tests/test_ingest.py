@@ -128,20 +128,26 @@ def test_blocking_lines(spark, data_dir, sample):
     requests = [*requests, *more]
     lines = table(data_dir, sample, "landing_lines")
     outcomes = replay(requests, objects, stats(lines))
-    blocked = {}
+    blocked, loaded = {}, {}
     for rid, at, _ in requests:
         prefix, full, outcome, *_ = outcomes[rid]
-        if outcome == "rejected":
-            for name, landed, _ in objects:
-                if landed <= at and (full or name.startswith(prefix)):
-                    blocked.setdefault(name, []).append(at.replace(tzinfo=None))
+        for name, landed, _ in objects:
+            if outcome in ("rejected", "loaded") and landed <= at and (full or name.startswith(prefix)):
+                (blocked if outcome == "rejected" else loaded).setdefault(name, []).append(at.replace(tzinfo=None))
     expected = sorted((o, n, len(blocked[o]), min(blocked[o]), max(blocked[o]))
                       for o, n, line in lines if o in blocked and judge(line) not in ("blank", "valid"))
     frame = spark.createDataFrame(requests, "request_id long, requested_at timestamp, body string")
-    got = ingest.blocking_lines(frame, *(spark.read.parquet(os.path.join(data_dir, sample, f"{name}.parquet"))
-                                         for name in ("landing_objects", "landing_lines"))).collect()
+    landed = [spark.read.parquet(os.path.join(data_dir, sample, f"{name}.parquet")) for name in ("landing_objects", "landing_lines")]
+    got = ingest.blocking_lines(frame, *landed).collect()
     assert sorted((r.object_name, r.line_number, r.blocked_requests, r.first_blocked_at, r.last_blocked_at) for r in got) == expected
     assert expected and all(r.reason for r in got)
+    # The same replay tells which loads took an object in.
+    actions = {}
+    for name, (_, _, valid, invalid) in stats(lines).items():
+        loads = loaded.get(name, [])
+        action = "none" if not valid + invalid else "mend" if invalid else "load" if not loads else "remove_repeats" if len(loads) > 1 else "none"
+        actions[name] = len(loads), min(loads, default=None), valid, invalid, action
+    assert {r.object_name: tuple(r)[1:] for r in ingest.reconciled_loads(frame, *landed).collect()} == actions
 
 
 def write_landing(tmp_path, data_dir, sample):
@@ -218,6 +224,16 @@ def test_load_outcomes_and_all_or_nothing(spark, data_dir, tmp_path):
         ingest.ingest(spark, objects, lines, filter_date=good[0], full_load="false", layout=layout)
 
 
+def test_repaired_bronze_has_each_valid_line_once(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "landing_lines.parquet"))
+    layout = Layout(bronze_db="bronze_repair_test")
+    clean = [name for name, s in stats(table(data_dir, "odd", "landing_lines")).items() if not s[3]]
+    expected = sorted(map(str, ingest.parse_lines(lines.where(F.col("object_name").isin(clean))).drop("object_name", "line_number").collect()))
+    for _ in range(2):
+        assert sorted(map(str, ingest.repair_bronze(spark, lines, layout).collect())) == expected
+        append_rows(spark, spark.table(layout.api_events).limit(3), layout.api_events)  # as a load that ran twice would
+
+
 def test_merge_into_bronze_is_idempotent(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     layout = Layout(bronze_db="bronze_merge_test")
