@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,38 +14,11 @@ from ..functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, truncate_micros
 from ..operators.lifecycle import period_events
 from ..operators.monitoring import located_pings, timed_pings
 from ..operators.paths import LAST_POSITION_COLUMNS
-from ..operators.gold import vehicle_operations_metrics
-from ..operators.silver import operating_period_events, vehicle_events
+from ..operators.silver import vehicle_events
 from ..operators.tracks import TRACK_ORDER
-from ..plans.incremental import merged_gold
 from ..schema import ENVELOPE, ENVELOPE_COLUMNS
-
-
-def run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
-
-
-def version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The latest version of the table kept under ``path``, or the latest older than batch ``before``.
-
-    Every batch leaves a whole version in a folder named by its id, beside the
-    query's checkpoint, so a new session finds the result where progress is kept.
-    """
-    try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
-            "recursiveFileLookup", True).load(path).select(F.regexp_extract("path", r"/batch_id=(\d+)/", 1).cast("long").alias("id"))
-        last = (files if before is None else files.where(F.col("id") < before)).agg(F.max("id")).collect()[0][0]
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-    return None if last is None else spark.read.parquet(batch_path(path, last))
+from .batches import batch_path, run, version
+from .daily_gold import gold_by_day, update_gold
 
 
 def _kept(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -89,19 +61,6 @@ def stream_vehicle_events(spark: SparkSession, bronze: DataFrame, output_path: s
     return spark.read.parquet(output_path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``path`` with a fixed schema, so empty batches (or none yet) read as no rows.
-
-    The number of the batch is returned only if ``schema`` has a ``batch_id``.
-    """
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # --- gold kept current ------------------------------------------------------------------
 
 def stream_track_metrics(spark: SparkSession, bronze: DataFrame, store_path: str, gold_path: str,
@@ -109,35 +68,17 @@ def stream_track_metrics(spark: SparkSession, bronze: DataFrame, store_path: str
     """Keep gold current as bronze rows stream in, late pings and late period rows included.
 
     Each batch is stored under its batch id (replaced on replay); then the
-    tracks the batch touches are recomputed from everything stored so far
-    and a new version of gold is written.  Progress, stored rows and gold
-    survive restarts.
+    tracks it touches are recomputed, and only the days of gold that hold them are
+    written again.  Progress, stored rows and gold survive restarts.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(batch_path(store_path, batch_id))
-        renew_gold(spark, store_path, gold_path, batch_id)
+        update_gold(spark, spark.read.schema(ENVELOPE).parquet(batch_path(store_path, batch_id)), gold_path, batch_id)
 
     q = bronze.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     run(q)
-    return kept_gold(spark, gold_path)
-
-
-def renew_gold(spark: SparkSession, store_path: str, gold_path: str, batch_id: int) -> None:
-    """Write the version of gold that takes in the bronze rows of ``batch_id``."""
-    everything = read_batches(spark, store_path, ENVELOPE)
-    gold = version(spark, gold_path, batch_id)
-    if gold is None:
-        current = vehicle_operations_metrics(vehicle_events(everything), operating_period_events(everything))
-    else:
-        current = merged_gold(everything, spark.read.schema(ENVELOPE).parquet(batch_path(store_path, batch_id)), gold)
-    current.write.mode("overwrite").parquet(batch_path(gold_path, batch_id))
-
-
-def kept_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    """The latest version of gold."""
-    none = spark.createDataFrame([], ENVELOPE)
-    return _kept(spark, gold_path, vehicle_operations_metrics(vehicle_events(none), operating_period_events(none)).schema)
+    return gold_by_day(spark, gold_path)
 
 
 # --- stateful aggregations ----------------------------------------------------------------

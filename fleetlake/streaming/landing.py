@@ -8,7 +8,7 @@ same folders again, and a new session goes on from them.
 * ``bronze``: rows of the objects without invalid lines, with object and line number
 * ``rejected``: every invalid line with the reason
 * ``vehicle_events``, ``operating_period_events``: the silver rows of each batch
-* ``gold``: the track metrics after each batch
+* ``gold``: the track metrics, kept by day
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from ..operators.silver import operating_period_events, vehicle_events
 from ..plans.ingest import valid_rows
 from ..schema import ENVELOPE
 from ..sources.staging import stored
-from .jobs import batch_path, kept_gold, read_batches, renew_gold, run, version
+from .batches import batch_path, read_batches, run, version
+from .daily_gold import gold_by_day, update_gold
 
 PLACE = [T.StructField("object_name", T.StringType()), T.StructField("line_number", T.IntegerType())]
 BRONZE = T.StructType([*PLACE, *ENVELOPE.fields])
@@ -57,10 +58,10 @@ def live_distance_report(spark: SparkSession, lines: DataFrame, home: str, sizes
         rows = spark.read.schema(BRONZE).parquet(batch_path(f"{home}/bronze", batch_id))
         for name, events in (("vehicle_events", vehicle_events), ("operating_period_events", operating_period_events)):
             events(rows).write.mode("overwrite").parquet(batch_path(f"{home}/{name}", batch_id))
-        renew_gold(spark, f"{home}/bronze", f"{home}/gold", batch_id)
+        update_gold(spark, rows, f"{home}/gold", batch_id)
 
     _pick_up(spark, lines, home, sizes, onwards)
-    return average_distance_by_period(kept_gold(spark, f"{home}/gold"))
+    return average_distance_by_period(gold_by_day(spark, f"{home}/gold"))
 
 
 def rejected_lines(spark: SparkSession, home: str) -> DataFrame:

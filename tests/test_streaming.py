@@ -9,6 +9,8 @@ from fleetlake import jobs
 from fleetlake.operators import gold, lifecycle, monitoring, paths, silver
 from fleetlake.sources.bronze import read_bronze
 from fleetlake.streaming import jobs as streams
+from fleetlake.streaming.batches import version
+from fleetlake.streaming.daily_gold import gold_by_day, update_gold
 from fleetlake.streaming.sources import bronze_stream
 from tests.compare import _norm
 
@@ -57,6 +59,22 @@ def test_track_metrics_stream_equals_batch_gold(spark, split_bronze, tmp_path):
         assert (x[3] is None and y[3] is None) or x[3] == pytest.approx(y[3], rel=1e-9)
 
 
+def test_a_batch_rewrites_only_the_days_it_touches(spark, split_bronze, tmp_path):
+    home, source = str(tmp_path / "gold"), read_bronze(spark, split_bronze[1])
+    update_gold(spark, source.where("at < '2026-03-20'"), home, 0)
+    before = {r.day: r.batch for r in version(spark, f"{home}/manifest").collect()}
+    late = source.where("at >= '2026-03-20' and on = 'vehicle' and data.location.at >= '2026-03-12' and data.location.at < '2026-03-13'")
+    late = late.unionByName(source.where("at < '2026-03-12' and on = 'vehicle' and data.location.at >= '2026-03-11'").limit(3))
+    for _ in range(2):  # a replay writes the same again
+        update_gold(spark, late, home, 1)
+        after = {r.day: r.batch for r in version(spark, f"{home}/manifest").collect()}
+        assert 0 < sum(batch == 1 for batch in after.values()) < len(after) / 2 and before.keys() <= after.keys()
+        everything = source.where("at < '2026-03-20'").unionByName(late)
+        expected = gold.vehicle_operations_metrics(silver.vehicle_events(everything), silver.operating_period_events(everything))
+        columns = [c for c in expected.columns if c != "total_distance_meter"]
+        assert rows(gold_by_day(spark, home), columns) == rows(expected, columns)
+
+
 def test_last_position_stream(spark, split_bronze, tmp_path):
     folder, src = split_bronze
     got = streams.stream_vehicle_last_position(spark, stream(spark, folder), str(tmp_path / "last_pos"),
