@@ -2,7 +2,7 @@
 
 Every function here takes a SparkSession and the folder that holds the input
 tables as ``<folder>/<name>.parquet`` (``api_events``, ``landing_objects``,
-``landing_lines``, ``ingest_requests``) and returns the job's result as a
+``landing_lines``, ``ingest_requests``, ``service_events``) and returns the job's result as a
 DataFrame.  Jobs that maintain layer tables write them into the session's
 catalog (databases ``bronze``, ``silver``, ``gold``, ``quarantine``) and
 return what they stored.
@@ -19,7 +19,7 @@ from .operators import anomaly, approx, drift, forecast, lifecycle, monitoring,
 from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
-from .sources.bronze import read_table, table_path
+from .sources.bronze import read_bronze, read_table, table_path
 from .streaming import jobs as streams
 from .streaming import landing
 from .streaming.sources import bronze_stream, lines_table_stream
@@ -29,6 +29,11 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_events")
 
 
+def _with_line_services(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze log together with that of operators whose vehicles run the same lines day after day."""
+    return _bronze(spark, folder).unionByName(read_bronze(spark, table_path(folder, "service_events")))
+
+
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
     b = _bronze(spark, folder)
     return tracks.assign_to_periods(tracks.pings_from_bronze(b), tracks.periods_from_bronze(b))
@@ -442,7 +447,7 @@ def publish_table_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def depot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Depots and recurring waiting places: clusters of vehicle stop locations per organization."""
-    return spatial.depot_clusters(spark, spatial.stops(_bronze(spark, folder)))
+    return spatial.depot_clusters(spark, spatial.stops(_with_line_services(spark, folder)))
 
 
 def period_distance_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,4 +466,4 @@ def ping_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_similarity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Trips of any vehicle grouped into recurring routes by the places they cover."""
-    return routes.route_clusters(spark, routes.signatures(routes.trip_cells(_bronze(spark, folder))))
+    return routes.route_clusters(spark, routes.signatures(routes.trip_cells(_with_line_services(spark, folder))))

@@ -69,6 +69,7 @@ def test_segment_quantiles(spark, data_dir, sample):
         tol = math.ceil(0.01 * n)
         for q, v in ((0.5, got[p].p50_m), (0.9, got[p].p90_m), (0.99, got[p].p99_m)):
             target = math.ceil(q * n)
-            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            # Two math libraries may differ in the last digit of a sine.
+            ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-12)]
             assert ranks, (p, q, v)
             assert min(abs(r - target) for r in ranks) <= tol
