@@ -2,7 +2,12 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
+import corpus_pipeline
 from corpus_pipeline import known_language, one_of_near_copies
+from fleetlake.llm.jobs import vocabulary_path
 
 
 def test_different_texts_stay_whatever_their_ids(spark):
@@ -35,3 +40,26 @@ def test_columns_named_like_working_columns_stay(spark):
         result = stage(spark, documents, "")
         assert result.columns == documents.columns
         assert sorted(map(tuple, result.collect())) == rows
+
+
+def test_all_stages_in_one_run(spark, tmp_path):
+    """Made-up documents: clean ones, copies, one in no language, a repeated passage and a benchmark text."""
+    rng = random.Random(12)
+    say = lambda n: " ".join("".join(rng.choice("aeiourstln") for _ in range(rng.randint(2, 9))) for _ in range(n))
+    clean = [say(120) for _ in range(12)]
+    passage, item = say(60), say(40)
+    rows = [(i, text, "aa") for i, text in enumerate(clean)]
+    rows += [(20, clean[0], "aa"), (21, clean[1] + " end", "aa"), (22, "12 34 - 56", None), (23, None, None),
+             (24, f"{say(90)} {passage}", "aa"), (25, f"{passage} {say(90)}", "aa"), (26, f"{say(30)} {item} {say(30)}", "aa"), (27, say(1) + " " + say(270_000), "aa")]
+    spark.createDataFrame([(*row, "src", len(row[1] or "")) for row in rows], "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {*range(12), 24, 25, 27}
+    tokens = Tokenizer.from_file(vocabulary_path())
+    ids = lambda text: np.array(tokens.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert all(found[i].ids == ids(text) for i, text in enumerate(clean))
+    assert found[24].ids == ids(rows[16][1])
+    rest = tokens.decode(np.frombuffer(found[25].ids, "<u4").tolist())
+    assert passage[10:-10] not in rest and rest.endswith(rows[17][1][-300:])
+    assert found[27].ids == ids(rows[19][1])  # over a mebibyte
