@@ -15,7 +15,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import gold as gold_ops
-from .operators import anomaly, approx, drift, forecast, lifecycle, monitoring, paths, quality, routes, silver, spatial, tracks
+from .operators import (anomaly, approx, arrivals, drift, faults, forecast, lifecycle, monitoring, paths, quality, routes, services,
+                        silver, spatial, tracks)
 from .plans import ingest, refresh
 from .plans.layout import DEFAULT_LAYOUT
 from .session import state_root
@@ -29,9 +30,14 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_events")
 
 
+def _line_services(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze log of operators whose vehicles run the same lines day after day."""
+    return read_bronze(spark, table_path(folder, "service_events"))
+
+
 def _with_line_services(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze log together with that of operators whose vehicles run the same lines day after day."""
-    return _bronze(spark, folder).unionByName(read_bronze(spark, table_path(folder, "service_events")))
+    """The bronze log together with that of line services."""
+    return _bronze(spark, folder).unionByName(_line_services(spark, folder))
 
 
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +152,34 @@ def avg_distance_active_periods(spark: SparkSession, folder: str) -> DataFrame:
     return gold_ops.average_distance_active_periods(tracks.pings_from_bronze(b), tracks.periods_from_bronze(b))
 
 
+def report_fault_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each known data fault moves the flagship report."""
+    return faults.report_fault_impact(_bronze(spark, folder))
+
+
+def vehicle_utilization_per_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each operating period during which a vehicle was reporting."""
+    bronze = _bronze(spark, folder)
+    return services.vehicle_utilization(tracks.pings_from_bronze(bronze), tracks.periods_from_bronze(bronze))
+
+
+# --- line services ----------------------------------------------------------------
+
+def trip_origin_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of line services between start and end areas, with typical duration and distance."""
+    return services.trip_origin_destination(_line_services(spark, folder))
+
+
+def peak_fleet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """The most vehicles of line services under way at once, per organization and day."""
+    return services.peak_fleet_demand(_line_services(spark, folder))
+
+
+def arrival_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and actual remaining time at every ping of the last week's trips of line services."""
+    return arrivals.predict_arrivals(_line_services(spark, folder))
+
+
 # --- monitoring -------------------------------------------------------------------
 
 def event_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:

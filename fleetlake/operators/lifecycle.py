@@ -45,8 +45,8 @@ def registration_intervals(bronze: DataFrame) -> DataFrame:
         "vehicle_id", F.col("interval_no").cast("int"), "registered_at", "deregistered_at")
 
 
-def pings_after_deregistration(bronze: DataFrame) -> DataFrame:
-    """Per vehicle with lifecycle events: pings whose location time lies in none of its intervals.
+def unregistered_pings(bronze: DataFrame) -> DataFrame:
+    """Pings of vehicles with lifecycle events whose location time lies in none of their vehicle's intervals.
 
     An anti-join of pings against intervals on the vehicle with the closed
     range test; adaptive execution splits a busy vehicle's pings across tasks.
@@ -55,13 +55,17 @@ def pings_after_deregistration(bronze: DataFrame) -> DataFrame:
     judged = lifecycle_events(bronze).select("vehicle_id").distinct()
     pings = timed_pings(bronze).join(judged, "vehicle_id", "left_semi")
     iv = intervals.select(F.col("vehicle_id").alias("_v"), "registered_at", "deregistered_at")
-    outside = pings.join(
+    return pings.join(
         iv,
         (pings["vehicle_id"] == iv["_v"]) & (pings["location_updated_at"] >= iv["registered_at"])
         & (iv["deregistered_at"].isNull() | (pings["location_updated_at"] <= iv["deregistered_at"])),
         "left_anti",
     )
-    return outside.groupBy("vehicle_id").agg(
+
+
+def pings_after_deregistration(bronze: DataFrame) -> DataFrame:
+    """Per vehicle: the number of its unregistered pings, and the first and last of them."""
+    return unregistered_pings(bronze).groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("unregistered_pings"),
         F.min("location_updated_at").alias("first_at"),
         F.max("location_updated_at").alias("last_at"),

@@ -22,8 +22,8 @@ TRACK_ORDER = ["location_updated_at", "event_created_at", "latitude", "longitude
 POINT = ["latitude", "longitude", "location_updated_at", "event_created_at"]
 
 
-def pings_from_bronze(bronze: DataFrame) -> DataFrame:
-    """Vehicle updates with an id, one row per bronze row."""
+def pings_from_bronze(bronze: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Vehicle updates with an id, one row per bronze row, and its columns ``also``."""
     return bronze.where(
         (F.col("on") == VEHICLE_KIND) & (F.col("event") == "update") & F.col("data.id").isNotNull()
     ).select(
@@ -33,6 +33,7 @@ def pings_from_bronze(bronze: DataFrame) -> DataFrame:
         F.col("data.location.lng").alias("longitude"),
         F.col("data.location.at").alias("location_updated_at"),
         F.col("at").alias("event_created_at"),
+        *also,
     )
 
 
@@ -46,8 +47,8 @@ def pings_from_silver(vehicle_events: DataFrame) -> DataFrame:
     )
 
 
-def periods_from_bronze(bronze: DataFrame) -> DataFrame:
-    """Operating-period rows with an id, any event, repeats kept."""
+def periods_from_bronze(bronze: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Operating-period rows with an id, any event, repeats kept, and the columns ``also``."""
     return bronze.where((F.col("on") == PERIOD_KIND) & F.col("data.id").isNotNull()).select(
         F.col("data.id").alias("operating_period_id"),
         "organization_id",
@@ -55,6 +56,7 @@ def periods_from_bronze(bronze: DataFrame) -> DataFrame:
         F.col("data.start").alias("period_start"),
         F.col("data.finish").alias("period_finish"),
         F.col("at").alias("period_created_at"),
+        *also,
     )
 
 
@@ -87,8 +89,10 @@ def period_days(periods: DataFrame, pings: DataFrame) -> DataFrame:
     return valid.join(present, "organization_id").withColumn("_day", F.explode(touched)).select(*periods.columns, "_day")
 
 
-def assign_to_periods(pings: DataFrame, periods: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
-    """Point-in-interval join: each ping with every period row covering it, and the columns ``also`` of that row.
+def assign_to_periods(pings: DataFrame, periods: DataFrame, also: tuple[str, ...] = (),
+                      of_ping: tuple[str, ...] = ()) -> DataFrame:
+    """Point-in-interval join: each ping with every period row covering it, the columns ``also`` of that row and
+    ``of_ping`` of the ping.
 
     Equi-join on (organization, UTC day) followed by the closed-bounds test.
     Spark decides at run time whether the period side is small enough to
@@ -109,7 +113,7 @@ def assign_to_periods(pings: DataFrame, periods: DataFrame, also: tuple[str, ...
     )
     return joined.select(
         "vehicle_id", "operating_period_id", p["organization_id"], "latitude", "longitude",
-        "location_updated_at", "event_created_at", "period_event", *also,
+        "location_updated_at", "event_created_at", "period_event", *also, *of_ping,
     )
 
 
