@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from ..session import state_root
 from .components import connected_components
 from .monitoring import located_pings
 from .paths import running_count, vehicle_sequence
-from .sequence import PREV
+from .sequence import NEXT, PREV
 from .tracks import track_sequence
 
 
@@ -37,22 +38,42 @@ STOP_SCHEMA = T.StructType([
 ])
 
 
+def _first_beyond(place: tuple[float, float], lat: np.ndarray, lng: np.ndarray, start: int, radius_m: float) -> int:
+    """Index from ``start`` on of the first position over ``radius_m`` from ``place``, or the number of positions.
+
+    Looks at blocks that double in size, so a short run costs little and a long one few steps.
+    """
+    size = 64
+    while start < len(lat):
+        far = _haversine_np(*place, lat[start:start + size], lng[start:start + size]) > radius_m
+        if far.any():
+            return start + int(far.argmax())
+        start, size = start + size, size * 2
+    return len(lat)
+
+
 def _anchored_runs(radius_m: float, min_s: float):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_seq")
-        lat = pdf["latitude"].to_numpy()
-        lng = pdf["longitude"].to_numpy()
-        t = pdf["_t"].to_numpy()
-        org = pdf["organization_id"].to_numpy()
-        out = []
-        n, anchor = len(pdf), 0
-        for i in range(1, n + 1):
-            if i == n or _haversine_np(lat[anchor], lng[anchor], lat[i], lng[i]) > radius_m:
-                if (t[i - 1] - t[anchor]) / 1e6 >= min_s:
-                    out.append((pdf["vehicle_id"].iloc[0], org[anchor], int(t[anchor]), int(t[i - 1]), i - anchor,
-                                float(lat[anchor]), float(lng[anchor])))
-                anchor = i
-        return pd.DataFrame(out, columns=[f.name for f in STOP_SCHEMA.fields])
+    def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Stops among a stretch's pings, which come in order; only the first and the last ping of the open run are held."""
+        anchor = last = None
+
+        def closed() -> list[tuple]:
+            _, org, start, first_no, lat, lng = anchor
+            _, _, end, last_no, _, _ = last
+            return [(anchor[0], org, start, end, last_no - first_no + 1, lat, lng)] if (end - start) / 1e6 >= min_s else []
+
+        for part in parts:
+            rows = [part[c].to_numpy() for c in ("vehicle_id", "organization_id", "_t", "_seq", "latitude", "longitude")]
+            ping = lambda i: tuple(values[i] for values in rows)
+            found, at = [], 0
+            anchor = anchor or ping(0)
+            while (end := _first_beyond(anchor[4:], rows[4], rows[5], at, radius_m)) < len(part):
+                last = ping(end - 1) if end else last
+                found += closed()
+                anchor, at = ping(end), end
+            last = ping(len(part) - 1)
+            yield pd.DataFrame(found, columns=STOP_SCHEMA.names)
+        yield pd.DataFrame(closed(), columns=STOP_SCHEMA.names)
     return scan
 
 
@@ -63,22 +84,27 @@ def stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.0) -> Da
     A run is anchored to its first ping, so runs must be found by a scan in
     order.  The scan is split where a new run must start anyway: a step
     longer than twice the radius cannot stay within the radius of any anchor
-    (triangle inequality).  Each stretch between such steps is scanned by one
-    grouped pandas call; stretches are numbered with running counts, so no
-    vehicle is gathered whole.
+    (triangle inequality).  Stretches between such steps are numbered with running counts, so no
+    vehicle is gathered whole, and stream through their task in order, so memory doesn't grow with
+    their length.  Of pings at one unchanged position only the first and the last are scanned; the
+    position numbers of a run's ends tell how many pings it has.
     """
     seq = vehicle_sequence(located_pings(bronze))
     rows = seq.positioned()
     step = haversine_m(F.col(f"{PREV}.latitude"), F.col(f"{PREV}.longitude"), "latitude", "longitude")
     rows = rows.withColumn("_break", F.col(PREV).isNull() | (step > 2 * radius_m))
     rows = running_count(seq, rows, "_break", "_stretch")
-    slim = rows.select("vehicle_id", "organization_id", "_stretch", "_seq", "latitude", "longitude",
-                       F.unix_micros("location_updated_at").alias("_t"))
+    here = F.struct("latitude", "longitude")
+    same_as = lambda other: F.coalesce(here == F.struct(f"{other}.latitude", f"{other}.longitude"), F.lit(False))
+    slim = rows.where(~(same_as(PREV) & same_as(NEXT))).select(
+        "vehicle_id", "organization_id", "_stretch", "_seq", "latitude", "longitude",
+        F.unix_micros("location_updated_at").alias("_t"))
     # Only stretches lasting long enough can hold a stop; the rest never reach Python.
-    long_enough = slim.groupBy("vehicle_id", "_stretch").agg(
-        ((F.max("_t") - F.min("_t")) / 1e6).alias("_span")).where(F.col("_span") >= min_s)
-    slim = slim.join(long_enough.select("vehicle_id", "_stretch"), ["vehicle_id", "_stretch"], "left_semi")
-    found = slim.groupBy("vehicle_id", "_stretch").applyInPandas(_anchored_runs(radius_m, min_s), STOP_SCHEMA)
+    stretch = ["vehicle_id", "_stretch"]
+    long_enough = slim.groupBy(*stretch).agg(((F.max("_t") - F.min("_t")) / 1e6).alias("_span")).where(F.col("_span") >= min_s)
+    slim = slim.join(long_enough.select(*stretch), stretch, "left_semi")
+    found = slim.repartition(*stretch).sortWithinPartitions(*stretch, "_seq").groupBy(*stretch).applyInPandas(
+        _anchored_runs(radius_m, min_s), STOP_SCHEMA)
     return found.select(
         "vehicle_id", "organization_id",
         F.timestamp_micros("_start_us").alias("started_at"),
@@ -117,19 +143,21 @@ def proximity_encounters(bronze: DataFrame, radius_m: float = 50.0, window_s: in
     cell): one side sits in its home cell and bucket, the other is copied to
     every cell and bucket it could reach.  Straight-line distance never
     exceeds great-circle distance, so no meeting is missed, and each ping
-    pair meets in exactly one home cell, so none is counted twice.
+    pair meets in exactly one home cell, so none is counted twice.  Repeated
+    pings are folded into one with their number before they are paired.
     """
-    p = located_pings(bronze).where(F.col("organization_id").isNotNull())
+    p = located_pings(bronze).where(F.col("organization_id").isNotNull()).groupBy(
+        "organization_id", "vehicle_id", "latitude", "longitude", "location_updated_at").agg(F.count(F.lit(1)).alias("_n"))
     x, y, z = _ecef(F.col("latitude"), F.col("longitude"))
     t = F.unix_micros("location_updated_at")
-    p = p.select("organization_id", "vehicle_id", "latitude", "longitude", "location_updated_at",
+    p = p.select("organization_id", "vehicle_id", "latitude", "longitude", "location_updated_at", "_n",
                  t.alias("_t"), x.alias("_x"), y.alias("_y"), z.alias("_z"))
     size, reach = ENCOUNTER_CELL_M, radius_m + 1.0
     bucket_us = ENCOUNTER_BUCKET_S * 1_000_000
     home = p.select(
         F.col("organization_id").alias("org"), F.col("vehicle_id").alias("vehicle_a"),
         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lng_a"),
-        F.col("location_updated_at").alias("at_a"), F.col("_t").alias("t_a"),
+        F.col("location_updated_at").alias("at_a"), F.col("_t").alias("t_a"), F.col("_n").alias("n_a"),
         F.floor(F.col("_t") / bucket_us).cast("long").alias("tb"),
         F.floor(F.col("_x") / size).cast("long").alias("cx"),
         F.floor(F.col("_y") / size).cast("long").alias("cy"),
@@ -138,7 +166,7 @@ def proximity_encounters(bronze: DataFrame, radius_m: float = 50.0, window_s: in
     wide = p.select(
         F.col("organization_id").alias("org"), F.col("vehicle_id").alias("vehicle_b"),
         F.col("latitude").alias("lat_b"), F.col("longitude").alias("lng_b"),
-        F.col("location_updated_at").alias("at_b"), F.col("_t").alias("t_b"),
+        F.col("location_updated_at").alias("at_b"), F.col("_t").alias("t_b"), F.col("_n").alias("n_b"),
         F.explode(F.sequence(F.floor((F.col("_t") - window_s * 1_000_000) / bucket_us).cast("long"),
                              F.floor((F.col("_t") + window_s * 1_000_000) / bucket_us).cast("long"))).alias("tb"),
         _cell_range(F.col("_x"), reach, size).alias("_xs"),
@@ -152,7 +180,7 @@ def proximity_encounters(bronze: DataFrame, radius_m: float = 50.0, window_s: in
         & (haversine_m("lat_a", "lng_a", "lat_b", "lng_b") <= radius_m)
     )
     return pairs.groupBy(F.col("org").alias("organization_id"), "vehicle_a", "vehicle_b").agg(
-        F.count(F.lit(1)).alias("meetings"),
+        F.sum(F.col("n_a") * F.col("n_b")).alias("meetings"),
         F.min(F.least("at_a", "at_b")).alias("first_met"),
         F.max(F.greatest("at_a", "at_b")).alias("last_met"),
     )

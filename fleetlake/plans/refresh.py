@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +9,7 @@ from pyspark.sql import types as T
 from ..operators import quality, silver
 from ..operators.gold import vehicle_operations_metrics
 from ..schema import TABLE_DOCS
+from ..sources.staging import stored
 from ..sources.tables import replace_table
 from .layout import DEFAULT_LAYOUT, Layout
 
@@ -76,16 +76,11 @@ def daily_refresh(spark: SparkSession, bronze: DataFrame, layout: Layout = DEFAU
 def quarantine_vehicle_events(spark: SparkSession, bronze: DataFrame,
                               layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Write clean vehicle rows to silver and broken rows to quarantine; return the broken rows."""
-    # Both writes read the flagged rows; keep them on local disk so bronze is read once.
-    flagged = quality.quarantine_vehicle_rows(silver.vehicle_events(bronze)).persist(StorageLevel.DISK_ONLY)
-    try:
-        clean = flagged.where(F.size("problems") == 0).drop("problems")
-        _publish(spark, clean, layout.vehicle_events)
-        return replace_table(spark, flagged.where(F.size("problems") > 0),
-                             layout.quarantine("vehicle_events"),
-                             "Silver vehicle rows that break at least one check, with the checks they break.")
-    finally:
-        flagged.unpersist()
+    # Both writes read the flagged rows; they are written once, so bronze is read once.
+    flagged = stored(quality.quarantine_vehicle_rows(silver.vehicle_events(bronze)), "flagged-vehicle-rows")
+    _publish(spark, flagged.where(F.size("problems") == 0).drop("problems"), layout.vehicle_events)
+    return replace_table(spark, flagged.where(F.size("problems") > 0), layout.quarantine("vehicle_events"),
+                         "Silver vehicle rows that break at least one check, with the checks they break.")
 
 
 DOCS_SCHEMA = T.StructType([

@@ -91,6 +91,21 @@ def test_stops_match_brute_force(spark):
     assert got == expected
 
 
+def test_a_parked_vehicle_is_one_stop_over_many_batches(spark):
+    rows = [ping("parked", "o", 52.0 + (i % 7) * 1e-5 * (i % 3 > 0), 13.0, 60.0 * i) for i in range(3000)]
+    rows += [ping("still", "o", 52.0, 13.0, 30.0 * i) for i in range(500)] + [ping("still", "o", 52.0008, 13.0, 15_000.0)]
+    rows += [ping("away", "o", 52.0 + i // 40 * 0.0007, 13.0, 60.0 * i) for i in range(900)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "100")
+    try:
+        got = {(r.vehicle_id, r.started_at, r.ended_at, r.pings)
+               for r in spatial.vehicle_stops(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    finally:
+        spark.conf.set(setting, usual)
+    assert got == brute_stops(rows) and len(got) == 2 + 23
+
+
 def test_encounters_match_brute_force(spark):
     rows = random_walks(seed=3)
     got = {(r.organization_id, r.vehicle_a, r.vehicle_b): (r.meetings, r.first_met, r.last_met)
