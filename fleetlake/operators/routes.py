@@ -61,9 +61,11 @@ def route_clusters(spark: SparkSession, sigs: DataFrame, band_rows: int = BAND_R
     bands = signature_length // band_rows
     sigs = sigs.withColumn("buckets", F.array(*[
         F.xxhash64(F.lit(b), *[F.col("sig")[b * band_rows + r] for r in range(band_rows)]) for b in range(bands)])).checkpoint()
-    members = sigs.select("trip", "cells", "buckets", F.explode("buckets").alias("bucket"))
+    # Only names go through the search for shared buckets; cells join those that are left.
+    members = sigs.select("trip", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("trip").alias("low"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared.drop("size"), "bucket"), "trip-buckets")
+    members = members.join(shared.drop("size"), "bucket")
+    members = stored(members.join(sigs.select("trip", "cells", "buckets"), "trip"), "trip-buckets")
 
     pairs = members.where("trip > low").select("trip", "cells", F.col("low").alias("other")).distinct()
     its = sigs.select(F.col("trip").alias("other"), F.col("cells").alias("its_cells"))

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators.paths import trip_pings
 from fleetlake.operators.sequence import PREV, Sequence
+from fleetlake.schema import ENVELOPE
 
 ORDER = ["t", "a", "x"]
 
@@ -37,3 +39,9 @@ def test_positions_and_pairs_match_a_plain_window(spark):
     assert len({k for k, _ in got}) == 3
     assert spark.createDataFrame(rows, df.schema).where(F.col("k").isNull()).count() > 0
     assert seq.rows.select(PREV).count() == len(rows)
+
+
+def test_trip_pings_are_not_shuffled_again_to_get_their_numbers(spark):
+    plan = trip_pings(spark.createDataFrame([], ENVELOPE).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    # A NULL-safe join shuffles by coalesced keys, whatever the rows were shuffled by before.
+    assert "hashpartitioning(vehicle_id" in plan and "hashpartitioning(coalesce" not in plan
