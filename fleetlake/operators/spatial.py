@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geo import EARTH_RADIUS_M, haversine_m
 from ..session import state_root
+from ..sources.staging import stored
 from .components import connected_components
 from .monitoring import located_pings
 from .paths import running_count, vehicle_sequence
@@ -124,6 +125,8 @@ def vehicle_stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.
 # candidate pairs, and width (seconds) of the time buckets.
 ENCOUNTER_CELL_M = 200.0
 ENCOUNTER_BUCKET_S = 120
+# Cells and buckets along each side of an area, in which a vehicle without company is left out.
+ENCOUNTER_AREA = 5
 
 
 def _ecef(lat, lng):
@@ -132,8 +135,8 @@ def _ecef(lat, lng):
     return r * F.cos(p) * F.cos(l), r * F.cos(p) * F.sin(l), r * F.sin(p)
 
 
-def _cell_range(c, reach: float, size: float):
-    return F.sequence(F.floor((c - reach) / size).cast("long"), F.floor((c + reach) / size).cast("long"))
+def _cell(c, size: float):
+    return F.floor(c / size).cast("long")
 
 
 def proximity_encounters(bronze: DataFrame, radius_m: float = 50.0, window_s: int = 60) -> DataFrame:
@@ -143,46 +146,50 @@ def proximity_encounters(bronze: DataFrame, radius_m: float = 50.0, window_s: in
     cell): one side sits in its home cell and bucket, the other is copied to
     every cell and bucket it could reach.  Straight-line distance never
     exceeds great-circle distance, so no meeting is missed, and each ping
-    pair meets in exactly one home cell, so none is counted twice.  Repeated
-    pings are folded into one with their number before they are paired.
+    pair meets in exactly one home cell, so none is counted twice.
+
+    Before that, pings are dealt to areas of many cells and buckets, with a copy
+    for each area they could reach.  Where an area has a single vehicle, nobody
+    can meet it, so only pings with company are copied to cells.  Repeated pings are
+    folded into one with their number.
     """
-    p = located_pings(bronze).where(F.col("organization_id").isNotNull()).groupBy(
-        "organization_id", "vehicle_id", "latitude", "longitude", "location_updated_at").agg(F.count(F.lit(1)).alias("_n"))
-    x, y, z = _ecef(F.col("latitude"), F.col("longitude"))
-    t = F.unix_micros("location_updated_at")
-    p = p.select("organization_id", "vehicle_id", "latitude", "longitude", "location_updated_at", "_n",
-                 t.alias("_t"), x.alias("_x"), y.alias("_y"), z.alias("_z"))
-    size, reach = ENCOUNTER_CELL_M, radius_m + 1.0
-    bucket_us = ENCOUNTER_BUCKET_S * 1_000_000
-    home = p.select(
-        F.col("organization_id").alias("org"), F.col("vehicle_id").alias("vehicle_a"),
-        F.col("latitude").alias("lat_a"), F.col("longitude").alias("lng_a"),
-        F.col("location_updated_at").alias("at_a"), F.col("_t").alias("t_a"), F.col("_n").alias("n_a"),
-        F.floor(F.col("_t") / bucket_us).cast("long").alias("tb"),
-        F.floor(F.col("_x") / size).cast("long").alias("cx"),
-        F.floor(F.col("_y") / size).cast("long").alias("cy"),
-        F.floor(F.col("_z") / size).cast("long").alias("cz"),
-    )
-    wide = p.select(
-        F.col("organization_id").alias("org"), F.col("vehicle_id").alias("vehicle_b"),
-        F.col("latitude").alias("lat_b"), F.col("longitude").alias("lng_b"),
-        F.col("location_updated_at").alias("at_b"), F.col("_t").alias("t_b"), F.col("_n").alias("n_b"),
-        F.explode(F.sequence(F.floor((F.col("_t") - window_s * 1_000_000) / bucket_us).cast("long"),
-                             F.floor((F.col("_t") + window_s * 1_000_000) / bucket_us).cast("long"))).alias("tb"),
-        _cell_range(F.col("_x"), reach, size).alias("_xs"),
-        _cell_range(F.col("_y"), reach, size).alias("_ys"),
-        _cell_range(F.col("_z"), reach, size).alias("_zs"),
-    ).withColumn("cx", F.explode("_xs")).withColumn("cy", F.explode("_ys")).withColumn("cz", F.explode("_zs")) \
-        .drop("_xs", "_ys", "_zs")
-    pairs = home.join(wide, ["org", "tb", "cx", "cy", "cz"]).where(
+    axes = {"tb": (F.col("_t"), window_s * 1_000_000, ENCOUNTER_BUCKET_S * 1_000_000)}
+    axes |= {name: (c, radius_m + 1.0, ENCOUNTER_CELL_M) for name, c in zip(("cx", "cy", "cz"), _ecef(F.col("lat"), F.col("lng")))}
+    area = ["org", *[f"area_{name}" for name in axes]]
+
+    def area_of(cell):
+        return F.floor(cell / ENCOUNTER_AREA).cast("long")
+
+    p = located_pings(bronze).where(F.col("organization_id").isNotNull()).select(
+        F.col("organization_id").alias("org"), F.col("vehicle_id").alias("vehicle"), F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lng"), F.unix_micros("location_updated_at").alias("_t"))
+    for name, (c, reach, size) in axes.items():
+        p = p.withColumn(f"area_{name}", F.explode(F.sequence(area_of(_cell(c - reach, size)), area_of(_cell(c + reach, size)))))
+    # Folding and looking for company both find their rows together after one shuffle.
+    p = p.repartition(*area).groupBy(*area, "vehicle", "lat", "lng", "_t").agg(F.count(F.lit(1)).alias("n"))
+    here = Window.partitionBy(*area)
+    p = stored(p.withColumn("_first", F.min("vehicle").over(here)).withColumn("_last", F.max("vehicle").over(here))
+               .where("_first < _last").drop("_first", "_last"), "pings-with-company")
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.select("org", *axes, *[F.col(c).alias(f"{c}_{suffix}") for c in ("vehicle", "lat", "lng", "_t", "n")])
+
+    home = wide = p
+    for name, (c, reach, size) in axes.items():
+        in_area = F.col(f"area_{name}")
+        home = home.withColumn(name, _cell(c, size)).where(area_of(F.col(name)) == in_area)
+        wide = wide.withColumn(name, F.explode(F.sequence(
+            F.greatest(_cell(c - reach, size), in_area * ENCOUNTER_AREA),
+            F.least(_cell(c + reach, size), in_area * ENCOUNTER_AREA + ENCOUNTER_AREA - 1))))
+    pairs = side(home, "a").join(side(wide, "b"), ["org", *axes]).where(
         (F.col("vehicle_a") < F.col("vehicle_b"))
-        & (F.abs(F.col("t_a") - F.col("t_b")) <= window_s * 1_000_000)
+        & (F.abs(F.col("_t_a") - F.col("_t_b")) <= window_s * 1_000_000)
         & (haversine_m("lat_a", "lng_a", "lat_b", "lng_b") <= radius_m)
     )
     return pairs.groupBy(F.col("org").alias("organization_id"), "vehicle_a", "vehicle_b").agg(
         F.sum(F.col("n_a") * F.col("n_b")).alias("meetings"),
-        F.min(F.least("at_a", "at_b")).alias("first_met"),
-        F.max(F.greatest("at_a", "at_b")).alias("last_met"),
+        F.timestamp_micros(F.min(F.least("_t_a", "_t_b"))).alias("first_met"),
+        F.timestamp_micros(F.max(F.greatest("_t_a", "_t_b"))).alias("last_met"),
     )
 
 

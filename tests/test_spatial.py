@@ -115,6 +115,26 @@ def test_encounters_match_brute_force(spark):
     assert got == expected
 
 
+def test_encounters_on_the_borders_of_areas_match_brute_force(spark):
+    rnd = random.Random(21)
+    rows = []
+    for i in range(150):  # pairs strewn over many areas, about as far apart as a meeting allows
+        lat, lng, secs = 48.0 + rnd.random() * 0.05, 11.0 + rnd.random() * 0.05, rnd.randrange(7200)
+        rows += [ping("a", "org", lat, lng, secs), ping(f"b{i % 5}", "org", lat + rnd.uniform(-5e-4, 5e-4), lng, secs + rnd.choice([-60, -59, 0, 60, 61]))]
+    got = {(r.organization_id, r.vehicle_a, r.vehicle_b): (r.meetings, r.first_met, r.last_met)
+           for r in spatial.proximity_encounters(spark.createDataFrame(rows + rows[:40], ENVELOPE)).collect()}
+    assert len(got) == 5 and got == brute_encounters(rows + rows[:40])
+
+
+def test_only_pings_with_company_are_copied_to_cells(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(spatial, "stored", lambda frame, purpose: kept.append(frame) or frame)
+    rows = [ping("alone", "org", 10.0 + i, 20.0, i) for i in range(50)] + [ping("alone", "org", 10.0, 20.0, i) for i in range(50)]
+    rows += [ping("x", "org", 50.0, 8.0, 0), ping("y", "org", 50.0, 8.0, 30), ping("z", "other", 10.0, 20.0, 0)]
+    assert [(r.vehicle_a, r.vehicle_b, r.meetings) for r in spatial.proximity_encounters(spark.createDataFrame(rows, ENVELOPE)).collect()] == [("x", "y", 1)]
+    assert {r.vehicle for r in kept[0].select("vehicle").collect()} == {"x", "y"}
+
+
 def test_encounters_across_the_antimeridian_and_near_the_pole(spark):
     rows = [ping("a", "o", 10.0, 179.99995, 0), ping("b", "o", 10.0, -179.99995, 30),
             ping("c", "o", 89.99999, 0.0, 0), ping("d", "o", 89.99999, 180.0, 20),
