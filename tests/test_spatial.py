@@ -145,6 +145,16 @@ def test_encounters_across_the_antimeridian_and_near_the_pole(spark):
     assert ("a", "b") in got and ("c", "d") in got
 
 
+def test_groups_are_found_without_copying_lone_pings(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(spatial, "stored", lambda frame, purpose: kept.append(frame) or frame)
+    rows = [ping("alone", "org", 10.0 + i, 20.0, i) for i in range(50)]
+    rows += [ping("x", "org", 50.0, 8.0, 0), ping("y", "org", 50.0, 8.0, 30), ping("y", "org", 51.0, 8.0, 900), ping("z", "org", 51.0, 8.0, 910)]
+    got = spatial.encounter_groups(spark, spatial.proximity_encounters(spark.createDataFrame(rows, ENVELOPE))).collect()
+    assert {(r.vehicle_id, r.group_id, r.group_size) for r in got} == {(v, "x", 3) for v in "xyz"}
+    assert kept[0].count() == 4
+
+
 def test_encounter_groups_are_connected_components(spark):
     enc = spark.createDataFrame(
         [("o", "a", "b"), ("o", "b", "c"), ("o", "x", "y"), ("p", "a", "z"), ("o", "c", "d")],
