@@ -21,9 +21,9 @@ def expected(counts):
     for word, n in counts.items():
         near = sorted((-m, other) for other, m in counts.items() if one_edit(word, other))
         form = near[0][1] if near and -near[0][0] >= 2 * n else None
-        rows[word] = form, n, len(near), counts[form] if form else None
+        rows[word] = form, n, len(near), counts.get(form)
     def root(word):
-        return root(rows[word][0]) if rows[word][0] else word
+        return word if rows[word][0] is None else root(rows[word][0])
     return {word: (form, root(word), *rest) for word, (form, *rest) in rows.items()}
 
 
