@@ -90,7 +90,7 @@ def stops(bronze: DataFrame, radius_m: float = 50.0, min_s: float = 300.0) -> Da
     their length.  Of pings at one unchanged position only the first and the last are scanned; the
     position numbers of a run's ends tell how many pings it has.
     """
-    seq = vehicle_sequence(located_pings(bronze))
+    seq = vehicle_sequence(located_pings(bronze), also=("organization_id",))
     rows = seq.positioned()
     step = haversine_m(F.col(f"{PREV}.latitude"), F.col(f"{PREV}.longitude"), "latitude", "longitude")
     rows = rows.withColumn("_break", F.col(PREV).isNull() | (step > 2 * radius_m))

@@ -96,6 +96,17 @@ def test_stops_shuffle_pings_once_to_number_stretches(spark):
     assert "hashpartitioning(vehicle_id" in plan and "hashpartitioning(coalesce" not in plan
 
 
+def test_stops_share_one_shuffle_of_all_pings(spark):
+    setting = "spark.sql.adaptive.enabled"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # an adaptive plan shows shared shuffles only once it has run
+    try:
+        plan = spatial.stops(spark.createDataFrame([], ENVELOPE).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, usual)
+    assert plan.count("Exchange RoundRobinPartitioning(2)") - plan.count(", Exchange RoundRobinPartitioning(2)") == 1
+
+
 def test_a_parked_vehicle_is_one_stop_over_many_batches(spark):
     rows = [ping("parked", "o", 52.0 + (i % 7) * 1e-5 * (i % 3 > 0), 13.0, 60.0 * i) for i in range(3000)]
     rows += [ping("still", "o", 52.0, 13.0, 30.0 * i) for i in range(500)] + [ping("still", "o", 52.0008, 13.0, 15_000.0)]
