@@ -58,31 +58,46 @@ def update_gold(spark: SparkSession, rows: DataFrame, home: str, batch_id: int)
     new_pings.select("organization_id", day_start("day").alias("location_updated_at")).distinct().write.mode("overwrite").parquet(
         batch_path(f"{home}/days", batch_id))
 
-    periods = read_batches(spark, f"{home}/periods", period_schema)
-    days = read_batches(spark, f"{home}/days", T.StructType([ping_schema["organization_id"], ping_schema["location_updated_at"]]))
-    pings = read_batches(spark, f"{home}/pings", ping_schema)
-
-    def on_days_of(some: DataFrame) -> tuple[list, DataFrame]:
-        """The days with pings that some periods cover, and the pings of these days."""
-        covered = [row[0] for row in period_days(some, days).select("_day").distinct().collect()]
-        return covered, pings.where(F.col("day").isin(covered))
-
-    keys = stored(assign_to_periods(new_pings, periods).select(*TRACK_KEYS).unionByName(
-        assign_to_periods(on_days_of(new_periods)[1], new_periods).select(*TRACK_KEYS)).distinct(), "touched-tracks")
-    periods = periods.join(keys.select("operating_period_id").distinct(), "operating_period_id", "left_semi")
-    covered, pings = on_days_of(periods)
-    pings = pings.join(keys.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
-    matches = assign_to_periods(pings, periods).join(keys, TRACK_KEYS, "left_semi")
-    tracks = stored(with_surrogate_key(track_metrics(matches)).withColumn("day", utc_day("vehicle_finished_at")), "tracks")
+    folder = batch_path(f"{home}/gold", batch_id)
+
+    def write_tracks(matches: DataFrame) -> None:
+        # A vehicle sends few pings in an hour of a single batch, so they are summed by day.
+        tracks = with_surrogate_key(track_metrics(matches, bucket=utc_day("location_updated_at")))
+        tracks = tracks.withColumn("day", utc_day("vehicle_finished_at")).select(*gold_schema.names)
+        tracks.repartition("day").write.mode("overwrite").partitionBy("day").parquet(folder)
 
     manifest = version(spark, f"{home}/manifest", batch_id)
-    places = [] if manifest is None else manifest.collect()
-    # A track ended on one of the days that its periods cover, so no other day can hold its former row.
-    before = _tracks(spark, home, [place for place in places if place.day in set(covered)])
-    touched = {row[0] for row in before.join(keys, TRACK_KEYS, "left_semi").select("day").union(tracks.select("day")).distinct().collect()}
-    kept = _tracks(spark, home, [place for place in places if place.day in touched]).join(keys, TRACK_KEYS, "left_anti")
-    kept.select(*gold_schema.names).unionByName(tracks.select(*gold_schema.names)).repartition("day").write.mode("overwrite").partitionBy(
-        "day").parquet(batch_path(f"{home}/gold", batch_id))
-    written = spark.read.schema(gold_schema).parquet(batch_path(f"{home}/gold", batch_id)).select("day").distinct().collect()
-    places = [(place.day, place.batch) for place in places if place.day not in touched] + [(row.day, batch_id) for row in written]
+    if manifest is None:  # nothing came before, so every track is new
+        # Dealt by track, matches needn't move again when the days of a track are combined.
+        write_tracks(assign_to_periods(new_pings, new_periods).repartition(*TRACK_KEYS))
+        unchanged = []
+    else:
+        periods = read_batches(spark, f"{home}/periods", period_schema)
+        days = read_batches(spark, f"{home}/days", T.StructType([ping_schema["organization_id"], ping_schema["location_updated_at"]]))
+        pings = read_batches(spark, f"{home}/pings", T.StructType([*ping_schema, T.StructField("batch_id", T.LongType())]))
+
+        def on_days_of(some: DataFrame) -> tuple[list, DataFrame]:
+            """The days with pings that some periods cover, and the pings of these days."""
+            covered = [row[0] for row in period_days(some, days).select("_day").distinct().collect()]
+            return covered, pings.where(F.col("day").isin(covered))
+
+        # New pings meet all periods, so new periods need only the pings of earlier batches.
+        earlier_pings = on_days_of(new_periods)[1].where(F.col("batch_id") < batch_id)
+        keys = stored(assign_to_periods(new_pings, periods).select(*TRACK_KEYS).unionByName(
+            assign_to_periods(earlier_pings, new_periods).select(*TRACK_KEYS)).distinct(), "touched-tracks")
+        periods = periods.join(keys.select("operating_period_id").distinct(), "operating_period_id", "left_semi")
+        covered, touched_pings = on_days_of(periods)
+        touched_pings = touched_pings.join(keys.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+        write_tracks(assign_to_periods(touched_pings, periods).join(keys, TRACK_KEYS, "left_semi"))
+
+        places = manifest.collect()
+        # A track ended on one of the days that its periods cover, so no other day can hold its former row.
+        before = _tracks(spark, home, [place for place in places if place.day in set(covered)])
+        now = spark.read.schema(gold_schema).parquet(folder)
+        touched = {row[0] for row in before.join(keys, TRACK_KEYS, "left_semi").select("day").union(now.select("day")).distinct().collect()}
+        kept = _tracks(spark, home, [place for place in places if place.day in touched]).join(keys, TRACK_KEYS, "left_anti")
+        kept.select(*gold_schema.names).repartition("day").write.mode("append").partitionBy("day").parquet(folder)
+        unchanged = [(place.day, place.batch) for place in places if place.day not in touched]
+    written = spark.read.schema(gold_schema).parquet(folder).select("day").distinct().collect()
+    places = unchanged + [(row.day, batch_id) for row in written]
     spark.createDataFrame(places, "day date, batch long").coalesce(1).write.mode("overwrite").parquet(batch_path(f"{home}/manifest", batch_id))

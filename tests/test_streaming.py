@@ -8,6 +8,8 @@ import pytest
 from fleetlake import jobs
 from fleetlake.operators import gold, lifecycle, monitoring, paths, silver
 from fleetlake.sources.bronze import read_bronze
+from fleetlake.sources.staging import stored
+from fleetlake.streaming import daily_gold
 from fleetlake.streaming import jobs as streams
 from fleetlake.streaming.batches import version
 from fleetlake.streaming.daily_gold import gold_by_day, update_gold
@@ -75,6 +77,16 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, split_bronze, tmp_path
         assert rows(gold_by_day(spark, home), columns) == rows(expected, columns)
 
 
+def test_a_first_batch_looks_up_no_touched_tracks(spark, split_bronze, tmp_path, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(daily_gold, "stored", lambda frame, purpose: looked_up.append(purpose) or stored(frame, purpose))
+    home, source = str(tmp_path / "gold"), read_bronze(spark, split_bronze[1])
+    update_gold(spark, source.where("at < '2026-03-20'"), home, 0)
+    assert looked_up == []
+    update_gold(spark, source.where("at >= '2026-03-20'"), home, 1)
+    assert looked_up == ["touched-tracks"]
+
+
 def test_last_position_stream(spark, split_bronze, tmp_path):
     folder, src = split_bronze
     got = streams.stream_vehicle_last_position(spark, stream(spark, folder), str(tmp_path / "last_pos"),
