@@ -385,8 +385,9 @@ def load_blocking_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_landing_loads(spark: SparkSession, folder: str) -> DataFrame:
     """How often the logged requests loaded each landed object; bronze is put right."""
     objects, lines = _landing(spark, folder)
-    ingest.repair_bronze(spark, lines, DEFAULT_LAYOUT)
-    return ingest.reconciled_loads(read_table(spark, folder, "ingest_requests"), objects, lines)
+    judged = ingest.judged_once(lines)
+    ingest.repair_bronze(spark, judged, DEFAULT_LAYOUT)
+    return ingest.reconciled_loads(read_table(spark, folder, "ingest_requests"), objects, judged)
 
 
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:

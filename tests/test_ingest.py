@@ -234,6 +234,25 @@ def test_repaired_bronze_has_each_valid_line_once(spark, data_dir):
         append_rows(spark, spark.table(layout.api_events).limit(3), layout.api_events)  # as a load that ran twice would
 
 
+def test_reconciling_judges_every_line_once(spark, tmp_path):
+    """The report reads the verdicts that the repair stored, not the landed lines again; odd rows count as before."""
+    at = datetime(2026, 3, 1, 12)
+    # Made up for this test: a line that landed twice, a blank one, broken text, an object without lines and a request without a body.
+    rows = {
+        "landing_objects": ([(name, at, 1) for name in ("2026-03-01/a", "2026-03-01/b", "2026-03-02/c")], "object_name string, landed_at timestamp, byte_size long"),
+        "landing_lines": ([("2026-03-01/a", 1, '{"event":"update"}')] * 2 + [("2026-03-01/a", 2, " "), ("2026-03-01/b", 1, "{oops"), ("2026-03-01/b", 2, None)],
+                          "object_name string, line_number int, line string"),
+        "ingest_requests": ([(1, at, None), (2, at, '{"filter_date": "2026-03-01/a"}')], "request_id long, requested_at timestamp, body string"),
+    }
+    for name, (values, schema) in rows.items():
+        spark.createDataFrame(values, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = jobs.reconcile_landing_loads(spark, str(tmp_path))
+    assert not [path for path in found.inputFiles() if "landing_lines.parquet" in path]
+    assert sorted(map(tuple, found.collect())) == [
+        ("2026-03-01/a", 1, at, 2, 0, "none"), ("2026-03-01/b", 0, None, 0, 2, "mend"), ("2026-03-02/c", 0, None, 0, 0, "none")]
+    assert [r.event for r in spark.table("bronze.api_events").collect()] == ["update"]
+
+
 def test_merge_into_bronze_is_idempotent(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     layout = Layout(bronze_db="bronze_merge_test")
