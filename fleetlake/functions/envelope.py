reconcile_landing_loads: read the type of each field of a landed line once

Symptom: Judging landed lines took most of the job's CPU time, and several times that of parsing their JSON.
Fix: Types and times of the fields are columns of an earlier projection, which conditions and envelope read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 592 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.31 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4991 -> 1562 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.92 GB, longest task 103 -> 61 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1006 -> 508 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.31 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -28,6 +28,7 @@ TEXT_FIELDS = ("$.event", "$.on", "$.organization_id", "$.data.id")
 TIME_FIELDS = ("$.at", "$.data.start", "$.data.finish", "$.data.location.at")
 NUMBER_FIELDS = ("$.data.location.lat", "$.data.location.lng")
 OBJECT_FIELDS = ("$.data", "$.data.location")
+FIELDS = (*TEXT_FIELDS, *TIME_FIELDS, *NUMBER_FIELDS, *OBJECT_FIELDS)
 
 
 def is_blank(line: Column) -> Column:
@@ -55,27 +56,46 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp"))
 
 
-def _time_ok(v: Column, path: str) -> Column:
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    text = F.variant_get(v, path, "string")
-    return kind.isNull() | (kind == "VOID") | ((kind == "STRING") & parse_timestamp(text).isNotNull())
+def _time_ok(kind: Column, time: Column) -> Column:
+    return kind.isNull() | (kind == "VOID") | ((kind == "STRING") & time.isNotNull())
 
 
-def _present(v: Column, path: str) -> Column:
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
+def _kind(path: str) -> str:
+    """Name of the column with the JSON type of the field at ``path``."""
+    return f"_kind_{path}".replace("$.", "").replace(".", "_")
+
+
+def _time(path: str) -> str:
+    """Name of the column with the timestamp at ``path``."""
+    return f"_time_{path}".replace("$.", "").replace(".", "_")
+
+
+def _present(path: str) -> Column:
+    kind = F.col(_kind(path))
     return kind.isNotNull() & (kind != "VOID")
 
 
+def with_fields(lines: DataFrame, v: Column) -> DataFrame:
+    """Add the JSON type of every envelope field in ``v``, and the timestamps, as columns.
+
+    Conditions use each of them several times. Spark would work out an expression anew for each use in a
+    condition, but a column of an earlier projection only once.
+    """
+    texts = {_time(path): F.variant_get(v, path, "string") for path in TIME_FIELDS}
+    kinds = {_kind(path): F.schema_of_variant(F.variant_get(v, path, "variant")) for path in FIELDS}
+    return lines.withColumns(kinds | texts).withColumns({name: parse_timestamp(F.col(name)) for name in texts})
+
+
 def envelope_from_variant(v: Column) -> Column:
-    """The typed, nested envelope struct from a parsed line (valid lines only)."""
+    """The typed, nested envelope struct from a parsed line (valid lines only) with the columns of :func:`with_fields`."""
     def ts(path):
-        return parse_timestamp(F.variant_get(v, path, "string"))
-    location = F.when(_present(v, "$.data.location"), F.struct(
+        return F.col(_time(path))
+    location = F.when(_present("$.data.location"), F.struct(
         F.variant_get(v, "$.data.location.lat", "double").alias("lat"),
         F.variant_get(v, "$.data.location.lng", "double").alias("lng"),
         ts("$.data.location.at").alias("at"),
     ))
-    data = F.when(_present(v, "$.data"), F.struct(
+    data = F.when(_present("$.data"), F.struct(
         F.variant_get(v, "$.data.id", "string").alias("id"),
         ts("$.data.start").alias("start"),
         ts("$.data.finish").alias("finish"),
@@ -112,16 +132,14 @@ def judge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("_v", F.try_parse_json(line)) \
         .withColumn("_single", single_json_value(line))
     v = F.col("_v")
+    judged = with_fields(judged, v)
     top = F.schema_of_variant(v)
     fields_ok = F.lit(True)
-    for path in TEXT_FIELDS:
-        fields_ok = fields_ok & _text_ok(F.schema_of_variant(F.variant_get(v, path, "variant")))
-    for path in NUMBER_FIELDS:
-        fields_ok = fields_ok & _number_ok(F.schema_of_variant(F.variant_get(v, path, "variant")))
-    for path in OBJECT_FIELDS:
-        fields_ok = fields_ok & _object_ok(F.schema_of_variant(F.variant_get(v, path, "variant")))
+    for paths, ok in ((TEXT_FIELDS, _text_ok), (NUMBER_FIELDS, _number_ok), (OBJECT_FIELDS, _object_ok)):
+        for path in paths:
+            fields_ok = fields_ok & ok(F.col(_kind(path)))
     for path in TIME_FIELDS:
-        fields_ok = fields_ok & _time_ok(v, path)
+        fields_ok = fields_ok & _time_ok(F.col(_kind(path)), F.col(_time(path)))
     reason = (
         F.when(F.col("_blank"), F.lit(None))
         .when(v.isNull() | ~F.col("_single"), "not_json")
@@ -130,4 +148,4 @@ def judge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     out = judged.withColumn("reason", reason).withColumn("blank", F.col("_blank"))
     out = out.withColumn("envelope", F.when(~F.col("blank") & F.col("reason").isNull(), envelope_from_variant(v)))
-    return out.drop("_blank", "_v", "_single")
+    return out.drop("_blank", "_v", "_single", *map(_kind, FIELDS), *map(_time, TIME_FIELDS))

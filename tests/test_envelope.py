@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from fleetlake.functions.envelope import judge_lines
+from fleetlake.functions.envelope import FIELDS, judge_lines
 
 TS = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$")
 
@@ -96,6 +96,11 @@ ODD_LINES = [
     '{"event":"update","at":"2026-03-01T10:00:00.1234567Z"}',
     '{"event":"update","data":{"location":{"lat":"5.0","lng":1}}}',
     '{"event":5}',
+    '{"at":{"a":1}}',
+    '{"at":["2026-03-01T10:00:00Z"]}',
+    '{"at":20260301}',
+    '{"data":{"start":true,"finish":null}}',
+    '{"data":{"location":[1,2]}}',
     '{"event":"update","data":{"location":{"lat":true,"lng":1}}}',
     '{"event":"update","data":"v1"}',
     '{"event":"update","note":"a \\" quoted } brace ] inside"}',
@@ -118,6 +123,14 @@ def test_hand_made_lines(spark):
     assert got == {("o", i + 1): judge(line) for i, line in enumerate(ODD_LINES)}
 
 
+def test_type_of_a_field_is_read_once(spark):
+    """Conditions use the type several times; written out in them, it would be read as often."""
+    df = spark.createDataFrame([("o", 1, "{}")], "object_name string, line_number int, line string")
+    plan = judge_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"{path}, VariantType") for path in FIELDS] == [1] * len(FIELDS)
+    assert judge_lines(df).columns == [*df.columns, "reason", "blank", "envelope"]
+
+
 def py_ts(v):
     if v is None:
         return None
